@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _col(c: Column | str) -> Column:
@@ -15,12 +17,12 @@ def _col(c: Column | str) -> Column:
 def epoch_micros_of_local(wall_clock: Column | str, tz: str) -> Column:
     """Microseconds since the epoch of a zone-less wall-clock time read in zone tz."""
     utc_wall = F.convert_timezone(F.lit(tz), F.lit("UTC"), _col(wall_clock))
-    return F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, utc_wall)
+    return F.timestamp_diff("MICROSECOND", _epoch_ntz(), utc_wall)
 
 
 def local_date_of_instant(instant: Column | str, tz: str) -> Column:
     """Calendar date of an instant (timestamp with zone) as seen in zone tz."""
-    as_utc_ntz = F.timestamp_add("MICROSECOND", F.unix_micros(_col(instant)), _EPOCH_NTZ)
+    as_utc_ntz = F.timestamp_add("MICROSECOND", F.unix_micros(_col(instant)), _epoch_ntz())
     return F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(tz), as_utc_ntz))
 
 

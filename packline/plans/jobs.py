@@ -76,7 +76,8 @@ def ingest_responses(spark: SparkSession, responses: DataFrame, exports: DataFra
 
 # ---------------------------------------------------------------- sheet merge
 
-VERSION_COLUMNS = ["exported_at", "ingested_at"]
+VERSION_COLUMNS = ["exported_at", "ingested_at", "source"]
+TEXT_FIELDS = ["recorded_at", "crew", "product", "size_grade", "quality", "cart_no", "lot", "trays"]
 DEFAULT_BLOCK_ROWS = 100_000
 
 
@@ -85,6 +86,7 @@ def _current_table_schema() -> T.StructType:
         *RECORD_SCHEMA.fields,
         T.StructField("exported_at", T.TimestampType()),
         T.StructField("ingested_at", T.TimestampType()),
+        T.StructField("source", T.StructType([T.StructField(c, T.StringType()) for c in TEXT_FIELDS])),
         T.StructField("row_block", T.LongType()),
     ])
 
@@ -120,13 +122,14 @@ def upsert_current(spark: SparkSession, batch: DataFrame, table_path: str,
     deleted, so a rewritten block never loses its last row.
     """
     incoming = latest_versions(
-        batch.withColumn("row_block", F.floor(F.col("row_no") / F.lit(block_rows)).cast("long"))
+        batch.withColumn("row_block", F.floor(F.col("row_no") / F.lit(block_rows)).cast("long")),
+        tie_break=("source",),
     )
     if _exists(spark, table_path):
         stored = spark.read.schema(_current_table_schema()).parquet(table_path)
         blocks = incoming.select("row_block").distinct()
         touched = stored.join(blocks, "row_block", "left_semi").select(*incoming.columns)
-        merged = latest_versions(touched.unionByName(incoming))
+        merged = latest_versions(touched.unionByName(incoming), tie_break=("source",))
     else:
         merged = incoming
     # Materialize before overwriting the blocks the merge read from.
@@ -135,8 +138,12 @@ def upsert_current(spark: SparkSession, batch: DataFrame, table_path: str,
     _write_by(merged, table_path, ["row_block"])
 
 
-def _with_versions(rows_with_meta: DataFrame, kg_per_tray: float) -> DataFrame:
-    return rows_with_meta.select(*cleaned_columns(kg_per_tray), *VERSION_COLUMNS)
+def with_versions(rows_with_meta: DataFrame, kg_per_tray: float) -> DataFrame:
+    """Cleaned rows plus what decides between versions: export and load time, raw texts."""
+    return rows_with_meta.select(
+        *cleaned_columns(kg_per_tray), "exported_at", "ingested_at",
+        F.struct(*[F.col(c) for c in TEXT_FIELDS]).alias("source"),
+    )
 
 
 def merge_exports(spark: SparkSession, responses: DataFrame, exports: DataFrame, table_path: str,
@@ -163,7 +170,7 @@ def merge_exports(spark: SparkSession, responses: DataFrame, exports: DataFrame,
     if count == 0:
         return 0
     rows = join_side_table(responses, export_meta(pending), "export_id", "inner")
-    upsert_current(spark, _with_versions(rows, kg_per_tray), table_path, block_rows)
+    upsert_current(spark, with_versions(rows, kg_per_tray), table_path, block_rows)
     (
         pending.select("export_id", "exported_at", F.current_timestamp().alias("applied_at"))
         .write.mode("append").parquet(manifest_path)

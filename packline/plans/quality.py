@@ -24,6 +24,7 @@ from packline.plans.records import (
     SQL_PARSED_TIME,
     SQL_TRAYS_OK,
     SQL_WITH_CURRENT,
+    SQL_RAW_TIE_BREAK,
     SQL_RAW_WITH_META,
     current_raw,
     sql_strip,
@@ -260,11 +261,14 @@ SELECT row_no, count(*) AS copies, count(DISTINCT export_id) AS exports,
 FROM form_responses GROUP BY row_no HAVING count(*) >= 2
 """
 
-EDITED_SHEET_ROWS_SQL = """
+EDITED_SHEET_ROWS_SQL = f"""
 WITH v AS (SELECT r.*, e.exported_at FROM form_responses r JOIN response_exports e USING (export_id)),
-o AS (SELECT *, row_number() OVER (PARTITION BY row_no ORDER BY exported_at, ingested_at, export_id) AS f,
+o AS (SELECT *, row_number() OVER (PARTITION BY row_no ORDER BY exported_at, ingested_at, export_id,
+                                recorded_at NULLS FIRST, crew NULLS FIRST, product NULLS FIRST,
+                                size_grade NULLS FIRST, quality NULLS FIRST, cart_no NULLS FIRST,
+                                lot NULLS FIRST, trays NULLS FIRST) AS f,
              row_number() OVER (PARTITION BY row_no ORDER BY exported_at DESC, ingested_at DESC,
-                                export_id DESC) AS l FROM v),
+                                export_id DESC, {SQL_RAW_TIE_BREAK}) AS l FROM v),
 a AS (SELECT * FROM o WHERE f = 1), b AS (SELECT * FROM o WHERE l = 1)
 SELECT a.row_no, a.export_id AS first_export_id, b.export_id AS last_export_id,
        a.trays AS first_trays, b.trays AS last_trays, a.lot AS first_lot, b.lot AS last_lot

@@ -90,6 +90,11 @@ def _sql_optional(col: str, header: str) -> str:
     return f"coalesce({col}, CASE WHEN list_contains(header, '{header}') THEN '' ELSE 'S/D' END)"
 
 
+SQL_RAW_TIE_BREAK = ", ".join(
+    f"{c} DESC NULLS LAST"
+    for c in ["recorded_at", "crew", "product", "size_grade", "quality", "cart_no", "lot", "trays"]
+)
+
 SQL_RAW_WITH_META = """
     SELECT r.*, e.exported_at, e.header
     FROM form_responses r JOIN response_exports e USING (export_id)
@@ -113,7 +118,8 @@ SQL_CLEAN_COLUMNS = f"""
 SQL_LATEST_RAW = f"""
     SELECT * EXCLUDE (rn) FROM (
         SELECT *, row_number() OVER (
-            PARTITION BY row_no ORDER BY exported_at DESC, ingested_at DESC, export_id DESC) AS rn
+            PARTITION BY row_no ORDER BY exported_at DESC, ingested_at DESC, export_id DESC,
+            {SQL_RAW_TIE_BREAK}) AS rn
         FROM ({SQL_RAW_WITH_META})
     ) WHERE rn = 1
 """
@@ -130,7 +136,8 @@ SHEET_AS_OF_SQL = f"""
 WITH cut AS (
     SELECT * EXCLUDE (rn) FROM (
         SELECT *, row_number() OVER (
-            PARTITION BY row_no ORDER BY exported_at DESC, ingested_at DESC, export_id DESC) AS rn
+            PARTITION BY row_no ORDER BY exported_at DESC, ingested_at DESC, export_id DESC,
+            {SQL_RAW_TIE_BREAK}) AS rn
         FROM ({SQL_RAW_WITH_META}) WHERE exported_at <= TIMESTAMPTZ '2024-07-01 00:00:00+00'
     ) WHERE rn = 1)
 SELECT {SQL_CLEAN_COLUMNS} FROM cut

@@ -26,17 +26,17 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from packline.functions import tonnes_of
-from packline.operators.cleaning import cleaned_columns, export_meta
+from packline.operators.cleaning import export_meta
 from packline.operators.versions import latest_versions
 from packline.plans import daily
 from packline.plans.jobs import (
     DEFAULT_BLOCK_ROWS,
-    VERSION_COLUMNS,
     _current_table_schema,
     _exists,
     _write_by,
     read_current_table,
     upsert_current,
+    with_versions,
 )
 from packline.plans.quality import late_rows
 from packline.schema import DEFAULT_KG_PER_TRAY, RESPONSES_SCHEMA
@@ -54,7 +54,7 @@ def response_stream(spark: SparkSession, landing_path: str, max_files_per_trigge
 
 def _cleaned_batch(batch: DataFrame, exports: DataFrame, kg_per_tray: float) -> DataFrame:
     rows = join_side_table(batch, export_meta(exports), "export_id", "inner")
-    return rows.select(*cleaned_columns(kg_per_tray), *VERSION_COLUMNS)
+    return with_versions(rows, kg_per_tray)
 
 
 def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint_path: str,
@@ -162,7 +162,9 @@ def _start_day_table_stream(spark: SparkSession, responses: DataFrame, exports:
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         shared_dir(spark)
-        incoming = latest_versions(_cleaned_batch(batch, exports, kg_per_tray)).checkpoint(eager=True)
+        incoming = latest_versions(
+            _cleaned_batch(batch, exports, kg_per_tray), tie_break=("source",)
+        ).checkpoint(eager=True)
         days = _touched_dates(spark, incoming, table_path, log_path, batch_id, block_rows)
         upsert_current(spark, incoming, table_path, block_rows)
         _recompute_days(spark, table_path, days, out_path, aggregate, tombstone)
