@@ -8,7 +8,7 @@ below the session's checkpoint folder and return what they wrote.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +28,23 @@ def _current(spark: SparkSession, folder: str) -> DataFrame:
     return records.current_records(_tables(spark, folder))
 
 
+def _current_between(spark: SparkSession, folder: str, start, end=None) -> DataFrame:
+    """Current records for reports scoped to a day or a date range.
+
+    Only sheet rows with a version dated in the range are versioned (see
+    records.current_raw); the reports then filter by date as usual.
+    """
+    return records.current_records(_tables(spark, folder), days=(start, end or start))
+
+
+def _current_on_day(spark: SparkSession, folder: str) -> DataFrame:
+    return _current_between(spark, folder, daily.DAY)
+
+
+def _current_in_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return _current_between(spark, folder, trend.START, trend.END)
+
+
 # records
 def clean_records(spark: SparkSession, folder: str) -> DataFrame:
     return records.clean_records(_tables(spark, folder))
@@ -43,43 +60,43 @@ def sheet_as_of(spark: SparkSession, folder: str) -> DataFrame:
 
 # daily report
 def daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    return daily.daily_kpis(_current(spark, folder))
+    return daily.daily_kpis(_current_on_day(spark, folder))
 
 
 def activity_timeline(spark: SparkSession, folder: str) -> DataFrame:
-    return daily.activity_timeline(_current(spark, folder))
+    return daily.activity_timeline(_current_on_day(spark, folder))
 
 
 def crew_product_crosstab(spark: SparkSession, folder: str) -> DataFrame:
-    return daily.crew_product_crosstab(_current(spark, folder))
+    return daily.crew_product_crosstab(_current_on_day(spark, folder))
 
 
 def lot_product_crosstab(spark: SparkSession, folder: str) -> DataFrame:
-    return daily.lot_product_crosstab(_current(spark, folder))
+    return daily.lot_product_crosstab(_current_on_day(spark, folder))
 
 
 def crew_product_series(spark: SparkSession, folder: str) -> DataFrame:
-    return daily.crew_product_series(_current(spark, folder))
+    return daily.crew_product_series(_current_on_day(spark, folder))
 
 
 def lot_product_series(spark: SparkSession, folder: str) -> DataFrame:
-    return daily.lot_product_series(_current(spark, folder))
+    return daily.lot_product_series(_current_on_day(spark, folder))
 
 
 def lot_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return daily.lot_summary(_current(spark, folder))
+    return daily.lot_summary(_current_on_day(spark, folder))
 
 
 def crew_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return daily.crew_summary(_current(spark, folder))
+    return daily.crew_summary(_current_on_day(spark, folder))
 
 
 def lot_detail(spark: SparkSession, folder: str) -> DataFrame:
-    return daily.lot_detail(_current(spark, folder))
+    return daily.lot_detail(_current_on_day(spark, folder))
 
 
 def record_listing(spark: SparkSession, folder: str) -> DataFrame:
-    return daily.record_listing(_current(spark, folder))
+    return daily.record_listing(_current_on_day(spark, folder))
 
 
 def crew_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,7 +104,7 @@ def crew_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def day_lot_values(spark: SparkSession, folder: str) -> DataFrame:
-    return daily.day_lot_values(_current(spark, folder))
+    return daily.day_lot_values(_current_on_day(spark, folder))
 
 
 def record_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,29 +112,29 @@ def record_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def listing_column_widths(spark: SparkSession, folder: str) -> DataFrame:
-    return daily.listing_column_widths(_current(spark, folder))
+    return daily.listing_column_widths(_current_on_day(spark, folder))
 
 
 # display
 def kpi_display(spark: SparkSession, folder: str) -> DataFrame:
-    return display.kpi_display(_current(spark, folder))
+    return display.kpi_display(_current_on_day(spark, folder))
 
 
 def summary_display(spark: SparkSession, folder: str) -> DataFrame:
-    return display.summary_display(_current(spark, folder))
+    return display.summary_display(_current_on_day(spark, folder))
 
 
 def yield_display(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return display.yield_display(records.current_records(t), t.discharge)
+    return display.yield_display(_current_on_day(spark, folder), t.discharge)
 
 
 def trend_display(spark: SparkSession, folder: str) -> DataFrame:
-    return display.trend_display(_current(spark, folder))
+    return display.trend_display(_current_in_trend(spark, folder))
 
 
 def listing_display(spark: SparkSession, folder: str) -> DataFrame:
-    return display.listing_display(_current(spark, folder))
+    return display.listing_display(_current_on_day(spark, folder))
 
 
 # discharge and yield
@@ -138,7 +155,10 @@ def _with_discharge(fn):
     return run
 
 
-lot_yield = _with_discharge(yields.lot_yield)
+def lot_yield(spark: SparkSession, folder: str) -> DataFrame:
+    return yields.lot_yield(_current_on_day(spark, folder), _tables(spark, folder).discharge)
+
+
 yield_outliers = _with_discharge(yields.yield_outliers)
 lot_lifetime_yield = _with_discharge(yields.lot_lifetime_yield)
 yield_coverage = _with_discharge(yields.yield_coverage)
@@ -146,11 +166,11 @@ yield_coverage = _with_discharge(yields.yield_coverage)
 
 # trend
 def daily_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return trend.daily_trend(_current(spark, folder))
+    return trend.daily_trend(_current_in_trend(spark, folder))
 
 
 def crew_trend_by_day(spark: SparkSession, folder: str) -> DataFrame:
-    return trend.crew_trend_by_day(_current(spark, folder))
+    return trend.crew_trend_by_day(_current_in_trend(spark, folder))
 
 
 def rolling_week_tonnes(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,7 +178,7 @@ def rolling_week_tonnes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trend_line_fit(spark: SparkSession, folder: str) -> DataFrame:
-    return trend.trend_line_fit(_current(spark, folder))
+    return trend.trend_line_fit(_current_between(spark, folder, date(2024, 1, 1), date(2024, 12, 31)))
 
 
 def tonnes_forecast(spark: SparkSession, folder: str) -> DataFrame:
@@ -279,4 +299,4 @@ def lot_yield_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_listing(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.export_listing(spark, _current(spark, folder), new_output_dir(spark, "listing"))
+    return jobs.export_listing(spark, _current_on_day(spark, folder), new_output_dir(spark, "listing"))

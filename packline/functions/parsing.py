@@ -7,7 +7,7 @@ throws on dirty input, whatever the session's ANSI setting.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Submission time as the form writes it: day/month/year hour:minute:second,
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 # minute, second.  Minutes and seconds are limited to 00-59 so that Spark's
 # make_timestamp never rolls a 60 over into the next minute.
 RECORDED_AT_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):([0-5]\d):([0-5]\d)$"
+RECORDED_AT_FORMAT = "d/M/yyyy H:mm:ss"
 
 # A tray count: an optionally signed decimal number with an optional
 # exponent, surrounded by optional whitespace.  Text outside this shape
@@ -24,12 +25,17 @@ TRAYS_NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 # Whitespace as Python's str.strip() removes it: the Unicode White_Space
 # characters plus the ASCII file, group, record and unit separators
-# (U+001C to U+001F).  Spark's trim() removes only the ASCII space.
+# (U+001C to U+001F).  Spark's one-argument trim() removes only the ASCII space.
+WHITESPACE_CODE_POINTS = [
+    *range(0x09, 0x0E), *range(0x1C, 0x21), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+    0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
+]
+WHITESPACE_CHARS = "".join(chr(c) for c in WHITESPACE_CODE_POINTS)
+# The same set as a regular-expression character class.
 WHITESPACE_CLASS = (
     r"[\t\n\x{0B}\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
-_OUTER_WHITESPACE = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 
 
 def _col(c: Column | str) -> Column:
@@ -40,19 +46,34 @@ def parse_recorded_at(text: Column | str) -> Column:
     """Parse form time text into a zone-less timestamp; anything else is null.
 
     The date must exist on the calendar (31/4/2024 is null) and the hour must
-    be 0-23.  The result does not depend on the session time zone.
+    be 0-23.  The result does not depend on the session time zone: when the
+    session zone has a fixed offset (UTC, for instance) Spark's datetime
+    parser reads the validated text directly; otherwise the six fields are
+    assembled with make_timestamp_ntz, which no daylight-saving gap can move.
     """
     t = _col(text)
+    valid = t.rlike(RECORDED_AT_PATTERN)
+    if _session_zone_is_fixed():
+        parsed = F.try_to_timestamp(t, F.lit(RECORDED_AT_FORMAT)).cast("timestamp_ntz")
+        return F.when(valid, parsed)
 
     def part(i: int) -> Column:
         return F.regexp_extract(t, RECORDED_AT_PATTERN, i).cast("int")
 
     return F.when(
-        t.rlike(RECORDED_AT_PATTERN),
-        F.try_make_timestamp_ntz(part(3), part(2), part(1), part(4), part(5), part(6)),
+        valid, F.try_make_timestamp_ntz(part(3), part(2), part(1), part(4), part(5), part(6))
     )
 
 
+def _session_zone_is_fixed() -> bool:
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        return False
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    jvm = spark.sparkContext._jvm
+    return bool(jvm.java.time.ZoneId.of(zone).getRules().isFixedOffset())
+
+
 def parse_trays(text: Column | str) -> Column:
     """Tray count of a cell: the number it holds when finite, else 0.0.
 
@@ -85,7 +106,7 @@ def text_or_empty(text: Column | str) -> Column:
 
 def strip_whitespace(text: Column | str) -> Column:
     """Remove leading and trailing Unicode whitespace (tabs, no-break spaces)."""
-    return F.regexp_replace(_col(text), _OUTER_WHITESPACE, "")
+    return F.trim(_col(text), F.lit(WHITESPACE_CHARS))
 
 
 def lot_key_without_zeros(lot: Column | str) -> Column:

@@ -7,11 +7,12 @@ reports drop them through their date filter.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from packline.functions import parse_recorded_at
 from packline.operators.cleaning import clean_rows, export_meta, with_export_meta
 from packline.operators.versions import latest_versions
 from packline.schema import DEFAULT_KG_PER_TRAY
@@ -24,23 +25,45 @@ def clean_records(tables: Tables, kg_per_tray: float = DEFAULT_KG_PER_TRAY) -> D
     return clean_rows(with_export_meta(tables.responses, tables.exports), kg_per_tray)
 
 
-def current_raw(tables: Tables, exported_until: Column | datetime | None = None) -> DataFrame:
+def current_raw(tables: Tables, exported_until: Column | datetime | None = None,
+                days: tuple[date, date] | None = None) -> DataFrame:
     """The current version of each sheet row, still as raw text, with export flags.
 
     exported_until limits the history to exports taken at or before an
     instant, which rebuilds the sheet as it stood then.
+
+    days = (start, end) keeps only sheet rows with some version dated in
+    that range.  A row whose current version falls in the range has such a
+    version, so filtering the result by date gives the same rows as over the
+    whole sheet, while only the candidates' versions are shuffled and ranked.
+    The candidates come from a two-column pass over the responses.
     """
     meta = export_meta(tables.exports)
     if exported_until is not None:
         cutoff = exported_until if isinstance(exported_until, Column) else F.lit(exported_until)
         meta = meta.where(F.col("exported_at") <= cutoff)
-    rows = join_side_table(tables.responses, meta, "export_id", "inner")
+    responses = tables.responses
+    if days is not None:
+        start, end = days
+        version_day = F.to_date(parse_recorded_at("recorded_at"))
+        candidates = (
+            responses.where(version_day.between(F.lit(start), F.lit(end)))
+            .select("row_no")
+            .distinct()
+        )
+        responses = responses.join(candidates, "row_no", "left_semi")
+    rows = join_side_table(responses, meta, "export_id", "inner")
     return latest_versions(rows)
 
 
-def current_records(tables: Tables, kg_per_tray: float = DEFAULT_KG_PER_TRAY) -> DataFrame:
-    """One cleaned row per sheet row: the version of the latest export, then latest load."""
-    return clean_rows(current_raw(tables), kg_per_tray)
+def current_records(tables: Tables, kg_per_tray: float = DEFAULT_KG_PER_TRAY,
+                    days: tuple[date, date] | None = None) -> DataFrame:
+    """One cleaned row per sheet row: the version of the latest export, then latest load.
+
+    With days = (start, end) the result holds at least every current record
+    dated in that range (see current_raw); reports filter it by date.
+    """
+    return clean_rows(current_raw(tables, days=days), kg_per_tray)
 
 
 def sheet_as_of(tables: Tables, cutoff: datetime,
