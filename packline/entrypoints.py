@@ -138,12 +138,28 @@ def listing_display(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # discharge and yield
+def _discharge_job(spark: SparkSession, folder: str) -> str:
+    out = new_output_dir(spark, "discharge")
+    discharge.write_discharge(_tables(spark, folder).discharge, f"{out}/accepted", f"{out}/rejected")
+    return out
+
+
 def load_discharge(spark: SparkSession, folder: str) -> DataFrame:
-    return discharge.load_discharge(_tables(spark, folder).discharge)
+    """Validate every entry, write the accepted table and the quarantine; return the accepted."""
+    out = _discharge_job(spark, folder)
+    return spark.read.parquet(f"{out}/accepted").select("entry_id", "lot", "work_date", "discharge_t")
 
 
 def discharge_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return discharge.discharge_rejects(_tables(spark, folder).discharge)
+    """Validate every entry, write the accepted table and the quarantine; return the quarantine."""
+    out = _discharge_job(spark, folder)
+    return spark.read.parquet(f"{out}/rejected").select(
+        "entry_id", "lot", "work_date", "discharge_t", "reason"
+    )
+
+
+def discharge_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    return discharge.discharge_corrections(_tables(spark, folder).discharge)
 
 
 def _with_discharge(fn):

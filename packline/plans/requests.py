@@ -88,10 +88,19 @@ def requested_trends(requests: DataFrame, records: DataFrame, tz: str = PLANT_TI
     """
     per_crew_day = dated(records).groupBy("work_date", "crew").agg(F.sum("trays").alias("trays"))
     per_day = per_crew_day.groupBy("work_date").agg(F.sum("trays").alias("trays"))
+    # Ranges are clipped to the production span before they are expanded, so
+    # a request over decades costs no more than one over the history.
+    span = per_day.agg(F.min("work_date").alias("first"), F.max("work_date").alias("last")).first()
+    if span["first"] is None:
+        return per_day.select(
+            F.lit(None).cast("long").alias("request_id"), "work_date", F.lit(None).cast("double").alias("tonnes")
+        ).where(F.lit(False))
+    start = F.greatest(F.col("start_date"), F.lit(span["first"]))
+    end = F.least(F.col("end_date"), F.lit(span["last"]))
     wanted = resolve_parameters(requests, tz).where(F.col("report") == "trend")
-    dates = wanted.where(F.col("end_date") >= F.col("start_date")).select(
+    dates = wanted.where(end >= start).select(
         "request_id", "all_crews", "crews", "kg_per_tray",
-        F.explode(F.sequence("start_date", "end_date")).alias("work_date"),
+        F.explode(F.sequence(start, end)).alias("work_date"),
     )
     all_crews = dates.where(F.col("all_crews")).join(per_day, "work_date").select(
         "request_id", "work_date", "kg_per_tray", "trays"

@@ -154,3 +154,15 @@ r AS (SELECT e.*, CASE WHEN n.entries >= 2 THEN 'repeated' WHEN e.discharge_t IS
       FROM e JOIN n USING (lot, work_date))
 SELECT entry_id, lot, work_date, discharge_t, reason FROM r WHERE reason IS NOT NULL
 """
+
+DISCHARGE_CORRECTIONS_SQL = f"""
+WITH e AS (SELECT entry_id, {sql_strip('lot')} AS lot, work_date, discharge_t, entered_at FROM lot_discharge),
+o AS (SELECT *, count(*) OVER (PARTITION BY lot, work_date) AS entries,
+             row_number() OVER (PARTITION BY lot, work_date ORDER BY entered_at, entry_id) AS f,
+             row_number() OVER (PARTITION BY lot, work_date ORDER BY entered_at DESC, entry_id DESC) AS l
+      FROM e)
+SELECT a.lot, a.work_date, a.entries, a.entry_id AS first_entry_id, a.discharge_t AS first_t,
+       b.entry_id AS latest_entry_id, b.discharge_t AS latest_t, coalesce(b.discharge_t >= 0, false) AS latest_valid
+FROM (SELECT * FROM o WHERE f = 1) a JOIN (SELECT * FROM o WHERE l = 1) b USING (lot, work_date)
+WHERE a.entries >= 2
+"""

@@ -2,11 +2,16 @@
 
 from packline.sources.tables import Tables, load_tables
 from packline.sources.exports import header_check, read_export_files, validate_headers
-from packline.sources.discharge import discharge_rejects, load_discharge, write_discharge
+from packline.sources.discharge import (
+    discharge_corrections,
+    discharge_rejects,
+    load_discharge,
+    write_discharge,
+)
 from packline.sources.sinks import export_listing_files, read_listing_files, write_partitioned
 
 __all__ = [
     "Tables", "load_tables", "header_check", "read_export_files", "validate_headers",
-    "discharge_rejects", "load_discharge", "write_discharge", "export_listing_files",
+    "discharge_corrections", "discharge_rejects", "load_discharge", "write_discharge", "export_listing_files",
     "read_listing_files", "write_partitioned",
 ]

@@ -64,3 +64,36 @@ def write_discharge(entries: DataFrame, accepted_path: str, rejected_path: str)
     """Validate every entry and write the accepted table and the quarantine."""
     load_discharge(entries).write.mode("overwrite").parquet(accepted_path)
     discharge_rejects(entries).write.mode("overwrite").parquet(rejected_path)
+
+
+def discharge_corrections(entries: DataFrame) -> DataFrame:
+    """Repeated (lot, day) pairs with their first and latest typed entry.
+
+    Repeated pairs are refused by load_discharge; most are a later
+    correction of a typing slip.  This shows, per pair, how many entries it
+    has and the first and the latest (by entry time, then entry id) so that
+    someone can confirm the latest and delete the rest.  latest_valid tells
+    whether the latest value would be accepted on its own.
+    """
+    clean = entries.select(
+        "entry_id", strip_whitespace("lot").alias("lot"), "work_date", "discharge_t", "entered_at"
+    )
+    order = F.struct("entered_at", "entry_id")
+    value = F.struct("entry_id", "discharge_t", "entered_at")
+    return (
+        clean.groupBy(*PAIR)
+        .agg(
+            F.count(F.lit(1)).alias("entries"),
+            F.min_by(value, order).alias("first"),
+            F.max_by(value, order).alias("latest"),
+        )
+        .where(F.col("entries") >= 2)
+        .select(
+            "lot", "work_date", "entries",
+            F.col("first.entry_id").alias("first_entry_id"),
+            F.col("first.discharge_t").alias("first_t"),
+            F.col("latest.entry_id").alias("latest_entry_id"),
+            F.col("latest.discharge_t").alias("latest_t"),
+            F.coalesce(F.col("latest.discharge_t") >= 0, F.lit(False)).alias("latest_valid"),
+        )
+    )

@@ -20,8 +20,8 @@ class Tables:
 
 
 def _read(spark: SparkSession, path: str, schema) -> DataFrame:
-    df = spark.read.parquet(path)
-    return df.select(*[f.name for f in schema.fields])
+    """Read with an explicit schema (no inference); form cells stay text."""
+    return spark.read.schema(schema).parquet(path)
 
 
 def load_tables(spark: SparkSession, folder: str) -> Tables:

@@ -14,6 +14,7 @@ REPORTS = {
     "sheet_as_of": (ep.sheet_as_of, records.SHEET_AS_OF_SQL),
     "load_discharge": (ep.load_discharge, yields.LOAD_DISCHARGE_SQL),
     "discharge_rejects": (ep.discharge_rejects, yields.DISCHARGE_REJECTS_SQL),
+    "discharge_corrections": (ep.discharge_corrections, yields.DISCHARGE_CORRECTIONS_SQL),
     "daily_kpis": (ep.daily_kpis, daily.DAILY_KPIS_SQL),
     "activity_timeline": (ep.activity_timeline, daily.ACTIVITY_TIMELINE_SQL),
     "crew_product_series": (ep.crew_product_series, daily.CREW_PRODUCT_SERIES_SQL),
