@@ -180,32 +180,49 @@ def merge_exports(spark: SparkSession, responses: DataFrame, exports: DataFrame,
 
 # ---------------------------------------------------------------- daily reports
 
+def _write_by_month(df: DataFrame, path: str) -> None:
+    """Write a per-day table partitioned by month, sorted by day within each file.
+
+    Per-day report tables are small; one folder per month keeps files few,
+    and sorting by work_date lets readers skip row groups of other days.
+    """
+    monthly = df.withColumn("work_month", F.date_format("work_date", "yyyy-MM"))
+    (
+        monthly.repartition("work_month")
+        .sortWithinPartitions("work_date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("work_month")
+        .parquet(path)
+    )
+
+
 def daily_report_batch(spark: SparkSession, records: DataFrame, out_dir: str,
                        kg_per_tray: float = DEFAULT_KG_PER_TRAY) -> DataFrame:
     """Write the daily report of every dated day; return the KPI table.
 
     Tables under out_dir: kpis, lot_summary, crew_summary, lot_detail,
-    crew_product_series and lot_product_series, each with work_date.  The
-    dated records are checkpointed once and shared by all six aggregates.
+    crew_product_series and lot_product_series, each keyed by work_date and
+    partitioned by month.  The dated records are checkpointed once and
+    shared by all six aggregates.
     """
     shared_dir(spark)
     base = dated(records).select(
         "work_date", "lot", "crew", "product", "quality", "size_grade", "trays"
     ).checkpoint(eager=True)
-    kpis = daily.kpis_by_day(base, kg_per_tray)
-    kpis.write.mode("overwrite").parquet(f"{out_dir}/kpis")
+    _write_by_month(daily.kpis_by_day(base, kg_per_tray), f"{out_dir}/kpis")
     for key in ("lot", "crew"):
         summary = tray_totals(base, ["work_date", key], kg_per_tray).select(
             "work_date", key, "carts", "trays", "kg", "tonnes"
         )
-        _write_by(summary, f"{out_dir}/{key}_summary", ["work_date"])
-        series = product_series(base, key, kg_per_tray, by=["work_date"])
-        _write_by(series, f"{out_dir}/{key}_product_series", ["work_date"])
+        _write_by_month(summary, f"{out_dir}/{key}_summary")
+        _write_by_month(product_series(base, key, kg_per_tray, by=["work_date"]),
+                        f"{out_dir}/{key}_product_series")
     detail = base.groupBy("work_date", *daily.DETAIL_KEYS).agg(F.sum("trays").alias("trays")).select(
         "work_date", *daily.DETAIL_KEYS,
         (F.col("trays") * F.lit(float(kg_per_tray)) / F.lit(1000.0)).alias("tonnes"),
     )
-    _write_by(detail, f"{out_dir}/lot_detail", ["work_date"])
+    _write_by_month(detail, f"{out_dir}/lot_detail")
     return spark.read.parquet(f"{out_dir}/kpis").select(
         "work_date", "trays", "tonnes", "lots", "crews", "carts"
     )
@@ -226,7 +243,7 @@ def lot_yield_job(spark: SparkSession, records: DataFrame, entries: DataFrame, o
         "entered_at", F.lit(None).cast("timestamp")
     )
     table = yields.lot_yield_batch(records, accepted_entries, kg_per_tray)
-    _write_by(table, f"{out_dir}/lot_yield", ["work_date"])
+    _write_by_month(table, f"{out_dir}/lot_yield")
     return spark.read.parquet(f"{out_dir}/lot_yield").select(
         "lot", "work_date", "discharge_t", "packed_t", "yield_pct"
     )
