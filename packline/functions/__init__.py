@@ -15,6 +15,7 @@ from packline.functions.timefn import (
     epoch_micros_of_local,
     hours_between,
     local_date_of_instant,
+    local_today,
     minutes_between,
     week_start,
 )
@@ -24,6 +25,6 @@ __all__ = [
     "TRAYS_NUMBER_PATTERN", "WHITESPACE_CLASS", "lot_key_without_zeros", "parse_recorded_at",
     "parse_trays", "strip_whitespace", "text_or_empty", "trays_parse_failed", "carts",
     "positive_or_null", "round_tenths", "safe_percent", "tonnes_of", "epoch_micros_of_local",
-    "hours_between", "local_date_of_instant", "minutes_between", "week_start",
+    "hours_between", "local_date_of_instant", "local_today", "minutes_between", "week_start",
     "fixed_decimals", "grouped_decimals",
 ]

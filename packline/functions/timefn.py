@@ -26,6 +26,11 @@ def local_date_of_instant(instant: Column | str, tz: str) -> Column:
     return F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(tz), as_utc_ntz))
 
 
+def local_today(tz: str) -> Column:
+    """Today's date in zone tz, fixed once per query."""
+    return local_date_of_instant(F.current_timestamp(), tz)
+
+
 def hours_between(later_micros: Column, earlier_micros: Column) -> Column:
     return (later_micros - earlier_micros) / F.lit(3_600_000_000.0)
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from packline.functions import carts, tonnes_of
 from packline.operators.aggregates import column_widths, crosstab, product_series, summary_by
+from packline.operators.projection import select_existing
 from packline.plans.records import SQL_WITH_CURRENT, dated, on_day
 from packline.schema import DEFAULT_KG_PER_TRAY, LISTING_COLUMNS, LISTING_HEADERS, TRAYS_PER_CART
 
@@ -124,7 +125,7 @@ def lot_detail(records: DataFrame, day: date = DAY, kg_per_tray: float = DEFAULT
 def record_listing(records: DataFrame, day: date = DAY, all_history: bool = False) -> DataFrame:
     """The listing's nine columns for one day, or for every record (null times included)."""
     scope = records if all_history else on_day(records, day)
-    return scope.select(*LISTING_COLUMNS)
+    return select_existing(scope, LISTING_COLUMNS)
 
 
 def crew_values(records: DataFrame) -> DataFrame:

@@ -82,6 +82,11 @@ def between_days(records: DataFrame, start, end) -> DataFrame:
     return records.where(F.col("work_date").between(F.lit(start), F.lit(end)))
 
 
+def has_rows(df: DataFrame) -> bool:
+    """Whether a slice holds any row (one small job; reports themselves stay lazy)."""
+    return not df.isEmpty()
+
+
 def dated(records: DataFrame) -> DataFrame:
     """Records whose time could be read."""
     return records.where(F.col("work_date").isNotNull())

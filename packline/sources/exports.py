@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from packline.operators.projection import ensure_columns
 from packline.schema import KNOWN_HEADERS, OPTIONAL_HEADERS, REQUIRED_HEADERS, SOURCE_TO_CANONICAL
 
 
@@ -104,9 +105,7 @@ def read_export_files(spark: SparkSession, folder: str, registry: DataFrame) ->
     rows = parts[0]
     for part in parts[1:]:
         rows = rows.unionByName(part, allowMissingColumns=True)
-    for name in SOURCE_TO_CANONICAL.values():
-        if name not in rows.columns:
-            rows = rows.withColumn(name, F.lit(None).cast("string"))
+    rows = ensure_columns(rows, list(SOURCE_TO_CANONICAL.values()), None)
     names = F.broadcast(registry.select(F.element_at(F.split("file_name", "/"), -1).alias("file_name"),
                                         "export_id"))
     in_file = Window.partitionBy("file_name").orderBy("_line")

@@ -127,3 +127,18 @@ def test_display_formats_round_half_even(spark):
     assert row["f2"] == "1234.50"
     assert row["b2"] == "0.12 t"
     assert row["c0"] == "-2"
+
+
+def test_local_today_is_a_date(spark):
+    from packline.functions import local_today
+    got = spark.range(1).select(local_today("America/Lima").alias("d")).first()["d"]
+    assert isinstance(got, date)
+
+
+def test_projection_helpers(spark):
+    from packline.operators.projection import ensure_columns, project, select_existing
+    df = spark.createDataFrame([("a", 1)], "x string, y int")
+    assert select_existing(df, ["z", "y", "x"]).columns == ["y", "x"]
+    assert project(df, {"y": "b", "x": "a"}).columns == ["b", "a"]
+    filled = ensure_columns(df, ["x", "crew"], "S/D").first()
+    assert filled["crew"] == "S/D" and filled["x"] == "a"
