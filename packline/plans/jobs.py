@@ -132,10 +132,19 @@ def upsert_current(spark: SparkSession, batch: DataFrame, table_path: str,
         merged = latest_versions(touched.unionByName(incoming), tie_break=("source",))
     else:
         merged = incoming
-    # Materialize before overwriting the blocks the merge read from.
+    # Materialize before overwriting the blocks the merge read from.  Rows
+    # are sorted by day inside each block so that readers asking for some
+    # days skip the other row groups.
     shared_dir(spark)
     merged = merged.checkpoint(eager=True)
-    _write_by(merged, table_path, ["row_block"])
+    (
+        merged.repartition("row_block")
+        .sortWithinPartitions("work_date", "row_no")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("row_block")
+        .parquet(table_path)
+    )
 
 
 def with_versions(rows_with_meta: DataFrame, kg_per_tray: float) -> DataFrame:
