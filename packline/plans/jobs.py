@@ -246,8 +246,8 @@ def lot_yield_job(spark: SparkSession, records: DataFrame, entries: DataFrame, o
     Tables under out_dir: discharge (accepted), discharge_rejects and
     lot_yield (partitioned by work_date).  Returns the yield table.
     """
-    load_discharge(entries).write.mode("overwrite").parquet(f"{out_dir}/discharge")
-    discharge_rejects(entries).write.mode("overwrite").parquet(f"{out_dir}/discharge_rejects")
+    load_discharge(entries).write.mode("errorifexists").parquet(f"{out_dir}/discharge")
+    discharge_rejects(entries).write.mode("errorifexists").parquet(f"{out_dir}/discharge_rejects")
     accepted_entries = spark.read.parquet(f"{out_dir}/discharge").withColumn(
         "entered_at", F.lit(None).cast("timestamp")
     )
@@ -284,7 +284,7 @@ def export_listing(spark: SparkSession, records: DataFrame, out_dir: str, day: d
     shared_dir(spark)
     listing = daily.record_listing(records, day, all_history).checkpoint(eager=True)
     export_listing_files(listing, f"{out_dir}/listing")
-    column_widths(listing, LISTING_COLUMNS, LISTING_HEADERS).write.mode("overwrite").parquet(
+    column_widths(listing, LISTING_COLUMNS, LISTING_HEADERS).write.mode("errorifexists").parquet(
         f"{out_dir}/widths"
     )
     back = read_listing_files(spark, f"{out_dir}/listing")

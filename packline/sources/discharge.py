@@ -61,9 +61,9 @@ def discharge_rejects(entries: DataFrame) -> DataFrame:
 
 
 def write_discharge(entries: DataFrame, accepted_path: str, rejected_path: str) -> None:
-    """Validate every entry and write the accepted table and the quarantine."""
-    load_discharge(entries).write.mode("overwrite").parquet(accepted_path)
-    discharge_rejects(entries).write.mode("overwrite").parquet(rejected_path)
+    """Validate every entry and write the accepted table and the quarantine (new folders)."""
+    load_discharge(entries).write.mode("errorifexists").parquet(accepted_path)
+    discharge_rejects(entries).write.mode("errorifexists").parquet(rejected_path)
 
 
 def discharge_corrections(entries: DataFrame) -> DataFrame:

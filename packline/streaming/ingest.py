@@ -18,6 +18,7 @@ the tables themselves.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -97,9 +98,11 @@ def _touched_dates(spark: SparkSession, incoming: DataFrame, table_path: str, lo
         dates = dates.unionByName(replaced)
     entry = f"{log_path}/batch_id={batch_id}"
     if _exists(spark, entry):
-        dates = dates.unionByName(spark.read.schema(_DATES_SCHEMA).parquet(entry))
+        dates = dates.unionByName(spark.read.parquet(entry).select("work_date"))
     found = sorted({r["work_date"] for r in dates.where(F.col("work_date").isNotNull()).distinct().collect()})
-    spark.createDataFrame([(d,) for d in found], _DATES_SCHEMA).write.mode("overwrite").parquet(entry)
+    # Each attempt adds its own folder, so the log is only ever appended to.
+    attempt = f"{entry}/attempt={uuid.uuid4().hex}"
+    spark.createDataFrame([(d,) for d in found], _DATES_SCHEMA).write.mode("errorifexists").parquet(attempt)
     return found
 
 

@@ -1,4 +1,7 @@
-"""Scalar rules of the cleaning functions, one edge case per row."""
+"""Scalar rules of the cleaning functions, one edge case per row.
+
+The dirty cell texts below are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Properties that must hold for any input: totals agree, partitioning does not matter."""
+"""Properties that must hold for any input: totals agree, partitioning does not matter.
+
+Rows are generated from made-up, deliberately dirty cell values.
+"""
 
 from __future__ import annotations
 
