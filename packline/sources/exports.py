@@ -8,11 +8,12 @@ position.  The export registry (response_exports) records every file's header.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from packline.operators.projection import ensure_columns
+from packline.session import fits_broadcast
 from packline.schema import KNOWN_HEADERS, OPTIONAL_HEADERS, REQUIRED_HEADERS, SOURCE_TO_CANONICAL
 
 
@@ -106,14 +107,17 @@ def read_export_files(spark: SparkSession, folder: str, registry: DataFrame) ->
     for part in parts[1:]:
         rows = rows.unionByName(part, allowMissingColumns=True)
     rows = ensure_columns(rows, list(SOURCE_TO_CANONICAL.values()), None)
-    names = F.broadcast(registry.select(F.element_at(F.split("file_name", "/"), -1).alias("file_name"),
-                                        "export_id"))
-    in_file = Window.partitionBy("file_name").orderBy("_line")
+    names = registry.select(F.element_at(F.split("file_name", "/"), -1).alias("file_name"), "export_id")
+    # A multi-line CSV file is read start to end by one task, so the ids grow
+    # along the file; the line number is the distance from the file's first id.
+    # One small aggregate per file, no sort of the rows.
+    first_line = rows.groupBy("file_name").agg(F.min("_line").alias("_first"))
     return (
-        rows.join(names, "file_name")
-        .withColumn("row_no", (F.row_number().over(in_file) + 1).cast("long"))
+        rows.join(first_line, "file_name")
+        .join(F.broadcast(names) if fits_broadcast(names) else names, "file_name")
         .select(
-            "row_no", "export_id", *SOURCE_TO_CANONICAL.values(),
+            (F.col("_line") - F.col("_first") + F.lit(2)).cast("long").alias("row_no"),
+            "export_id", *SOURCE_TO_CANONICAL.values(),
             F.lit(None).cast("string").alias("notes"),
             F.current_timestamp().alias("ingested_at"),
         )

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from packline.plans import jobs, records
-from packline.schema import EXPORTS_SCHEMA, RECORD_COLUMNS
+from packline.schema import EXPORTS_SCHEMA, KNOWN_HEADERS, RECORD_COLUMNS
 from packline.sources.exports import MissingColumnError, header_check, read_export_files
 from packline.sources.sinks import export_listing_files, read_listing_files
 from tests.golden import golden_tables
@@ -147,3 +147,24 @@ def test_sheet_as_of_after_every_export_is_current(spark):
     tables = _versioned_tables(spark)
     late = datetime(2030, 1, 1, tzinfo=timezone.utc)
     assert _sorted_records(records.sheet_as_of(tables, late)) == _sorted_records(records.current_records(tables))
+
+
+def test_sheet_row_numbers_follow_file_lines_when_files_share_a_task(spark, tmp_path):
+    # Invented files; small maxPartitionBytes packs several files into one task.
+    registry = []
+    for e in range(1, 5):
+        rows = [[f"1/1/2024 8:00:{i % 60:02d}", "C", "Tubo", "S", "A", "1", "7",
+                 f"{e}.{i}" if i % 7 else "multi\nline"] for i in range(300 * e)]
+        _write_csv(tmp_path / f"f{e}.csv", KNOWN_HEADERS, rows)
+        registry.append((e, f"f{e}.csv", "s", datetime(2024, 1, e, tzinfo=timezone.utc), KNOWN_HEADERS))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        raw = read_export_files(spark, str(tmp_path), spark.createDataFrame(registry, EXPORTS_SCHEMA))
+        got = raw.select("export_id", "row_no", "trays").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert len(got) == 3000
+    for r in got:
+        i = r["row_no"] - 2
+        assert r["trays"] == (f"{r['export_id']}.{i}" if i % 7 else "multi\nline")
