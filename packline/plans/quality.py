@@ -88,10 +88,23 @@ def _raw_version(prefix: str = "") -> F.Column:
     return F.struct(*[F.col(f"{prefix}{c}") for c in TEXT_COLUMNS])
 
 
+def _copied_rows(responses: DataFrame) -> DataFrame:
+    """Responses of sheet rows loaded at least twice, found with one partial count."""
+    copied = (
+        responses.groupBy("row_no").agg(F.count(F.lit(1)).alias("copies"))
+        .where(F.col("copies") >= 2).select("row_no")
+    )
+    return responses.join(copied, "row_no", "left_semi")
+
+
 def repeated_sheet_rows(tables: Tables) -> DataFrame:
-    """Sheet rows loaded more than once: copies, distinct exports, distinct raw versions."""
+    """Sheet rows loaded more than once: copies, distinct exports, distinct raw versions.
+
+    The distinct counts expand every row they see, so they run only over the
+    rows a cheap count finds loaded twice or more.
+    """
     return (
-        tables.responses.groupBy("row_no")
+        _copied_rows(tables.responses).groupBy("row_no")
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.count_distinct("export_id").alias("exports"),
@@ -105,10 +118,12 @@ def edited_sheet_rows(tables: Tables) -> DataFrame:
     """Sheet rows whose first and latest versions differ in any raw cell.
 
     Versions are ordered by export time, then load time; the latest is the
-    one current_records keeps.
+    one current_records keeps.  Only rows loaded twice or more can differ, so
+    those are found first with a cheap count and only their versions are
+    ordered.
     """
     rows = join_side_table(
-        tables.responses, tables.exports.select("export_id", "exported_at"), "export_id", "inner"
+        _copied_rows(tables.responses), tables.exports.select("export_id", "exported_at"), "export_id", "inner"
     )
     ends = first_and_latest(rows, TEXT_COLUMNS)
     differs = F.lit(False)

@@ -16,6 +16,7 @@ from packline.functions import carts, local_date_of_instant, safe_percent, tonne
 from packline.plans.records import SQL_WITH_CURRENT, dated
 from packline.plans.yields import SQL_ACCEPTED_DISCHARGE
 from packline.schema import PLANT_TIME_ZONE, TRAYS_PER_CART, TREND_DAYS_BACK
+from packline.session import materialize
 from packline.sources.discharge import load_discharge
 
 
@@ -86,18 +87,21 @@ def requested_trends(requests: DataFrame, records: DataFrame, tz: str = PLANT_TI
     distinct crews) and equi-joined to per-(day, crew) tray totals, so no
     request rescans the records.  Ranges that end before they start are empty.
     """
-    per_crew_day = dated(records).groupBy("work_date", "crew").agg(F.sum("trays").alias("trays"))
+    per_crew_day = materialize(
+        dated(records).groupBy("work_date", "crew").agg(F.sum("trays").alias("trays"))
+    )
     per_day = per_crew_day.groupBy("work_date").agg(F.sum("trays").alias("trays"))
     # Ranges are clipped to the production span before they are expanded, so
-    # a request over decades costs no more than one over the history.
-    span = per_day.agg(F.min("work_date").alias("first"), F.max("work_date").alias("last")).first()
-    if span["first"] is None:
-        return per_day.select(
-            F.lit(None).cast("long").alias("request_id"), "work_date", F.lit(None).cast("double").alias("tonnes")
-        ).where(F.lit(False))
-    start = F.greatest(F.col("start_date"), F.lit(span["first"]))
-    end = F.least(F.col("end_date"), F.lit(span["last"]))
-    wanted = resolve_parameters(requests, tz).where(F.col("report") == "trend")
+    # a request over decades costs no more than one over the history.  The
+    # span is one row, joined as a broadcast side on a constant key.
+    span = per_day.agg(F.min("work_date").alias("_first"), F.max("work_date").alias("_last"))
+    wanted = (
+        resolve_parameters(requests, tz).where(F.col("report") == "trend")
+        .withColumn("_k", F.lit(0))
+        .join(F.broadcast(span.withColumn("_k", F.lit(0))), "_k")
+    )
+    start = F.greatest(F.col("start_date"), F.col("_first"))
+    end = F.least(F.col("end_date"), F.col("_last"))
     dates = wanted.where(end >= start).select(
         "request_id", "all_crews", "crews", "kg_per_tray",
         F.explode(F.sequence(start, end)).alias("work_date"),
@@ -143,10 +147,11 @@ def requested_yields(requests: DataFrame, records: DataFrame, entries: DataFrame
 def requested_listing_counts(requests: DataFrame, records: DataFrame,
                              tz: str = PLANT_TIME_ZONE) -> DataFrame:
     """Records each listing request shows: its day's, or all of them for the whole history."""
-    per_day = dated(records).groupBy(F.col("work_date").cast("string").alias("scope")).agg(
-        F.count(F.lit(1)).alias("records")
+    by_day = materialize(records.groupBy("work_date").agg(F.count(F.lit(1)).alias("records")))
+    per_day = by_day.where(F.col("work_date").isNotNull()).select(
+        F.col("work_date").cast("string").alias("scope"), "records"
     )
-    total = records.agg(F.count(F.lit(1)).alias("records")).select(
+    total = by_day.agg(F.coalesce(F.sum("records"), F.lit(0)).cast("long").alias("records")).select(
         F.lit("all").alias("scope"), "records"
     )
     wanted = resolve_parameters(requests, tz).where(F.col("report") == "listing").select(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from packline.functions import tonnes_of
 from packline.plans.records import SQL_WITH_CURRENT, between_days, dated
 from packline.schema import DEFAULT_KG_PER_TRAY, TREND_DAYS_BACK
+from packline.session import materialize
 
 START = date(2024, 6, 7)
 END = date(2024, 6, 14)
@@ -101,7 +102,9 @@ def tonnes_forecast(records: DataFrame, horizon_days: int = 7, weeks_back: int =
     follows the weekly shift pattern), with the number of days it is based on.
     Weekdays without production in that window forecast 0.
     """
-    daily = dated(records).groupBy("work_date").agg(tonnes_of(F.sum("trays"), kg_per_tray).alias("tonnes"))
+    daily = materialize(
+        dated(records).groupBy("work_date").agg(tonnes_of(F.sum("trays"), kg_per_tray).alias("tonnes"))
+    )
     last = daily.agg(F.max("work_date").alias("last_date"))
     horizon = last.where(F.col("last_date").isNotNull()).select(
         F.explode(F.sequence(F.date_add("last_date", 1), F.date_add("last_date", horizon_days)))

@@ -47,3 +47,15 @@ def join_side_table(big: DataFrame, side: DataFrame, on, how: str = "inner",
     if fits_broadcast(side, max_rows):
         side = F.broadcast(side)
     return big.join(side, on, how)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute df once and cut its lineage with a reliable checkpoint.
+
+    For small aggregates that a plan uses several times: each use would
+    otherwise recompute everything below it, because differently pruned
+    copies of a subtree do not share their shuffles.  The checkpoint lives in
+    the shared checkpoint folder, so it survives the loss of an executor.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
