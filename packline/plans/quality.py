@@ -205,27 +205,32 @@ def crew_spelling_variants(records: DataFrame) -> DataFrame:
 def tray_typo_candidates(records: DataFrame, kg_per_tray: float = 10.0) -> DataFrame:
     """Tray counts that look like typing slips, with the count they probably meant.
 
-    Two shapes are flagged among whole, positive counts of current records:
-    'doubled_digits', where the number is a digit group typed twice (3636 for
-    36), and 'extra_zero', where removing trailing zeros brings a count that
-    is over five times its product's median back within twice that median.
-    The median per product comes from a mergeable quantile summary.
+    Among whole, positive counts of current records that exceed five times
+    their product's median, two shapes are flagged: 'doubled_digits', a digit
+    group typed twice (3636 for 36), and 'extra_zero', where dropping one
+    trailing zero, or else two, brings the count within twice the median
+    (400 for 40).  The median per product comes from a mergeable quantile
+    summary; excess_tonnes is what the slip adds to the totals.
     """
     whole = records.where((F.col("trays") > 0) & (F.col("trays") == F.floor("trays")))
     medians = whole.groupBy("product").agg(
         F.percentile_approx("trays", 0.5, 1000).alias("typical_trays")
     )
-    text = F.col("trays").cast("long").cast("string")
-    half = F.regexp_extract(text, r"^(\d+)\1$", 1)
-    no_zeros = F.regexp_extract(text, r"^(\d*[1-9])0+$", 1)
+    trays = F.col("trays")
     typical = F.col("typical_trays")
+    text = trays.cast("long").cast("string")
+    half = F.regexp_extract(text, r"^(\d+)\1$", 1)
+    one_zero = F.when(text.endswith("0") & (trays / 10 <= typical * 2), trays / 10)
+    two_zeros = F.when(text.endswith("00") & (trays / 100 <= typical * 2), trays / 100)
+    outlier = trays > typical * 5
+    suggested = (
+        F.when(outlier & (half != ""), half.cast("double"))
+        .when(outlier, F.coalesce(one_zero, two_zeros))
+    )
+    kind = F.when(outlier & (half != ""), "doubled_digits").when(suggested.isNotNull(), "extra_zero")
     flagged = join_side_table(whole, medians, "product", "inner").select(
         "row_no", "export_id", "work_date", "crew", "product", "lot", "trays", "typical_trays",
-        F.when((half != "") & (F.col("trays") > typical * 5), "doubled_digits")
-        .when((no_zeros != "") & (F.col("trays") > typical * 5)
-              & (no_zeros.cast("double") <= typical * 2), "extra_zero")
-        .alias("suspect_kind"),
-        F.when(half != "", half.cast("double")).otherwise(no_zeros.cast("double")).alias("suggested_trays"),
+        kind.alias("suspect_kind"), suggested.alias("suggested_trays"),
     )
     return flagged.where(F.col("suspect_kind").isNotNull()).withColumn(
         "excess_tonnes", (F.col("trays") - F.col("suggested_trays")) * F.lit(float(kg_per_tray)) / 1000.0
