@@ -145,3 +145,17 @@ def test_projection_helpers(spark):
     assert project(df, {"y": "b", "x": "a"}).columns == ["b", "a"]
     filled = ensure_columns(df, ["x", "crew"], "S/D").first()
     assert filled["crew"] == "S/D" and filled["x"] == "a"
+
+
+@pytest.mark.parametrize("zone", ["America/New_York", "Europe/Berlin", "UTC"])
+def test_parse_recorded_at_ignores_session_zone(spark, zone):
+    texts = ["10/3/2024 2:30:00", "31/3/2024 2:15:00", "3/11/2024 1:30:00", "31/4/2024 10:00:00", "15/1/2024 8:05:00"]
+    expected = [datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 31, 2, 15), datetime(2024, 11, 3, 1, 30),
+                None, datetime(2024, 1, 15, 8, 5)]
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        df = spark.createDataFrame([(t,) for t in texts], "v string")
+        got = [r["r"] for r in df.select(parse_recorded_at("v").alias("r")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == expected
