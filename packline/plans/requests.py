@@ -93,15 +93,13 @@ def requested_trends(requests: DataFrame, records: DataFrame, tz: str = PLANT_TI
     per_day = per_crew_day.groupBy("work_date").agg(F.sum("trays").alias("trays"))
     # Ranges are clipped to the production span before they are expanded, so
     # a request over decades costs no more than one over the history.  The
-    # span is one row, joined as a broadcast side on a constant key.
-    span = per_day.agg(F.min("work_date").alias("_first"), F.max("work_date").alias("_last"))
-    wanted = (
-        resolve_parameters(requests, tz).where(F.col("report") == "trend")
-        .withColumn("_k", F.lit(0))
-        .join(F.broadcast(span.withColumn("_k", F.lit(0))), "_k")
-    )
-    start = F.greatest(F.col("start_date"), F.col("_first"))
-    end = F.least(F.col("end_date"), F.col("_last"))
+    # span is two scalars read from the materialized totals.
+    span = per_day.agg(F.min("work_date").alias("first"), F.max("work_date").alias("last")).first()
+    wanted = resolve_parameters(requests, tz).where(F.col("report") == "trend")
+    if span["first"] is None:
+        wanted = wanted.where(F.lit(False))
+    start = F.greatest(F.col("start_date"), F.lit(span["first"]))
+    end = F.least(F.col("end_date"), F.lit(span["last"]))
     dates = wanted.where(end >= start).select(
         "request_id", "all_crews", "crews", "kg_per_tray",
         F.explode(F.sequence(start, end)).alias("work_date"),
