@@ -13,13 +13,32 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_no_python_udf_in_any_report(spark, data_dir):
+REPORT_NAMES = [
+    "clean_records", "current_records", "sheet_as_of", "daily_kpis", "activity_timeline",
+    "crew_product_crosstab", "lot_product_crosstab", "crew_product_series", "lot_product_series",
+    "lot_summary", "crew_summary", "lot_detail", "record_listing", "crew_values", "day_lot_values",
+    "record_count", "listing_column_widths", "kpi_display", "summary_display", "yield_display",
+    "trend_display", "listing_display", "discharge_corrections", "lot_yield", "yield_outliers",
+    "lot_lifetime_yield", "yield_coverage", "daily_trend", "crew_trend_by_day", "rolling_week_tonnes",
+    "trend_line_fit", "tonnes_forecast", "lot_daily_tonnes", "crew_daily_tonnes", "product_grade_tonnes",
+    "weekly_product_mix", "monthly_summary", "lot_production_runs", "crew_daily_rank", "top_lots",
+    "hourly_activity", "crew_shift_span", "crew_idle_gaps", "approx_daily_distinct",
+    "approx_tray_quantiles", "lot_padding_conflicts", "crew_spelling_variants", "tray_typo_candidates",
+    "header_check", "time_parse_failures", "tray_parse_failures", "export_quality",
+    "repeated_sheet_rows", "edited_sheet_rows", "late_rows", "lot_spelling_variants",
+    "resolve_requests", "requested_daily_kpis", "requested_trends", "requested_yields",
+    "requested_listing_counts",
+]
+
+
+def test_no_python_udf_or_pair_join_in_any_report(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
-    for name in ["clean_records", "current_records", "daily_kpis", "lot_product_series", "lot_yield",
-                 "requested_trends", "rolling_week_tonnes", "edited_sheet_rows", "late_rows",
-                 "tray_typo_candidates", "approx_tray_quantiles", "crew_idle_gaps"]:
-        text = plan_text(getattr(ep, name)(spark, folder))
-        assert "PythonUDF" not in text and "ArrowEvalPython" not in text and "BatchEvalPython" not in text, name
+    for name in REPORT_NAMES:
+        df = getattr(ep, name)(spark, folder)
+        df.write.format("noop").mode("overwrite").save()
+        text = plan_text(df)
+        for marker in ("PythonUDF", "ArrowEvalPython", "BatchEvalPython", "NestedLoop", "Cartesian"):
+            assert marker not in text, (name, marker)
 
 
 def test_scan_reads_only_needed_columns(spark, data_dir):
