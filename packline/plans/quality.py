@@ -212,13 +212,17 @@ def tray_typo_candidates(records: DataFrame, kg_per_tray: float = 10.0) -> DataF
     (400 for 40).  The median per product comes from a mergeable quantile
     summary; excess_tonnes is what the slip adds to the totals.
     """
-    whole = records.where((F.col("trays") > 0) & (F.col("trays") == F.floor("trays")))
+    # Counts beyond 1e15 are not whole-number text any more; they stay out
+    # rather than overflowing the cast to a whole number.
+    whole = records.where(
+        (F.col("trays") > 0) & (F.col("trays") < F.lit(1e15)) & (F.col("trays") == F.floor("trays"))
+    )
     medians = whole.groupBy("product").agg(
         F.percentile_approx("trays", 0.5, 1000).alias("typical_trays")
     )
     trays = F.col("trays")
     typical = F.col("typical_trays")
-    text = trays.cast("long").cast("string")
+    text = trays.try_cast("long").cast("string")
     half = F.regexp_extract(text, r"^(\d+)\1$", 1)
     one_zero = F.when(text.endswith("0") & (trays / 10 <= typical * 2), trays / 10)
     two_zeros = F.when(text.endswith("00") & (trays / 100 <= typical * 2), trays / 100)

@@ -88,7 +88,8 @@ def test_tray_typo_candidates(spark):
              (101, "15/1/2024 9:05:00", "B", "Tubo", "2", "400"),
              (102, "15/1/2024 9:10:00", "B", "Tubo", "2", "36"),
              (103, "15/1/2024 9:15:00", "B", "Tubo", "2", "12,5"),
-             (104, "15/1/2024 9:20:00", "B", "Tubo", "2", "4444")]
+             (104, "15/1/2024 9:20:00", "B", "Tubo", "2", "4444"),
+             (105, "15/1/2024 9:25:00", "B", "Tubo", "2", "1e30")]
     current = records.current_records(_tables(spark, rows))
     got = {r["row_no"]: (r["suspect_kind"], r["suggested_trays"])
            for r in quality.tray_typo_candidates(current).collect()}
