@@ -46,12 +46,17 @@ def export_meta(exports: DataFrame) -> DataFrame:
 
 
 def with_export_meta(responses: DataFrame, exports: DataFrame) -> DataFrame:
-    """Attach each row's export time and header flags (inner join on export_id)."""
-    return join_side_table(responses, export_meta(exports), "export_id", "inner")
+    """Attach each row's export time and header flags.
+
+    A left join: a row whose export is missing from the registry is kept,
+    with an unknown header (its blanks stay '') and no export time.
+    """
+    return join_side_table(responses, export_meta(exports), "export_id", "left")
 
 
 def _optional_text(column: str) -> Column:
-    filler = F.when(F.col(has_flag(column)), F.lit("")).otherwise(F.lit(MISSING_COLUMN_VALUE))
+    lacks_column = F.col(has_flag(column)) == F.lit(False)
+    filler = F.when(lacks_column, F.lit(MISSING_COLUMN_VALUE)).otherwise(F.lit(""))
     return F.coalesce(F.col(column), filler)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from packline.operators.aggregates import column_widths, product_series, tray_totals
-from packline.operators.cleaning import clean_rows, cleaned_columns, export_meta
+from packline.operators.cleaning import clean_rows, cleaned_columns, export_meta, with_export_meta
 from packline.operators.versions import latest_versions
 from packline.plans import daily, yields
 from packline.plans.records import SQL_WITH_CURRENT, dated
@@ -69,8 +69,7 @@ def ingest_responses(spark: SparkSession, responses: DataFrame, exports: DataFra
     partitions with the same rows.
     """
     validate_headers(exports)
-    rows = join_side_table(responses, export_meta(exports), "export_id", "inner")
-    _write_by(clean_rows(rows, kg_per_tray), out_path, ["work_date"])
+    _write_by(clean_rows(with_export_meta(responses, exports), kg_per_tray), out_path, ["work_date"])
     return read_records_table(spark, out_path)
 
 

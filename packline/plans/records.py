@@ -52,7 +52,10 @@ def current_raw(tables: Tables, exported_until: Column | datetime | None = None,
             .distinct()
         )
         responses = responses.join(candidates, "row_no", "left_semi")
-    rows = join_side_table(responses, meta, "export_id", "inner")
+    # Without a cutoff, rows of an unregistered export are kept (their
+    # version ranks below any registered one); with a cutoff only exports
+    # known to be taken by then count.
+    rows = join_side_table(responses, meta, "export_id", "left" if exported_until is None else "inner")
     return latest_versions(rows)
 
 
@@ -115,7 +118,8 @@ def sql_strip(expr: str) -> str:
 
 
 def _sql_optional(col: str, header: str) -> str:
-    return f"coalesce({col}, CASE WHEN list_contains(header, '{header}') THEN '' ELSE 'S/D' END)"
+    return (f"coalesce({col}, CASE WHEN header IS NULL OR list_contains(header, '{header}') "
+            f"THEN '' ELSE 'S/D' END)")
 
 
 SQL_RAW_TIE_BREAK = ", ".join(
@@ -125,7 +129,7 @@ SQL_RAW_TIE_BREAK = ", ".join(
 
 SQL_RAW_WITH_META = """
     SELECT r.*, e.exported_at, e.header
-    FROM form_responses r JOIN response_exports e USING (export_id)
+    FROM form_responses r LEFT JOIN response_exports e USING (export_id)
 """
 
 SQL_CLEAN_COLUMNS = f"""

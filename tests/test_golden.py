@@ -145,3 +145,15 @@ def test_column_widths(current):
     assert rows[7] == (8, "Lote", 6)
     empty = [tuple(r) for r in daily.listing_column_widths(current, date(2023, 1, 1)).collect()]
     assert [w for _, _, w in empty] == [len(h) + 2 for _, h, _ in empty]
+
+
+def test_rows_of_an_unregistered_export_are_kept(spark):
+    from pyspark.sql import functions as F
+    tables = golden_tables(spark)
+    orphan = (tables.responses.limit(1)
+              .withColumn("row_no", F.col("row_no") + 100)
+              .withColumn("export_id", F.lit(99).cast("long")))
+    with_orphan = type(tables)(tables.responses.unionByName(orphan), tables.exports,
+                               tables.discharge, tables.requests)
+    assert records.clean_records(with_orphan).count() == 13
+    assert records.current_records(with_orphan).where("export_id = 99").count() == 1
