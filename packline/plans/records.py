@@ -7,7 +7,7 @@ reports drop them through their date filter.
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,12 +45,14 @@ def current_raw(tables: Tables, exported_until: Column | datetime | None = None,
     responses = tables.responses
     if days is not None:
         start, end = days
-        version_day = F.to_date(parse_recorded_at("recorded_at"))
-        candidates = (
-            responses.where(version_day.between(F.lit(start), F.lit(end)))
-            .select("row_no")
-            .distinct()
-        )
+        in_range = F.to_date(parse_recorded_at("recorded_at")).between(F.lit(start), F.lit(end))
+        spellings = _date_spellings(start, end)
+        if spellings is not None:
+            # A cheap necessary condition first: the text before the first
+            # space must spell one of the dates; only those rows are parsed.
+            date_text = F.substring_index(F.col("recorded_at"), " ", 1)
+            in_range = date_text.isin(spellings) & in_range
+        candidates = responses.where(in_range).select("row_no").distinct()
         responses = responses.join(candidates, "row_no", "left_semi")
     # Without a cutoff, rows of an unregistered export are kept (their
     # version ranks below any registered one); with a cutoff only exports
@@ -59,6 +61,27 @@ def current_raw(tables: Tables, exported_until: Column | datetime | None = None,
     return latest_versions(rows)
 
 
+MAX_SPELLED_DAYS = 62
+
+
+def _date_spellings(start: date, end: date) -> list[str] | None:
+    """Every way the form's day/month/year can spell the dates of a short range.
+
+    Day and month may carry a leading zero or not; longer ranges return None
+    and are filtered by parsing alone.
+    """
+    n = (end - start).days + 1
+    if n <= 0 or n > MAX_SPELLED_DAYS:
+        return None
+    texts = []
+    for k in range(n):
+        d = start + timedelta(days=k)
+        for day in {str(d.day), f"{d.day:02d}"}:
+            for month in {str(d.month), f"{d.month:02d}"}:
+                texts.append(f"{day}/{month}/{d.year:04d}")
+    return sorted(texts)
+
+
 def current_records(tables: Tables, kg_per_tray: float = DEFAULT_KG_PER_TRAY,
                     days: tuple[date, date] | None = None) -> DataFrame:
     """One cleaned row per sheet row: the version of the latest export, then latest load.

@@ -9,6 +9,7 @@ import math
 from datetime import date, datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 from packline.functions import (
     fixed_decimals,
     grouped_decimals,
@@ -159,3 +160,19 @@ def test_parse_recorded_at_ignores_session_zone(spark, zone):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == expected
+
+
+def test_date_spellings_cover_every_parseable_form(spark):
+    from packline.plans.records import _date_spellings
+    got = _date_spellings(date(2024, 6, 9), date(2024, 6, 10))
+    assert got == sorted(["9/6/2024", "09/6/2024", "9/06/2024", "09/06/2024", "10/6/2024", "10/06/2024"])
+    assert _date_spellings(date(2024, 1, 1), date(2024, 12, 31)) is None
+    assert _date_spellings(date(2024, 6, 10), date(2024, 6, 9)) is None
+    texts = ["9/6/2024 8:00:00", "09/06/2024 23:59:59", "10/6/2024 0:00:00", " 9/6/2024 8:00:00",
+             "9/6/2024  8:00:00", "11/6/2024 8:00:00"]
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    parsed = [r["d"] for r in df.select(F.to_date(parse_recorded_at("v")).alias("d")).collect()]
+    spelled = set(got)
+    for text, day in zip(texts, parsed):
+        if day is not None and date(2024, 6, 9) <= day <= date(2024, 6, 10):
+            assert text.split(" ")[0] in spelled
