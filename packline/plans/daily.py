@@ -157,7 +157,7 @@ def listing_column_widths(records: DataFrame, day: date = DAY) -> DataFrame:
     return column_widths(record_listing(records, day), LISTING_COLUMNS, LISTING_HEADERS)
 
 
-# Reference SQL (DuckDB) for the contract parameters day = 2024-06-14, kg_per_tray = 10.
+# DuckDB SQL stating each result, for the tests; standard parameters day = 2024-06-14, kg_per_tray = 10.
 _ON_DAY = "FROM current_records WHERE work_date = DATE '2024-06-14'"
 
 DAILY_KPIS_SQL = SQL_WITH_CURRENT + f"""

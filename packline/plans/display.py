@@ -77,7 +77,7 @@ def listing_display(records: DataFrame, day: date = DAY, all_history: bool = Fal
     )
 
 
-# Reference SQL (DuckDB), built on the reports they render.
+# DuckDB SQL stating each result, for the tests; built on the reports they render.
 KPI_DISPLAY_SQL = f"""
 SELECT strftime(work_date, '%d/%m/%Y') AS date_text, format('{{:,.0f}}', trays) AS trays_text,
        format('{{:,.2f}}', tonnes) AS tonnes_text, lots, crews, format('{{:,.2f}}', carts) AS carts_text

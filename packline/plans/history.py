@@ -204,7 +204,7 @@ def approx_tray_quantiles(records: DataFrame, accuracy: int = 10_000) -> DataFra
     )
 
 
-# Reference SQL (DuckDB), kg_per_tray = 10.
+# DuckDB SQL stating each result, for the tests; kg_per_tray = 10.
 def _daily_sql(key: str) -> str:
     return SQL_WITH_CURRENT + f"""
 SELECT {key}, work_date, count(*) AS records, sum(trays) AS trays, sum(trays) * 10.0 / 1000.0 AS tonnes

@@ -292,7 +292,7 @@ def export_listing(spark: SparkSession, records: DataFrame, out_dir: str, day: d
     return back
 
 
-# Reference SQL (DuckDB) for the KPI table of daily_report_batch, kg_per_tray = 10.
+# DuckDB SQL stating the KPI table of daily_report_batch, for the tests; kg_per_tray = 10.
 DAILY_REPORT_BATCH_SQL = SQL_WITH_CURRENT + """
 SELECT work_date, sum(trays) AS trays, sum(trays) * 10.0 / 1000.0 AS tonnes,
        count(DISTINCT lot) AS lots, count(DISTINCT crew) AS crews, sum(trays) / 50.0 AS carts

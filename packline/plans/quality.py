@@ -241,7 +241,7 @@ def tray_typo_candidates(records: DataFrame, kg_per_tray: float = 10.0) -> DataF
     )
 
 
-# Reference SQL (DuckDB).
+# DuckDB SQL stating each result, for the tests.
 HEADER_CHECK_SQL = """
 SELECT export_id,
        list_filter(['Marca temporal', 'Lote', 'Bandejas'], lambda x: NOT list_contains(header, x))

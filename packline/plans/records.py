@@ -118,8 +118,8 @@ def dated(records: DataFrame) -> DataFrame:
     return records.where(F.col("work_date").isNotNull())
 
 
-# Reference SQL (DuckDB) for the cleaning rules, over views named after the
-# input tables.  Other modules build their reference SQL on these pieces.
+# DuckDB SQL stating the cleaning rules, over views named after the
+# input tables; the tests compare results with it.  Other modules build their SQL on these pieces.
 _TIME_RE = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):([0-5]\d):([0-5]\d)$"
 _NUM_RE = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 _WS = (r"[\t\n\x{0B}\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"

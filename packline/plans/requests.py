@@ -162,7 +162,7 @@ def requested_listing_counts(requests: DataFrame, records: DataFrame,
     )
 
 
-# Reference SQL (DuckDB).  The plant's zone is UTC-5 all year.
+# DuckDB SQL stating each result, for the tests.  The plant's zone is UTC-5 all year.
 SQL_RESOLVED = """
 resolved AS (
     SELECT request_id, report, d AS day, coalesce(start_date, d - 7) AS start_date,

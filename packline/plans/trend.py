@@ -135,7 +135,7 @@ def tonnes_forecast(records: DataFrame, horizon_days: int = 7, weeks_back: int =
     )
 
 
-# Reference SQL (DuckDB); start = 2024-06-07, end = 2024-06-14, kg_per_tray = 10.
+# DuckDB SQL stating each result, for the tests; start = 2024-06-07, end = 2024-06-14, kg_per_tray = 10.
 DAILY_TREND_SQL = SQL_WITH_CURRENT + """
 SELECT work_date, sum(trays) * 10.0 / 1000.0 AS tonnes FROM current_records
 WHERE work_date BETWEEN DATE '2024-06-07' AND DATE '2024-06-14' GROUP BY work_date ORDER BY work_date

@@ -91,7 +91,7 @@ def yield_coverage(records: DataFrame, entries: DataFrame,
     )
 
 
-# Reference SQL (DuckDB); day = 2024-06-14, kg_per_tray = 10.
+# DuckDB SQL stating each result, for the tests; day = 2024-06-14, kg_per_tray = 10.
 SQL_ACCEPTED_DISCHARGE = f"""
 accepted AS (
     SELECT min(entry_id) AS entry_id, lot, work_date, min(discharge_t) AS discharge_t

@@ -1,4 +1,4 @@
-"""Comparison of Spark results with DuckDB reference SQL over the same Parquet tables."""
+"""Comparison of Spark results with DuckDB SQL stating them, over the same Parquet tables."""
 
 from __future__ import annotations
 
