@@ -66,3 +66,12 @@ def test_lot_detail_plan_does_not_grow_with_lots(spark):
 def test_current_records_limits_before_the_shuffle(spark, data_dir):
     text = plan_text(ep.current_records(spark, f"{data_dir}/sf0.001"))
     assert "WindowGroupLimit" in text
+
+
+def test_day_report_over_the_kept_table_pushes_the_date_filter(spark, tmp_path):
+    tables = golden_tables(spark)
+    table, manifest = str(tmp_path / "cur"), str(tmp_path / "applied")
+    jobs.merge_exports(spark, tables.responses, tables.exports, table, manifest)
+    df = daily.daily_kpis(jobs.read_current_table(spark, table), date(2024, 1, 15))
+    assert "EqualTo(work_date,2024-01-15)" in plan_text(df)
+    assert df.first()["trays"] == 184
