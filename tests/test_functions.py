@@ -176,3 +176,12 @@ def test_date_spellings_cover_every_parseable_form(spark):
     for text, day in zip(texts, parsed):
         if day is not None and date(2024, 6, 9) <= day <= date(2024, 6, 10):
             assert text.split(" ")[0] in spelled
+
+
+@pytest.mark.parametrize("value, text", [
+    (50.0, "50.0"), (12.5, "12.5"), (-10.0, "-10.0"), (1e7, "10000000.0"), (12345678.5, "12345678.5"),
+    (0.0001, "0.0001"), (3636.0, "3636.0"), (0.0, "0.0"), (1e30, "1.0E30"),
+])
+def test_plain_decimal_text(spark, value, text):
+    from packline.operators.aggregates import plain_decimal_text
+    assert one(spark, plain_decimal_text(F.col("v")), value, "v double") == text
