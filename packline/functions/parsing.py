@@ -66,12 +66,20 @@ def parse_recorded_at(text: Column | str) -> Column:
 
 
 def _session_zone_is_fixed() -> bool:
+    """Whether the active session's time zone never shifts (no daylight saving).
+
+    Asked of the JVM's zone rules; where no session or JVM gateway is at
+    hand the answer is False, which selects the exact parsing path.
+    """
     spark = SparkSession.getActiveSession()
     if spark is None:
         return False
-    zone = spark.conf.get("spark.sql.session.timeZone")
-    jvm = spark.sparkContext._jvm
-    return bool(jvm.java.time.ZoneId.of(zone).getRules().isFixedOffset())
+    try:
+        zone = spark.conf.get("spark.sql.session.timeZone")
+        jvm = spark.sparkContext._jvm
+        return bool(jvm.java.time.ZoneId.of(zone).getRules().isFixedOffset())
+    except Exception:
+        return False
 
 
 def parse_trays(text: Column | str) -> Column:
