@@ -22,7 +22,7 @@ from packline.schema import DEFAULT_KG_PER_TRAY, LISTING_COLUMNS, LISTING_HEADER
 from packline.session import join_side_table, shared_dir
 from packline.sources.discharge import discharge_rejects, load_discharge
 from packline.sources.exports import validate_headers
-from packline.sources.sinks import export_listing_files, read_listing_files
+from packline.sources.sinks import export_listing_files, read_listing_files, write_partitioned
 
 RECORD_SCHEMA = T.StructType([
     T.StructField("row_no", T.LongType()),
@@ -38,18 +38,8 @@ RECORD_SCHEMA = T.StructType([
 
 
 def _write_by(df: DataFrame, path: str, cols: list[str]) -> None:
-    """Write partitioned by cols, replacing only those partitions.
-
-    The rebalance hint clusters rows by the partition columns while letting
-    adaptive execution split a hot partition over several tasks and files.
-    """
-    (
-        df.hint("rebalance", *cols)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*cols)
-        .parquet(path)
-    )
+    """Write partitioned by cols, replacing only those partitions (see write_partitioned)."""
+    write_partitioned(df, path, cols)
 
 
 def read_records_table(spark: SparkSession, path: str) -> DataFrame:
