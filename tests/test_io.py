@@ -168,3 +168,29 @@ def test_sheet_row_numbers_follow_file_lines_when_files_share_a_task(spark, tmp_
     for r in got:
         i = r["row_no"] - 2
         assert r["trays"] == (f"{r['export_id']}.{i}" if i % 7 else "multi\nline")
+
+
+def test_export_files_through_the_ingest_job(spark, tmp_path):
+    # Invented export files: the second lacks Cuadrilla, swaps Lote and
+    # Bandejas and carries an extra column.
+    a = ["Marca temporal", "Cuadrilla", "Producto", "Calibre", "Calidad", "N° de Coche", "Lote", "Bandejas"]
+    b = ["Marca temporal", "Producto", "Calibre", "Calidad", "N° de Coche", "Bandejas", "Lote", "Correo electrónico"]
+    _write_csv(tmp_path / "a.csv", a, [["15/1/2024 8:05:00", "Norte", "Filete", "M", "A", " 1 ", " 007 ", "50"],
+                                       ["sin fecha", "", "Aleta", "G", "B", "2", "10", "n/a"]])
+    _write_csv(tmp_path / "b.csv", b, [["16/1/2024 8:05:00", "Filete", "M", "A", "3", "40", "9", "x@example.org"]])
+    registry = spark.createDataFrame(
+        [(1, "a.csv", "s", datetime(2024, 1, 20, tzinfo=timezone.utc), a),
+         (2, "b.csv", "s", datetime(2024, 1, 21, tzinfo=timezone.utc), b)], EXPORTS_SCHEMA)
+    raw = read_export_files(spark, str(tmp_path), registry)
+    out = str(tmp_path / "table")
+    written = jobs.ingest_responses(spark, raw, registry, out)
+    got = sorted((r["export_id"], r["row_no"], r["work_date"], r["crew"], r["cart_no"], r["lot"], r["trays"])
+                 for r in written.collect())
+    assert got == [
+        (1, 2, date(2024, 1, 15), "Norte", "1", "007", 50.0),
+        (1, 3, None, "", "2", "10", 0.0),
+        (2, 2, date(2024, 1, 16), "S/D", "3", "9", 40.0),
+    ]
+    assert written.columns == RECORD_COLUMNS
+    parts = sorted(p.name for p in (tmp_path / "table").iterdir() if p.name.startswith("work_date="))
+    assert parts == ["work_date=2024-01-15", "work_date=2024-01-16", "work_date=__HIVE_DEFAULT_PARTITION__"]
