@@ -50,6 +50,17 @@ def _hash_block(plain: bytes) -> np.ndarray:
     return mix((sums[ends] - sums[starts]) * _UNDONE[starts])
 
 
+def fingerprints(text: bytes, width: int | np.ndarray, at: np.ndarray | None = None) -> np.ndarray:
+    """A hash of the width bytes from every position (or from those in at) of up to a block."""
+    symbols = np.frombuffer(text, np.uint8)
+    sums = np.zeros(len(symbols) + 1, np.uint64)
+    np.cumsum(_OF_BYTE[symbols] * _POWERS[:len(symbols)], out=sums[1:])
+    if at is None:
+        n = len(symbols) - width + 1
+        return mix((sums[width:] - sums[:n]) * _UNDONE[:n])
+    return mix((sums[at + width] - sums[at]) * _UNDONE[at])
+
+
 def shingles(hashes: np.ndarray, size: int = 5) -> np.ndarray:
     """Sorted distinct hashes of all runs of size words; fewer words make one run."""
     if not len(hashes):
