@@ -4,8 +4,8 @@ A position's rank stands for the string that starts there; equal strings have eq
 Ranks of half the wanted length come first, at positions that equal texts choose alike.
 What is unique at that length is dropped.  The offset is then doubled: ranks of the halves
 are paired into ranks of the full length, and positions whose pair is unique are dropped
-too.  Whole stretches are compared at once; single positions are ranked only where a
-stretch differs from others with the same start.
+too.  Stretches of positions are compared at once, then runs within them, and single
+positions are ranked only in runs whose common part occurs elsewhere.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from packline.session import materialize
 
 LENGTH = 400
 BLOCK = 1 << 19
+RUN = 16
 
 
 def least_of_each(values: np.ndarray, width: int) -> np.ndarray:
@@ -50,37 +51,81 @@ def stretches(text: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
         yield first + start, n, least[first].view(np.int64), whole.view(np.int64)
 
 
-def doubled(text: bytes, start: int, n: int, length: int) -> np.ndarray:
-    """Ranks of the full length at n positions from start: those of both halves, paired."""
+def run_ranks(piece: bytes, n: int, length: int) -> Iterator[tuple[int, int, int]]:
+    """First and last position of each run in a stretch, and the rank of what all strings that
+    start in such a run have in common.  Runs are counted from the place of the least rank,
+    so that equal strings of different stretches lie in equal runs."""
     half = length // 2
-    ranks = fingerprints(text[start:start + n + length - 1], half)
+    place = n - 1 + int(np.argmin(fingerprints(piece, half)[n - 1:length - half + 1]))
+    runs = np.arange((place - n + 1) // RUN, place // RUN + 1)
+    last = place - runs * RUN
+    common = fingerprints(piece, length - RUN + 1, np.minimum(last, len(piece) - length + RUN - 1))
+    ranks = mix(common + runs.astype(np.uint64)).view(np.int64)
+    for end, rank in zip(last.tolist(), ranks.tolist()):
+        yield max(0, end - RUN + 1), min(end, n - 1), rank
+
+
+def doubled(piece: bytes, first: int, last: int, length: int) -> np.ndarray:
+    """Ranks of the full length from first to last: those of both halves, paired."""
+    half, n = length // 2, last - first + 1
+    ranks = fingerprints(piece[first:last + length], half)
     return mix(ranks[:n] * np.uint64(0x9E3779B97F4A7C15) + ranks[length - half:length - half + n]).view(np.int64)
 
 
 def _stretches_of(docs: DataFrame, length: int) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            keys, parts = [], []
             for key, text in zip(batch["key"], batch["text"]):
-                for start, n, half, whole in stretches(text.encode(), length):
-                    yield pd.DataFrame({"key": key, "start": start, "n": n, "half": half, "whole": whole})
+                for part in stretches(text.encode(), length):
+                    keys.append(np.full(len(part[0]), key))
+                    parts.append(part)
+            if parts:
+                yield pd.DataFrame({"key": np.concatenate(keys), **{
+                    name: np.concatenate(column) for name, column in zip(("start", "n", "half", "whole"), zip(*parts))}})
 
     return docs.where(F.octet_length("text") >= length).mapInPandas(
         run, "key long, start long, n int, half long, whole long")
 
 
-def _ranks_of(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
-    """Full-length ranks at every position of the wanted stretches (key, start, n, whole, open)."""
+def _pieces_of(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
+    """The text of the wanted stretches (key, start, n, whole, open), once for each."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            rows = []
             for text, parts in zip(batch["text"], batch["parts"]):
                 data = text.encode()
-                for part in parts:
-                    yield pd.DataFrame({
-                        "rank": doubled(data, part["start"], part["n"], length), "whole": part["whole"],
-                        "place": np.arange(part["n"], dtype=np.int32), "open": part["open"]})
+                rows += [(p["whole"], p["open"], p["n"], data[p["start"]:p["start"] + p["n"] + length - 1]) for p in parts]
+            yield pd.DataFrame(rows, columns=["whole", "open", "n", "piece"])
 
     parts = wanted.groupBy("key").agg(F.collect_list(F.struct("start", "n", "whole", "open")).alias("parts"))
-    return docs.join(parts, "key").mapInPandas(run, "rank long, whole long, place int, open boolean")
+    return docs.join(parts, "key").mapInPandas(run, "whole long, open boolean, n int, piece binary")
+
+
+def _runs_of(pieces: DataFrame, length: int) -> DataFrame:
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = [(whole, *found) for whole, n, piece in zip(batch["whole"], batch["n"], batch["piece"])
+                    for found in run_ranks(piece, n, length)]
+            yield pd.DataFrame(rows, columns=["whole", "first", "last", "rank"])
+
+    return pieces.select("whole", "n", "piece").mapInPandas(run, "whole long, first int, last int, rank long")
+
+
+def _positions_of(pieces: DataFrame, length: int) -> DataFrame:
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            parts = []
+            for row in batch.itertuples():
+                for part in row.runs:
+                    ranks = doubled(row.piece, part["first"], part["last"], length)
+                    parts.append((ranks, np.full(len(ranks), row.whole), np.arange(part["first"], part["last"] + 1),
+                                  np.full(len(ranks), row.open)))
+            if parts:
+                yield pd.DataFrame({name: np.concatenate(column) for name, column in zip(
+                    ("rank", "whole", "place", "open"), zip(*parts))})
+
+    return pieces.mapInPandas(run, "rank long, whole long, place int, open boolean")
 
 
 def repeated_positions(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -89,13 +134,17 @@ def repeated_positions(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     every = materialize(_stretches_of(docs, length))
     again = every.groupBy("half").count().where("count > 1").select("half")
     every = materialize(every.join(again, "half"))
-    kinds = every.groupBy("half", "whole").agg(
-        F.count("*").alias("times"), F.min(F.struct("key", "start", "n")).alias("at"))
-    kinds = materialize(kinds)
+    kinds = materialize(every.groupBy("half", "whole").agg(
+        F.count("*").alias("times"), F.min(F.struct("key", "start", "n")).alias("at")))
     mixed = kinds.groupBy("half").agg(F.count("*").alias("kinds"), F.min("times").alias("rarest")).where(
         "kinds > 1 and rarest = 1").select("half")
-    ranks = materialize(_ranks_of(docs, kinds.join(mixed, "half").select(
-        "at.*", "whole", (F.col("times") == 1).alias("open")), length))
+    pieces = _pieces_of(docs, kinds.join(mixed, "half").select(
+        "at.*", "whole", (F.col("times") == 1).alias("open")), length)
+    pieces = materialize(pieces.dropDuplicates(["whole"]))  # copies of a text give the same pieces
+    runs = _runs_of(pieces, length)
+    alike = runs.groupBy("rank").agg(F.min("whole").alias("a"), F.max("whole").alias("b")).where("a <> b").select("rank")
+    runs = runs.join(alike, "rank").groupBy("whole").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    ranks = _positions_of(pieces.join(runs, "whole").select("whole", "open", "piece", "runs"), length)
     one = F.struct("whole", "place")
     twice = ranks.groupBy("rank").agg(F.min(one).alias("a"), F.max(one).alias("b")).where("a <> b").select("rank")
     places = ranks.where("open").join(twice, "rank").groupBy("whole").agg(
