@@ -131,7 +131,7 @@ def _positions_of(pieces: DataFrame, length: int) -> DataFrame:
 def repeated_positions(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """key and found: per text, stretches (start, n, places) whose positions start a string
     of the given length that starts elsewhere too; null places stand for all n."""
-    every = materialize(_stretches_of(docs, length))
+    every = _stretches_of(docs, length)  # cheaper to find twice than to store
     again = every.groupBy("half").count().where("count > 1").select("half")
     every = materialize(every.join(again, "half"))
     kinds = materialize(every.groupBy("half", "whole").agg(
