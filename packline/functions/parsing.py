@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 # a four-digit year and nothing around it.  Groups: day, month, year, hour,
 # minute, second.  Minutes and seconds are limited to 00-59 so that Spark's
 # make_timestamp never rolls a 60 over into the next minute.
-RECORDED_AT_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):([0-5]\d):([0-5]\d)$"
+RECORDED_AT_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):([0-5]\d):([0-5]\d)\z"
 RECORDED_AT_FORMAT = "d/M/yyyy H:mm:ss"
 
 # A tray count: an optionally signed decimal number with an optional

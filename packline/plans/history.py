@@ -47,11 +47,13 @@ def weekly_product_mix(records: DataFrame, kg_per_tray: float = DEFAULT_KG_PER_T
     weekly = (
         dated(records)
         .groupBy(week_start("work_date").alias("week_start"), "product")
-        .agg(tonnes_of(F.sum("trays"), kg_per_tray).alias("tonnes"))
+        .agg(F.sum("trays").alias("trays"))
     )
-    week_total = F.sum("tonnes").over(Window.partitionBy("week_start"))
-    return weekly.withColumn(
-        "share", F.when(week_total != 0, F.col("tonnes") / week_total)
+    # Tray counts add up exactly where tonnes may miss 0 by a rounding error.
+    week_total = F.sum("trays").over(Window.partitionBy("week_start"))
+    return weekly.select(
+        "week_start", "product", tonnes_of("trays", kg_per_tray).alias("tonnes"),
+        F.when(week_total != 0, F.col("trays") / week_total).alias("share"),
     )
 
 
@@ -222,11 +224,11 @@ FROM current_records WHERE work_date IS NOT NULL GROUP BY work_date, product, qu
 
 WEEKLY_PRODUCT_MIX_SQL = SQL_WITH_CURRENT + """,
 w AS (SELECT CAST(date_trunc('week', work_date) AS DATE) AS week_start, product,
-             sum(trays) * 10.0 / 1000.0 AS tonnes
+             sum(trays) AS trays
       FROM current_records WHERE work_date IS NOT NULL GROUP BY 1, 2)
-SELECT week_start, product, tonnes,
-       CASE WHEN sum(tonnes) OVER (PARTITION BY week_start) <> 0
-            THEN tonnes / sum(tonnes) OVER (PARTITION BY week_start) END AS share
+SELECT week_start, product, trays * 10.0 / 1000.0 AS tonnes,
+       CASE WHEN sum(trays) OVER (PARTITION BY week_start) <> 0
+            THEN trays / sum(trays) OVER (PARTITION BY week_start) END AS share
 FROM w
 """
 

@@ -19,7 +19,7 @@ from packline.operators.versions import latest_versions
 from packline.plans import daily, yields
 from packline.plans.records import SQL_WITH_CURRENT, dated
 from packline.schema import DEFAULT_KG_PER_TRAY, LISTING_COLUMNS, LISTING_HEADERS, RECORD_COLUMNS
-from packline.session import join_side_table, shared_dir
+from packline.session import join_side_table, materialize, shared_dir
 from packline.sources.discharge import discharge_rejects, load_discharge
 from packline.sources.exports import validate_headers
 from packline.sources.sinks import export_listing_files, read_listing_files, write_partitioned
@@ -37,11 +37,6 @@ RECORD_SCHEMA = T.StructType([
 ])
 
 
-def _write_by(df: DataFrame, path: str, cols: list[str]) -> None:
-    """Write partitioned by cols, replacing only those partitions (see write_partitioned)."""
-    write_partitioned(df, path, cols)
-
-
 def read_records_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a cleaned records table written by these jobs, in record column order."""
     return spark.read.schema(RECORD_SCHEMA).parquet(path).select(*RECORD_COLUMNS)
@@ -55,11 +50,21 @@ def ingest_responses(spark: SparkSession, responses: DataFrame, exports: DataFra
 
     Raises MissingColumnError, before anything is written, when an export
     lacks a required column.  Rows with no readable time go to the null
-    date partition.  Re-running over the same exports rewrites the same
-    partitions with the same rows.
+    date partition.  The rows given take the place of all stored rows of their
+    exports; rows of other exports on the same dates stay.  Re-running over the
+    same exports rewrites the same partitions with the same rows.
     """
     validate_headers(exports)
-    _write_by(clean_rows(with_export_meta(responses, exports), kg_per_tray), out_path, ["work_date"])
+    rows = clean_rows(with_export_meta(responses, exports), kg_per_tray)
+    if _exists(spark, out_path):
+        rows = materialize(rows)
+        dates, loaded = rows.select("work_date").distinct(), rows.select("export_id").distinct()
+        stored = read_records_table(spark, out_path)
+        others = stored.join(dates, stored["work_date"].eqNullSafe(dates["work_date"]), "left_semi").join(
+            loaded, "export_id", "left_anti")
+        # Materialized before the partitions it comes from are replaced.
+        rows = materialize(rows.select(*RECORD_COLUMNS).unionByName(others.select(*RECORD_COLUMNS)))
+    write_partitioned(rows, out_path, ["work_date"])
     return read_records_table(spark, out_path)
 
 
@@ -84,6 +89,8 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("export_id", T.LongType()),
     T.StructField("exported_at", T.TimestampType()),
     T.StructField("applied_at", T.TimestampType()),
+    T.StructField("loaded_rows", T.LongType()),
+    T.StructField("loaded_until", T.TimestampType()),
 ])
 
 
@@ -148,29 +155,34 @@ def merge_exports(spark: SparkSession, responses: DataFrame, exports: DataFrame,
                   manifest_path: str, exported_until: datetime | None = None,
                   kg_per_tray: float = DEFAULT_KG_PER_TRAY,
                   block_rows: int = DEFAULT_BLOCK_ROWS) -> int:
-    """Apply the exports not yet applied (up to exported_until) to the current table.
+    """Apply the exports with rows not yet applied (up to exported_until) to the current table.
 
     Pending exports are applied together: the winner of a sheet row depends
     only on export time and load time, so this equals applying them one by
-    one in export-time order.  Applied exports are recorded in the manifest
-    after the table is written; a run stopped in between re-applies them
-    harmlessly.  Returns the number of exports applied.
+    one in export-time order.  The manifest records how many rows of each export
+    were applied and when the last one was loaded, so an export that has more
+    rows by now is applied again.  It is written after the table; a run stopped
+    in between re-applies exports harmlessly.  Returns the number of exports applied.
     """
-    pending = exports.select("export_id", "exported_at", "header")
+    loaded = responses.groupBy("export_id").agg(
+        F.count(F.lit(1)).alias("loaded_rows"), F.max("ingested_at").alias("loaded_until"))
+    pending = exports.select("export_id", "exported_at", "header").join(loaded, "export_id")
     if exported_until is not None:
         pending = pending.where(F.col("exported_at") <= F.lit(exported_until))
     if _exists(spark, manifest_path):
-        applied = spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_path).select("export_id")
-        pending = pending.join(applied, "export_id", "left_anti")
+        applied = spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_path)
+        same = [pending[c].eqNullSafe(applied[c]) for c in ("export_id", "loaded_rows", "loaded_until")]
+        pending = pending.join(applied, same, "left_anti")
     shared_dir(spark)
     pending = pending.checkpoint(eager=True)
     count = pending.count()
     if count == 0:
         return 0
-    rows = join_side_table(responses, export_meta(pending), "export_id", "inner")
+    rows = join_side_table(responses, export_meta(pending.select("export_id", "exported_at", "header")), "export_id", "inner")
     upsert_current(spark, with_versions(rows, kg_per_tray), table_path, block_rows)
     (
-        pending.select("export_id", "exported_at", F.current_timestamp().alias("applied_at"))
+        pending.select("export_id", "exported_at", F.current_timestamp().alias("applied_at"),
+                       "loaded_rows", "loaded_until")
         .write.mode("append").parquet(manifest_path)
     )
     return count
@@ -178,21 +190,14 @@ def merge_exports(spark: SparkSession, responses: DataFrame, exports: DataFrame,
 
 # ---------------------------------------------------------------- daily reports
 
-def _write_by_month(df: DataFrame, path: str) -> None:
-    """Write a per-day table partitioned by month, sorted by day within each file.
+def _write_by_month(df: DataFrame, path: str) -> DataFrame:
+    """Write a per-day table partitioned by month and return it as stored.
 
-    Per-day report tables are small; one folder per month keeps files few,
-    and sorting by work_date lets readers skip row groups of other days.
+    One folder per month keeps files few; a large month is written by several tasks.
+    The schema is given on reading, since a table without rows has no files.
     """
-    monthly = df.withColumn("work_month", F.date_format("work_date", "yyyy-MM"))
-    (
-        monthly.repartition("work_month")
-        .sortWithinPartitions("work_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("work_month")
-        .parquet(path)
-    )
+    write_partitioned(df.withColumn("work_month", F.date_format("work_date", "yyyy-MM")), path, "work_month")
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def daily_report_batch(spark: SparkSession, records: DataFrame, out_dir: str,
@@ -208,7 +213,7 @@ def daily_report_batch(spark: SparkSession, records: DataFrame, out_dir: str,
     base = dated(records).select(
         "work_date", "lot", "crew", "product", "quality", "size_grade", "trays"
     ).checkpoint(eager=True)
-    _write_by_month(daily.kpis_by_day(base, kg_per_tray), f"{out_dir}/kpis")
+    kpis = _write_by_month(daily.kpis_by_day(base, kg_per_tray), f"{out_dir}/kpis")
     for key in ("lot", "crew"):
         summary = tray_totals(base, ["work_date", key], kg_per_tray).select(
             "work_date", key, "carts", "trays", "kg", "tonnes"
@@ -221,7 +226,7 @@ def daily_report_batch(spark: SparkSession, records: DataFrame, out_dir: str,
         (F.col("trays") * F.lit(float(kg_per_tray)) / F.lit(1000.0)).alias("tonnes"),
     )
     _write_by_month(detail, f"{out_dir}/lot_detail")
-    return spark.read.parquet(f"{out_dir}/kpis").select(
+    return kpis.select(
         "work_date", "trays", "tonnes", "lots", "crews", "carts"
     )
 
@@ -233,7 +238,7 @@ def lot_yield_job(spark: SparkSession, records: DataFrame, entries: DataFrame, o
     """Validate discharge, write accepted and refused entries, then the yield table.
 
     Tables under out_dir: discharge (accepted), discharge_rejects and
-    lot_yield (partitioned by work_date).  Returns the yield table.
+    lot_yield (partitioned by month).  Returns the yield table.
     """
     load_discharge(entries).write.mode("errorifexists").parquet(f"{out_dir}/discharge")
     discharge_rejects(entries).write.mode("errorifexists").parquet(f"{out_dir}/discharge_rejects")
@@ -241,8 +246,7 @@ def lot_yield_job(spark: SparkSession, records: DataFrame, entries: DataFrame, o
         "entered_at", F.lit(None).cast("timestamp")
     )
     table = yields.lot_yield_batch(records, accepted_entries, kg_per_tray)
-    _write_by_month(table, f"{out_dir}/lot_yield")
-    return spark.read.parquet(f"{out_dir}/lot_yield").select(
+    return _write_by_month(table, f"{out_dir}/lot_yield").select(
         "lot", "work_date", "discharge_t", "packed_t", "yield_pct"
     )
 

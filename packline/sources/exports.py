@@ -97,7 +97,9 @@ def read_export_files(spark: SparkSession, folder: str, registry: DataFrame) ->
         ]
         part = raw.select(
             *keep,
-            F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
+            # Spark names files as URIs, in which spaces and the like are escaped.
+            F.url_decode(F.replace(F.element_at(F.split(F.input_file_name(), "/"), -1), F.lit("+"), F.lit("%2B")))
+            .alias("file_name"),
             F.monotonically_increasing_id().alias("_line"),
         )
         parts.append(part)

@@ -34,14 +34,17 @@ from packline.plans.jobs import (
     DEFAULT_BLOCK_ROWS,
     _current_table_schema,
     _exists,
-    _write_by,
     read_current_table,
     upsert_current,
     with_versions,
 )
 from packline.plans.quality import late_rows
 from packline.schema import DEFAULT_KG_PER_TRAY, RESPONSES_SCHEMA
-from packline.session import join_side_table, shared_dir
+from packline.session import join_side_table, materialize, shared_dir
+from packline.sources.sinks import write_partitioned
+
+# The export registry: a table, or a function that reads it anew for every batch.
+Exports = DataFrame | Callable[[], DataFrame]
 
 
 def response_stream(spark: SparkSession, landing_path: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -53,9 +56,38 @@ def response_stream(spark: SparkSession, landing_path: str, max_files_per_trigge
     )
 
 
-def _cleaned_batch(batch: DataFrame, exports: DataFrame, kg_per_tray: float) -> DataFrame:
-    rows = join_side_table(batch, export_meta(exports), "export_id", "inner")
-    return with_versions(rows, kg_per_tray)
+def _cleaned_batch(spark: SparkSession, batch: DataFrame, batch_id: int, exports: Exports,
+                   pending_path: str, kg_per_tray: float) -> DataFrame:
+    """The batch's rows, and earlier ones that waited for their export, as cleaned versions.
+
+    Rows whose export is not registered yet are kept below pending_path, in one folder per
+    batch that holds all rows still waiting after it; a replayed batch reads and writes the
+    same folders as its first attempt.
+    """
+    registry = export_meta(exports() if callable(exports) else exports)
+    columns = [field.name for field in RESPONSES_SCHEMA]
+    schema = T.StructType([*RESPONSES_SCHEMA, T.StructField("batch_id", T.LongType())])
+    rows, waited = batch.select(*columns), False
+    if _exists(spark, pending_path):
+        waiting = spark.read.schema(schema).parquet(pending_path).where(F.col("batch_id") < batch_id)
+        last = waiting.agg(F.max("batch_id")).first()[0]
+        if last is not None:
+            waited = True
+            rows = rows.unionByName(waiting.where(F.col("batch_id") == last).select(*columns))
+    rows = materialize(rows)
+    unknown = rows.join(registry.select("export_id"), "export_id", "left_anti")
+    if waited or not unknown.isEmpty():
+        # A row without an export number marks that a batch left nothing waiting.
+        nothing = spark.createDataFrame([tuple(None for _ in columns)], RESPONSES_SCHEMA)
+        write_partitioned(unknown.where("export_id is not null").select(*columns).unionByName(nothing).withColumn(
+            "batch_id", F.lit(batch_id).cast("long")), pending_path, "batch_id")
+    return with_versions(join_side_table(rows, registry, "export_id", "inner"), kg_per_tray)
+
+
+def _retry_waiting(spark: SparkSession, pending_path: str, apply: Callable[[DataFrame, int], None]) -> None:
+    """Apply rows that waited for their export, before a stream starts and without new rows."""
+    if _exists(spark, pending_path):
+        apply(spark.createDataFrame([], RESPONSES_SCHEMA), 2**62)
 
 
 def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint_path: str,
@@ -65,15 +97,23 @@ def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpo
     return writer.foreachBatch(handler).start()
 
 
-def start_current_records_stream(spark: SparkSession, responses: DataFrame, exports: DataFrame,
+def start_current_records_stream(spark: SparkSession, responses: DataFrame, exports: Exports,
                                  table_path: str, checkpoint_path: str,
                                  kg_per_tray: float = DEFAULT_KG_PER_TRAY,
                                  block_rows: int = DEFAULT_BLOCK_ROWS,
                                  available_now: bool = True) -> StreamingQuery:
-    """Keep the current records table up to date from a stream of response rows."""
+    """Keep the current records table up to date from a stream of response rows.
+
+    Rows of an export that is not in exports wait beside the table until it is; pass a
+    function that reads the registry to have it looked up for every batch.
+    """
+    pending = f"{table_path}_waiting"
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_current(spark, _cleaned_batch(batch, exports, kg_per_tray), table_path, block_rows)
+        rows = _cleaned_batch(spark, batch, batch_id, exports, pending, kg_per_tray)
+        upsert_current(spark, rows, table_path, block_rows)
 
+    _retry_waiting(spark, pending, apply)
     return _start(responses, apply, checkpoint_path, "current_records", available_now)
 
 
@@ -122,7 +162,7 @@ def _recompute_days(spark: SparkSession, table_path: str, days: list, out_path:
     missing = day_rows.join(fresh.select("work_date").distinct(), "work_date", "left_anti")
     result = fresh.unionByName(tombstone(missing))
     shared_dir(spark)
-    _write_by(result.checkpoint(eager=True), out_path, ["work_date"])
+    write_partitioned(result.checkpoint(eager=True), out_path, ["work_date"])
 
 
 def _kpis_with_count(records: DataFrame, kg_per_tray: float) -> DataFrame:
@@ -154,7 +194,7 @@ def _lot_day_tombstones(days: DataFrame) -> DataFrame:
     )
 
 
-def _start_day_table_stream(spark: SparkSession, responses: DataFrame, exports: DataFrame,
+def _start_day_table_stream(spark: SparkSession, responses: DataFrame, exports: Exports,
                             state_path: str, checkpoint_path: str, name: str,
                             aggregate: Callable[[DataFrame], DataFrame],
                             tombstone: Callable[[DataFrame], DataFrame],
@@ -166,16 +206,18 @@ def _start_day_table_stream(spark: SparkSession, responses: DataFrame, exports:
     def apply(batch: DataFrame, batch_id: int) -> None:
         shared_dir(spark)
         incoming = latest_versions(
-            _cleaned_batch(batch, exports, kg_per_tray), tie_break=("source",)
+            _cleaned_batch(spark, batch, batch_id, exports, f"{state_path}/waiting", kg_per_tray),
+            tie_break=("source",),
         ).checkpoint(eager=True)
         days = _touched_dates(spark, incoming, table_path, log_path, batch_id, block_rows)
         upsert_current(spark, incoming, table_path, block_rows)
         _recompute_days(spark, table_path, days, out_path, aggregate, tombstone)
 
+    _retry_waiting(spark, f"{state_path}/waiting", apply)
     return _start(responses, apply, checkpoint_path, name, available_now)
 
 
-def start_daily_kpis_stream(spark: SparkSession, responses: DataFrame, exports: DataFrame,
+def start_daily_kpis_stream(spark: SparkSession, responses: DataFrame, exports: Exports,
                             state_path: str, checkpoint_path: str,
                             kg_per_tray: float = DEFAULT_KG_PER_TRAY,
                             block_rows: int = DEFAULT_BLOCK_ROWS,
@@ -188,7 +230,7 @@ def start_daily_kpis_stream(spark: SparkSession, responses: DataFrame, exports:
     )
 
 
-def start_lot_tonnes_stream(spark: SparkSession, responses: DataFrame, exports: DataFrame,
+def start_lot_tonnes_stream(spark: SparkSession, responses: DataFrame, exports: Exports,
                             state_path: str, checkpoint_path: str,
                             kg_per_tray: float = DEFAULT_KG_PER_TRAY,
                             block_rows: int = DEFAULT_BLOCK_ROWS,
@@ -201,10 +243,16 @@ def start_lot_tonnes_stream(spark: SparkSession, responses: DataFrame, exports:
     )
 
 
+def _day_table(spark: SparkSession, path: str, tombstone: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The stored table, or one without rows while no day has had records."""
+    empty = tombstone(spark.createDataFrame([], _DATES_SCHEMA))
+    return spark.read.schema(empty.schema).parquet(path) if _exists(spark, path) else empty
+
+
 def read_kpi_table(spark: SparkSession, state_path: str) -> DataFrame:
     """The daily KPI table kept by start_daily_kpis_stream, without tombstones."""
     return (
-        spark.read.parquet(f"{state_path}/daily_kpis")
+        _day_table(spark, f"{state_path}/daily_kpis", _kpi_tombstones)
         .where(F.col("records") > 0)
         .select("work_date", "trays", "tonnes", "lots", "crews", "carts")
     )
@@ -213,7 +261,7 @@ def read_kpi_table(spark: SparkSession, state_path: str) -> DataFrame:
 def read_lot_day_table(spark: SparkSession, state_path: str) -> DataFrame:
     """The (lot, day) tonnes table kept by start_lot_tonnes_stream, without tombstones."""
     return (
-        spark.read.parquet(f"{state_path}/lot_tonnes")
+        _day_table(spark, f"{state_path}/lot_tonnes", _lot_day_tombstones)
         .where(F.col("records") > 0)
         .select("lot", "work_date", "records", "trays", "tonnes")
     )

@@ -110,7 +110,7 @@ def test_crosstab_with_awkward_product_names(spark):
             (4, "15/1/2024 8:00:00", "A", "filete", "1", "30"), (5, "15/1/2024 8:00:00", "B", "Filete", "1", "40")]
     current = records.current_records(_tables(spark, rows))
     out = daily.crew_product_crosstab(current, date(2024, 1, 15))
-    assert out.columns == ["crew", "", "F.x", "Filete", "filete"]
+    assert out.columns == ["crew", "", "F.x", "Filete", "filete (2)"]
     got = [tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in out.collect()]
     assert got == [("A", 0.1, 0.2, 0.0, 0.3), ("B", 0.0, 0.0, 0.4, 0.0)]
     series = {(r["crew"], r["product"]): r["tonnes"] for r in daily.crew_product_series(current, date(2024, 1, 15)).collect()}
