@@ -131,8 +131,9 @@ def judge_text(text: Column, rules: LineRules = LineRules()) -> Column:
 
 def clean_documents(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     """The kept documents with cleaned text and all their columns; the others go."""
-    judged = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"),
-                         judge_text(docs["text"], rules).alias("q")).where("q.kept")
+    # Exploding what is kept, at most one row, judges every text once; a filter would do it twice.
+    kept = F.filter(F.array(judge_text(docs["text"], rules)), lambda q: q["kept"])
+    judged = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), F.explode(kept).alias("q"))
     return judged.select(*[
         (F.col("q.clean_text") if c == "text" else F.col("doc")[c]).alias(c) for c in docs.columns])
 
