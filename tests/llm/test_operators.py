@@ -174,7 +174,7 @@ def test_decontamination_finds_paraphrases_only(spark):
     words = prose(2, 300, 2).split()
     changed = [w if k % 8 else "other" for k, w in enumerate(words)]
     docs = spark.createDataFrame([(1, prose(8, 90, 2) + " " + item), (2, prose(9, 50, 2) + " " + " ".join(changed)),
-                                  (3, prose(10, 400, 2)), (4, None), (5, "")], "doc_id long, text string")
+                                  (4, None), (5, ""), *[(k, prose(k, 200, 2)) for k in range(10, 60)]], "doc_id long, text string")
     items = spark.createDataFrame([(7, item), (7, item), (8, None), (9, " ")], "item_id long, text string")
     found = decontamination.find_contamination(docs, items).collect()
     assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 7), (2, 7)]
