@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from packline.llm.columns import id_and_text
 from packline.llm.word_hashes import hash_words, plain_words
-from packline.session import materialize
+from packline.session import materialize, new_output_dir
 
 BEFORE, END = b"\xff", b"\xfe"  # bytes that no text in UTF-8 holds
 END_WORD = -1
@@ -56,15 +56,17 @@ def contexts(plain: bytes, depth: int) -> np.ndarray:
 
 
 def corpus_counts(docs: DataFrame, depth: int) -> DataFrame:
-    """kind (word or context), key and n over the documents to learn from."""
+    """is_word (else a context), key and n over the documents to learn from."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words, codes, size = [], [], 0
 
         def counted() -> Iterator[pd.DataFrame]:
-            for kind, parts in (("word", words), ("context", codes)):
+            for is_word, parts in ((True, words), (False, codes)):
                 if parts:
                     keys, n = np.unique(np.concatenate(parts), return_counts=True)
-                    yield pd.DataFrame({"kind": kind, "key": keys, "n": n})
+                    for start in range(0, len(keys), 1 << 20):
+                        part = slice(start, start + (1 << 20))
+                        yield pd.DataFrame({"is_word": is_word, "key": keys[part], "n": n[part]})
 
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
@@ -74,12 +76,12 @@ def corpus_counts(docs: DataFrame, depth: int) -> DataFrame:
                 words += [hash_words(plain).view(np.int64), np.array([END_WORD])]
                 codes.append(contexts(plain, depth))
                 size += len(plain)
-                if size > 12_000_000:
+                if size > 8_000_000:
                     yield from counted()
                     words, codes, size = [], [], 0
         yield from counted()
 
-    return id_and_text(docs).mapInPandas(run, "kind string, key long, n long").groupBy("kind", "key").agg(
+    return id_and_text(docs).mapInPandas(run, "is_word boolean, key long, n long").groupBy("is_word", "key").agg(
         F.sum("n").alias("n"))
 
 
@@ -87,41 +89,38 @@ class SuffixTree:
     """Kept contexts as arrays: the next node for each further symbol back, and log10
     probabilities of the next symbol."""
 
-    def __init__(self, counts: pd.DataFrame, settings: TreeSettings) -> None:
-        """counts: depth, context, symbol and n of every considered context, depth 0 included."""
+    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]], settings: TreeSettings) -> None:
+        """levels: for each depth from 0, context, symbol and n of every considered context.
+
+        A context occurs no more often than the one a symbol shorter, so that is considered too.
+        """
         self.depth = settings.depth
-        seen = np.unique(np.r_[counts["symbol"].to_numpy(), 254, 255])
+        seen = np.unique(np.r_[levels[0][1], 254, 255])
         self.code = np.zeros(256, np.int32)  # 0 is any symbol that was never seen
         self.code[seen] = np.arange(1, len(seen) + 1)
-        width, weight = len(seen) + 1, settings.weight
-        root = np.zeros(width)
-        for row in counts[counts["depth"] == 0].itertuples():
-            root[self.code[row.symbol]] = row.n
-        root = (root + 1) / (root.sum() + 257)
-        rows, kept, up = [root], [True], [0]
-        node, links = {(0, 0): 0}, []
-        for (depth, context), part in counts[counts["depth"] > 0].groupby(["depth", "context"]):
-            above = node.get((depth - 1, context & ((1 << 8 * (depth - 1)) - 1)))
-            if above is None:
-                continue
-            n = np.zeros(width)
-            n[self.code[part["symbol"].to_numpy()]] = part["n"].to_numpy()
-            mine = (n + weight * rows[above]) / (n.sum() + weight)
-            gain = float((n * np.log(mine / rows[above])).sum())
-            node[depth, context] = len(rows)
-            links.append((above, self.code[context >> 8 * (depth - 1)], len(rows)))
+        width, weight = len(seen) + 1, np.float32(settings.weight)
+        root = np.ones((1, width))
+        root[0, self.code[levels[0][1]]] += levels[0][2]
+        names, rows, kept, up, turn = [np.zeros(1, np.int64)], [(root / (root.sum() - width + 257)).astype(np.float32)], [np.ones(1, bool)], [], []
+        for depth, (context, symbol, n) in enumerate(levels[1:], 1):
+            contexts_here, at = np.unique(context, return_inverse=True)
+            counts = np.zeros((len(contexts_here), width), np.float32)
+            counts[at, self.code[symbol]] = n
+            up.append(np.searchsorted(names[-1], contexts_here & ((1 << 8 * (depth - 1)) - 1)))
+            turn.append(self.code[contexts_here >> 8 * (depth - 1)])
+            above = rows[-1][up[-1]]
+            mine = (counts + weight * above) / (counts.sum(axis=1, keepdims=True) + weight)
+            kept.append((counts * np.log(mine / above)).sum(axis=1) >= settings.least_gain)
+            names.append(contexts_here)
             rows.append(mine)
-            kept.append(gain >= settings.least_gain)
-            up.append(above)
-        for k in range(len(rows) - 1, 0, -1):  # what leads to a kept context stays
-            kept[up[k]] |= kept[k]
-        number = np.cumsum(kept) - 1
-        self.log = np.log10(np.array(rows)[np.array(kept)]).astype(np.float32)
-        self.next = np.zeros((len(self.log) + 1, width), np.int32)  # the last row leads nowhere
-        self.next[:] = len(self.log)
-        for above, symbol, k in links:
-            if kept[k]:
-                self.next[number[above], symbol] = number[k]
+        for k in range(len(up), 0, -1):  # what leads to a kept context stays
+            kept[k - 1][up[k - 1][kept[k]]] = True
+        ends = np.cumsum([k.sum() for k in kept])
+        number = [np.cumsum(k) - 1 + end - k.sum() for k, end in zip(kept, ends)]
+        self.log = np.log10(np.concatenate([r[k] for r, k in zip(rows, kept)]))
+        self.next = np.full((len(self.log) + 1, width), len(self.log), np.int32)  # the last row leads nowhere
+        for k in range(1, len(kept)):
+            self.next[number[k - 1][up[k - 1]][kept[k]], turn[k - 1][kept[k]]] = number[k][kept[k]]
 
     def score(self, plain: bytes) -> float:
         """log10 probability of a text and its end."""
@@ -142,21 +141,28 @@ class SuffixTree:
 
 
 def build_tree(counts: DataFrame, settings: TreeSettings) -> SuffixTree:
-    """The tree of the context counts; collects at most depth / least_share contexts."""
-    counts = counts.where("kind = 'context'")
-    total = counts.agg(F.sum("n")).first()[0] or 0
+    """The tree of the context counts; collects at most 1 / least_share contexts of each depth."""
+    level = counts.where("not is_word").select("key", "n")
+    total = level.agg(F.sum("n")).first()[0] or 0
     levels = []
-    for depth in range(settings.depth + 1):
-        mask = (1 << 8 * depth) - 1
-        level = counts.groupBy(F.shiftright("key", 8).bitwiseAND(F.lit(mask)).alias("context"),
-                               F.col("key").bitwiseAND(F.lit(255)).alias("symbol")).agg(F.sum("n").alias("n"))
-        common = level.groupBy("context").agg(F.sum("n").alias("all")).where(
+    for depth in range(settings.depth, -1, -1):
+        if depth < settings.depth:  # counts of shorter contexts are sums of those just found
+            level = stored(level.groupBy(F.col("key").bitwiseAND(F.lit((1 << 8 * (depth + 1)) - 1)).alias("key")).agg(
+                F.sum("n").alias("n")), "contexts")
+        context = F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * depth) - 1)).alias("context")
+        common = level.groupBy(context).agg(F.sum("n").alias("all")).where(
             F.col("all") >= settings.least_share * total).select("context")
-        levels.append(level.join(common, "context").select(F.lit(depth).alias("depth"), "context", "symbol", "n"))
-    every = levels[0]
-    for level in levels[1:]:
-        every = every.union(level)
-    return SuffixTree(every.toPandas().sort_values(["depth", "context", "symbol"]), settings)
+        found = level.select(context, F.col("key").bitwiseAND(F.lit(255)).alias("symbol"), "n").join(
+            F.broadcast(common), "context").toArrow()
+        levels.append(tuple(found[name].to_numpy() for name in ("context", "symbol", "n")))
+    return SuffixTree(levels[::-1], settings)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """df written to the shared folder as a table, which takes a fifth of a checkpoint's room."""
+    path = new_output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def score_texts(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> DataFrame:
@@ -166,11 +172,11 @@ def score_texts(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> Dat
     end.  n_tokens counts them, n_known those that the model saw, train_tokens all that it
     learnt from.  Null and empty texts are the end alone; repeated rows are scored each.
     """
-    counts = materialize(corpus_counts(docs, settings.depth))
-    words = counts.where("kind = 'word'").select(F.col("key").alias("word"), "n")
+    counts = stored(corpus_counts(docs, settings.depth), "counts")
+    words = counts.where("is_word").select(F.col("key").alias("word"), "n")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     limit = max(1.0, total / settings.frequent)
-    frequent = words.where(F.col("n") >= limit).toPandas()  # at most settings.frequent rows
+    frequent = words.where(F.col("n") >= limit).toArrow().to_pandas()  # at most settings.frequent rows
     model = docs.sparkSession.sparkContext.broadcast((
         build_tree(counts, settings), frequent["word"].to_numpy(np.int64), np.log10(frequent["n"].to_numpy() + 1.0)))
 
