@@ -76,7 +76,7 @@ def corpus_counts(docs: DataFrame, depth: int) -> DataFrame:
                 words += [hash_words(plain).view(np.int64), np.array([END_WORD])]
                 codes.append(contexts(plain, depth))
                 size += len(plain)
-                if size > 8_000_000:
+                if size > 3_000_000:
                     yield from counted()
                     words, codes, size = [], [], 0
         yield from counted()
@@ -144,18 +144,25 @@ def build_tree(counts: DataFrame, settings: TreeSettings) -> SuffixTree:
     """The tree of the context counts; collects at most 1 / least_share contexts of each depth."""
     level = counts.where("not is_word").select("key", "n")
     total = level.agg(F.sum("n")).first()[0] or 0
+    tables = [level]
+    for depth in range(settings.depth - 1, -1, -1):  # counts of shorter contexts are sums of those just found
+        level = stored(level.groupBy(F.col("key").bitwiseAND(F.lit((1 << 8 * (depth + 1)) - 1)).alias("key")).agg(
+            F.sum("n").alias("n")), "contexts")
+        tables.append(level)
     levels = []
-    for depth in range(settings.depth, -1, -1):
-        if depth < settings.depth:  # counts of shorter contexts are sums of those just found
-            level = stored(level.groupBy(F.col("key").bitwiseAND(F.lit((1 << 8 * (depth + 1)) - 1)).alias("key")).agg(
-                F.sum("n").alias("n")), "contexts")
-        context = F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * depth) - 1)).alias("context")
-        common = level.groupBy(context).agg(F.sum("n").alias("all")).where(
-            F.col("all") >= settings.least_share * total).select("context")
-        found = level.select(context, F.col("key").bitwiseAND(F.lit(255)).alias("symbol"), "n").join(
-            F.broadcast(common), "context").toArrow()
+    for depth, level in enumerate(reversed(tables)):
+        mask = (1 << 8 * depth) - 1
+        found = level.select(F.shiftright("key", 8).bitwiseAND(F.lit(mask)).alias("context"),
+                             F.col("key").bitwiseAND(F.lit(255)).alias("symbol"), "n")
+        if depth:
+            # A context is a shorter one with the symbol that followed it, and as frequent.
+            # Only the start of a text, which follows nothing, is added.
+            common = tables[-depth].where(F.col("n") >= settings.least_share * total).select(F.col("key").alias("context"))
+            start = level.sparkSession.range(1).select(F.lit(mask).cast("long").alias("context"))
+            found = found.join(F.broadcast(common.union(start)), "context")
+        found = found.toArrow()
         levels.append(tuple(found[name].to_numpy() for name in ("context", "symbol", "n")))
-    return SuffixTree(levels[::-1], settings)
+    return SuffixTree(levels, settings)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
