@@ -11,10 +11,12 @@ from __future__ import annotations
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from packline.plans import daily, display, history, jobs, quality, records, requests, trend, yields
-from packline.session import new_output_dir
+from packline.plans import corrections, daily, display, history, jobs, quality, records, requests, trend, yields
+from packline.session import materialize, new_output_dir
 from packline.sources import discharge
+from packline.sources.sinks import write_partitioned
 from packline.sources.tables import Tables, load_tables
 
 SHEET_CUTOFF = datetime(2024, 7, 1, tzinfo=timezone.utc)
@@ -316,3 +318,37 @@ def lot_yield_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_listing(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.export_listing(spark, _current_on_day(spark, folder), new_output_dir(spark, "listing"))
+
+
+# jobs that write corrected records and return what they propose
+def recovered_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the current records with recovered times filled in; return the recovered times."""
+    t = _tables(spark, folder)
+    write_partitioned(corrections.records_with_recovered_times(t), new_output_dir(spark, "recovered"), "work_date")
+    return corrections.recovered_times(t)
+
+
+def standardise_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Write current records and daily tonnes under standard names; return every spelling's standard."""
+    current, out = _current(spark, folder), new_output_dir(spark, "names")
+    names = materialize(corrections.standard_names(current))
+    write_partitioned(corrections.under_standard_names(current, names), f"{out}/records", "work_date")
+    renamed = jobs.read_records_table(spark, f"{out}/records")
+    history.crew_daily_tonnes(renamed).write.parquet(f"{out}/crew_daily_tonnes")
+    history.product_grade_tonnes(renamed).write.parquet(f"{out}/product_grade_tonnes")
+    return names
+
+
+def assign_missing_lots(spark: SparkSession, folder: str) -> DataFrame:
+    """Write lot yields that count the proposed lots; return the proposals."""
+    t, out = _tables(spark, folder), new_output_dir(spark, "lots")
+    corrections.with_proposed_lots(records.current_records(t)).write.parquet(f"{out}/records")
+    proposed = spark.read.parquet(f"{out}/records")  # keeps the typed lot beside the proposed one
+    counted = proposed.withColumn("lot", F.coalesce("proposed_lot", "lot"))
+    yields.lot_yield_batch(counted, t.discharge).write.parquet(f"{out}/lot_yield")
+    return corrections.missing_lots_of(proposed)
+
+
+def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of every loaded row, per export."""
+    return corrections.load_reconciliation(_tables(spark, folder))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from packline import entrypoints as ep
-from packline.plans import daily, display, history, jobs, quality, records, requests, trend, yields
+from packline.plans import corrections, daily, display, history, jobs, quality, records, requests, trend, yields
 from tests.oracle import assert_same, duck
 
 REPORTS = {
@@ -73,6 +73,10 @@ JOBS = {
     "daily_report_batch": (ep.daily_report_batch, jobs.DAILY_REPORT_BATCH_SQL),
     "lot_yield_batch": (ep.lot_yield_batch, yields.LOT_YIELD_BATCH_SQL),
     "export_listing": (ep.export_listing, daily.RECORD_LISTING_SQL),
+    "recovered_times": (ep.recovered_times, corrections.RECOVERED_TIMES_SQL),
+    "standardise_names": (ep.standardise_names, corrections.STANDARD_NAMES_SQL),
+    "assign_missing_lots": (ep.assign_missing_lots, corrections.MISSING_LOTS_SQL),
+    "load_reconciliation": (ep.load_reconciliation, corrections.LOAD_RECONCILIATION_SQL),
 }
 
 
