@@ -40,3 +40,14 @@ def row_key(docs: DataFrame) -> Column:
     """A key that only equal (doc_id, text) rows share; defined for nulls too."""
     ident = F.coalesce(docs["doc_id"].cast("string"), F.lit("-"))
     return F.unhex(F.md5(F.concat_ws("\n", ident, docs["text"])))
+
+
+def few_texts(docs: DataFrame, n: int) -> DataFrame:
+    """At most n different texts of docs, those of the lowest hash.
+
+    A share drawn by hash goes before the sort, so what is sorted does not grow with the corpus.
+    """
+    different = docs.agg(F.approx_count_distinct("text")).first()[0]
+    place = F.xxhash64("text") / F.lit(2.0**64) + 0.5
+    drawn = docs.select("text").where(place < 2 * n / max(1, different))
+    return drawn.distinct().orderBy(F.xxhash64("text"), "text").limit(n)

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from packline.llm.columns import id_and_text
+from packline.llm.columns import few_texts, id_and_text
 
 KINDS = ("email", "ip", "card", "phone")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -206,8 +206,7 @@ def find_spans(text: str, field: SpanField) -> tuple[list[Span], list[Span]]:
 def fit_on(docs: DataFrame, max_texts: int = TRAINING_TEXTS) -> SpanField:
     """A field trained on at most max_texts texts with signals, drawn by their hash."""
     signals = docs.where(F.col("text").rlike("[0-9@]") & (F.length("text") < 20_000)).select("text")
-    rows = signals.orderBy(F.xxhash64("text"), "text").limit(max_texts).collect()
-    return train_field([r.text for r in rows])
+    return train_field([r.text for r in few_texts(signals, max_texts).collect()])
 
 
 def _with_field(docs: DataFrame, work: Callable[[str, SpanField], tuple], column: str, schema: str) -> DataFrame:
