@@ -9,11 +9,13 @@ below the session's checkpoint folder and return what they wrote.
 from __future__ import annotations
 
 from datetime import date, datetime, timezone
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packline.plans import corrections, daily, display, history, jobs, quality, records, requests, trend, yields
+from packline.schema import PLANT_TIME_ZONE
 from packline.session import materialize, new_output_dir
 from packline.sources import discharge
 from packline.sources.sinks import write_partitioned
@@ -200,7 +202,11 @@ def trend_line_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tonnes_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    return trend.tonnes_forecast(_current(spark, folder))
+    """The week after the last production date up to the latest export."""
+    t = _tables(spark, folder)
+    micros = t.exports.agg(F.unix_micros(F.max("exported_at"))).first()[0]
+    as_of = None if micros is None else datetime.fromtimestamp(micros / 1e6, ZoneInfo(PLANT_TIME_ZONE)).date()
+    return trend.tonnes_forecast(records.current_records(t), as_of=as_of)
 
 
 # history

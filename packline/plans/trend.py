@@ -94,16 +94,19 @@ def trend_line_fit(records: DataFrame, start: date = date(2024, 1, 1), end: date
 
 
 def tonnes_forecast(records: DataFrame, horizon_days: int = 7, weeks_back: int = 4,
-                    kg_per_tray: float = DEFAULT_KG_PER_TRAY) -> DataFrame:
+                    kg_per_tray: float = DEFAULT_KG_PER_TRAY, as_of: date | None = None) -> DataFrame:
     """Forecast daily tonnes for the days after the last production date.
 
+    Records dated after as_of are left out: one mistyped year would move the forecast there.
+
     Each forecast day takes the mean tonnes of the same weekday over the last
     weeks_back weeks of history (a seasonal-naive forecast: plant output
     follows the weekly shift pattern), with the number of days it is based on.
     Weekdays without production in that window forecast 0.
     """
+    history = dated(records) if as_of is None else records.where(F.col("work_date") <= F.lit(as_of))
     daily = materialize(
-        dated(records).groupBy("work_date").agg(tonnes_of(F.sum("trays"), kg_per_tray).alias("tonnes"))
+        history.groupBy("work_date").agg(tonnes_of(F.sum("trays"), kg_per_tray).alias("tonnes"))
     )
     last = daily.agg(F.max("work_date").alias("last_date"))
     horizon = last.where(F.col("last_date").isNotNull()).select(

@@ -82,6 +82,14 @@ def test_tonnes_forecast_is_the_weekday_mean_of_the_last_four_weeks(spark):
         assert r["basis_days"] == len(same)
 
 
+def test_a_far_date_does_not_move_the_forecast(spark, data_dir):
+    rows = [(2, "3/6/2024 8:00:00", "A", "Tubo", "1", "100"), (3, "3/6/2042 8:00:00", "A", "Tubo", "1", "100")]
+    current = records.current_records(_tables(spark, rows))
+    got = trend.tonnes_forecast(current, as_of=date(2024, 6, 5)).collect()
+    assert got[0]["forecast_date"] == date(2024, 6, 4) and got[6]["tonnes_forecast"] == 0.25
+    assert ep.tonnes_forecast(spark, f"{data_dir}/sf0.001").count() == 7
+
+
 def test_tray_typo_candidates(spark):
     rows = [(2 + i, "15/1/2024 8:00:00", "A", "Tubo", "1", str(30 + i % 11)) for i in range(40)]
     rows += [(100, "15/1/2024 9:00:00", "B", "Tubo", "2", "3636"),
