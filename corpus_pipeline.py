@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packline.llm.decontamination import find_contamination
-from packline.llm.near_duplicates import near_duplicates
+from packline.llm.near_duplicates import Matching, near_duplicates
 from packline.llm.packing import cut_documents, pack
 from packline.llm.personal_data import mask_personal_data
 from packline.llm.quality import clean_documents
@@ -26,8 +26,8 @@ def clean(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates; documents without a doc_id stay."""
-    kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
+    """One document of each group linked by a similarity of 0.8 or more; documents without a doc_id stay."""
+    kept = near_duplicates(docs, Matching(percent=80)).where("kept").select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.where("doc_id is null"))
 
 

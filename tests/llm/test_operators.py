@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from packline.llm import (
     chat,
     decontamination,
@@ -99,6 +100,13 @@ def test_near_duplicates_equal_all_pairs(docs, rows):
         (rows[k][0], len(sets[k]), least[group[k]]) for k in range(len(rows)))
 
 
+def test_pipeline_drops_copies_from_a_similarity_of_four_fifths(spark):
+    base = prose(1, 104, 2)  # 100 shingles
+    rows = [(1, base), (2, f"{base} {prose(2, 22, 2)}"), (3, f"{base} {prose(3, 25, 2)}"), (4, f"{base} {prose(4, 27, 2)}")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 4]
+
+
 def test_repeated_passages_equal_brute_force(docs, rows):
     texts = [(doc_id, (text or "").encode()) for doc_id, text in rows]
     seen = collections.Counter(text[k:k + 400] for _, text in texts for k in range(len(text) - 399))
