@@ -3,8 +3,9 @@
 The tree holds variable-length contexts: one is kept when its next-symbol distribution
 differs enough from that of the context one symbol shorter.  A text's probability is the
 product of its symbols' probabilities, each read at the longest kept suffix of what
-precedes it.  Only contexts that hold a least share of all positions are considered, which
-bounds the tree whatever the corpus size.  A plain word-frequency score is given beside it.
+precedes it.  The tree grows with the corpus, so it is a table: it holds the probability of
+every symbol that follows some context.  Frequent ones are sent to every task, the others
+are joined.  A plain word-frequency score is given beside it.
 """
 
 from __future__ import annotations
@@ -20,25 +21,28 @@ from pyspark.sql import functions as F
 
 from packline.llm.columns import id_and_text
 from packline.llm.word_hashes import hash_words, plain_words
-from packline.session import materialize, new_output_dir
+from packline.session import new_output_dir
 
 BEFORE, END = b"\xff", b"\xfe"  # bytes that no text in UTF-8 holds
 END_WORD = -1
-BLOCK = 1 << 16
+TOP = 2  # depth of the contexts that all groups share, of which there are at most 256**TOP
+BLOCK = 10_000_000
 
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """depth: longest context; least_share: of all positions, for a context to be considered;
-    least_gain: log-likelihood that a context must add; weight: of the shorter context's
-    distribution in smoothing; frequent: words that hold 1/frequent of all words or more are
-    sent to every task, the others are joined."""
+    """depth: longest context; least_gain: log-likelihood that a context must add; weight: of
+    the shorter context's distribution in smoothing; frequent: words that hold 1/frequent of
+    all words or more are sent to every task, the others are joined; places: of the table of
+    frequent contexts that is sent to every task; group: positions whose contexts are judged
+    together, about."""
 
     depth: int = 7
-    least_share: float = 1e-5
     least_gain: float = 10.0
     weight: float = 5.0
     frequent: int = 500_000
+    places: int = 6_000_000
+    group: int = 1_000_000
 
 
 def held_out(doc_id: int | None) -> bool:
@@ -55,114 +59,159 @@ def contexts(plain: bytes, depth: int) -> np.ndarray:
     return codes
 
 
-def corpus_counts(docs: DataFrame, depth: int) -> DataFrame:
-    """is_word (else a context), key and n over the documents to learn from."""
+def corpus_counts(docs: DataFrame) -> DataFrame:
+    """is_word (else a context of depth TOP and its next symbol), key and n over the documents to learn from.
+
+    What only held-out documents hold is there too, with an n of 0, if it is no word.
+    """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, codes, size = [], [], 0
+        words, codes, others, size = [], [], [], 0
 
         def counted() -> Iterator[pd.DataFrame]:
-            for is_word, parts in ((True, words), (False, codes)):
+            for is_word, learnt, parts in ((True, 1, words), (False, 1, codes), (False, 0, others)):
                 if parts:
                     keys, n = np.unique(np.concatenate(parts), return_counts=True)
                     for start in range(0, len(keys), 1 << 20):
                         part = slice(start, start + (1 << 20))
-                        yield pd.DataFrame({"is_word": is_word, "key": keys[part], "n": n[part]})
+                        yield pd.DataFrame({"is_word": is_word, "key": keys[part], "n": n[part] * learnt})
 
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                if held_out(None if pd.isna(doc_id) else doc_id):
-                    continue
                 plain = plain_words(text)
-                words += [hash_words(plain).view(np.int64), np.array([END_WORD])]
-                codes.append(contexts(plain, depth))
+                if held_out(None if pd.isna(doc_id) else doc_id):
+                    others.append(contexts(plain, TOP))
+                else:
+                    words += [hash_words(plain).view(np.int64), np.array([END_WORD])]
+                    codes.append(contexts(plain, TOP))
                 size += len(plain)
                 if size > 3_000_000:
                     yield from counted()
-                    words, codes, size = [], [], 0
+                    words, codes, others, size = [], [], [], 0
         yield from counted()
 
     return id_and_text(docs).mapInPandas(run, "is_word boolean, key long, n long").groupBy("is_word", "key").agg(
         F.sum("n").alias("n"))
 
 
-class SuffixTree:
-    """Kept contexts as arrays: the next node for each further symbol back, and log10
-    probabilities of the next symbol."""
-
-    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]], settings: TreeSettings) -> None:
-        """levels: for each depth from 0, context, symbol and n of every considered context.
-
-        A context occurs no more often than the one a symbol shorter, so that is considered too.
-        """
-        self.depth = settings.depth
-        seen = np.unique(np.r_[levels[0][1], 254, 255])
-        self.code = np.zeros(256, np.int32)  # 0 is any symbol that was never seen
-        self.code[seen] = np.arange(1, len(seen) + 1)
-        width, weight = len(seen) + 1, np.float32(settings.weight)
-        root = np.ones((1, width))
-        root[0, self.code[levels[0][1]]] += levels[0][2]
-        names, rows, kept, up, turn = [np.zeros(1, np.int64)], [(root / (root.sum() - width + 257)).astype(np.float32)], [np.ones(1, bool)], [], []
-        for depth, (context, symbol, n) in enumerate(levels[1:], 1):
-            contexts_here, at = np.unique(context, return_inverse=True)
-            counts = np.zeros((len(contexts_here), width), np.float32)
-            counts[at, self.code[symbol]] = n
-            up.append(np.searchsorted(names[-1], contexts_here & ((1 << 8 * (depth - 1)) - 1)))
-            turn.append(self.code[contexts_here >> 8 * (depth - 1)])
-            above = rows[-1][up[-1]]
-            mine = (counts + weight * above) / (counts.sum(axis=1, keepdims=True) + weight)
-            kept.append((counts * np.log(mine / above)).sum(axis=1) >= settings.least_gain)
-            names.append(contexts_here)
-            rows.append(mine)
-        for k in range(len(up), 0, -1):  # what leads to a kept context stays
-            kept[k - 1][up[k - 1][kept[k]]] = True
-        ends = np.cumsum([k.sum() for k in kept])
-        number = [np.cumsum(k) - 1 + end - k.sum() for k, end in zip(kept, ends)]
-        self.log = np.log10(np.concatenate([r[k] for r, k in zip(rows, kept)]))
-        self.next = np.full((len(self.log) + 1, width), len(self.log), np.int32)  # the last row leads nowhere
-        for k in range(1, len(kept)):
-            self.next[number[k - 1][up[k - 1]][kept[k]], turn[k - 1][kept[k]]] = number[k][kept[k]]
-
-    def score(self, plain: bytes) -> float:
-        """log10 probability of a text and its end."""
-        total, last, width = 0.0, np.int32(len(self.log)), np.int32(self.log.shape[1])
-        following, logs = self.next.reshape(-1), self.log.reshape(-1)
-        for start in range(0, len(plain) + 1, BLOCK):
-            before = (BEFORE * self.depth + plain[max(0, start - self.depth):start])[-self.depth:]
-            piece = plain[start:start + BLOCK]
-            piece += END if start + BLOCK > len(plain) else b""
-            symbols = self.code[np.frombuffer(before + piece, np.uint8)]
-            n = len(piece)
-            at = best = np.zeros(n, np.int32)
-            for k in range(1, self.depth + 1):
-                at = following.take(at * width + symbols[self.depth - k:self.depth - k + n])
-                best = np.where(at < last, at, best)
-            total += float(logs.take(best * width + symbols[self.depth:]).sum(dtype=np.float64))
-        return total
-
-
-def build_tree(counts: DataFrame, settings: TreeSettings) -> SuffixTree:
-    """The tree of the context counts; collects at most 1 / least_share contexts of each depth."""
-    level = counts.where("not is_word").select("key", "n")
-    total = level.agg(F.sum("n")).first()[0] or 0
-    tables = [level]
-    for depth in range(settings.depth - 1, -1, -1):  # counts of shorter contexts are sums of those just found
-        level = stored(level.groupBy(F.col("key").bitwiseAND(F.lit((1 << 8 * (depth + 1)) - 1)).alias("key")).agg(
-            F.sum("n").alias("n")), "contexts")
-        tables.append(level)
+def by_context(codes: np.ndarray, depth: int) -> np.ndarray:
+    """Codes of contexts of this depth with the nearest symbol highest and the next one lowest."""
+    codes = codes.view(np.uint64)
+    out = codes & np.uint64(255)
+    for k in range(1, depth + 1):
+        out |= (codes >> np.uint64(8 * k) & np.uint64(255)) << np.uint64(8 * (depth + 1 - k))
+    return out
+
+
+def judge_contexts(keys: np.ndarray, n: np.ndarray, depth: int, above: tuple[int, np.ndarray, np.ndarray, np.ndarray],
+                   settings: TreeSettings) -> tuple[np.ndarray, np.ndarray]:
+    """Probability of the next symbol for distinct keys (by_context) of this depth: smoothed at
+    the whole context, and read at its longest kept suffix.
+
+    above: a depth, its sorted keys and both probabilities of each.  All symbols that follow a
+    context of more than that depth must be among the keys.
+    """
     levels = []
-    for depth, level in enumerate(reversed(tables)):
-        mask = (1 << 8 * depth) - 1
-        found = level.select(F.shiftright("key", 8).bitwiseAND(F.lit(mask)).alias("context"),
-                             F.col("key").bitwiseAND(F.lit(255)).alias("symbol"), "n")
-        if depth:
-            # A context is a shorter one with the symbol that followed it, and as frequent.
-            # Only the start of a text, which follows nothing, is added.
-            common = tables[-depth].where(F.col("n") >= settings.least_share * total).select(F.col("key").alias("context"))
-            start = level.sparkSession.range(1).select(F.lit(mask).cast("long").alias("context"))
-            found = found.join(F.broadcast(common.union(start)), "context")
-        found = found.toArrow()
-        levels.append(tuple(found[name].to_numpy() for name in ("context", "symbol", "n")))
-    return SuffixTree(levels, settings)
+    for _ in range(depth - above[0]):
+        shorter, at = np.unique(keys >> np.uint64(16) << np.uint64(8) | keys & np.uint64(255), return_inverse=True)
+        levels.append((keys, n, at))
+        keys, n = shorter, np.bincount(at, n, len(shorter))
+    at = np.searchsorted(above[1], keys)
+    whole, read = above[2][at], above[3][at]
+    for keys, n, at in reversed(levels):
+        order = np.argsort(keys)
+        context = keys[order] >> np.uint64(8)
+        starts = np.flatnonzero(np.r_[True, context[1:] != context[:-1]])
+        sizes = np.diff(np.r_[starts, len(keys)])
+        n, shorter, read = n[order], whole[at][order], read[at][order]
+        mine = (n + settings.weight * shorter) / (np.repeat(np.add.reduceat(n, starts), sizes) + settings.weight)
+        gain = np.add.reduceat(n * np.log(mine / shorter), starts)
+        read = np.where(np.repeat(gain >= settings.least_gain, sizes), mine, read)
+        whole = np.empty_like(mine)
+        whole[order], read[order] = mine, read.copy()
+    return whole, read
+
+
+def group_of(codes: np.ndarray, groups: int) -> np.ndarray:
+    """A group for each code, the same for all that share the TOP + 1 nearest symbols."""
+    near = codes.view(np.uint64) >> np.uint64(8) & np.uint64(256**(TOP + 1) - 1)
+    return ((near * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).astype(np.int64)
+
+
+def place_of(codes: np.ndarray, groups: int, places: int) -> np.ndarray:
+    """Where a code stands in the table of frequent contexts; every group has a part of it."""
+    part = np.uint64(max(1, places // groups))
+    mixed = codes.view(np.uint64) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(32)
+    return group_of(codes, groups) * np.int64(part) + (mixed * part >> np.uint64(32)).astype(np.int64)
+
+
+def packed(values: np.ndarray) -> bytes:
+    """Sorted or small numbers byte by byte, which takes a third of their room."""
+    return zlib.compress(values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes(), 1)
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).reshape(-1)
+
+
+def context_counts(docs: DataFrame, depth: int, groups: int) -> DataFrame:
+    """Contexts with their next symbol and how often documents to learn from hold them, packed by group."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts, size = ([], []), 0
+
+        def counted() -> Iterator[pd.DataFrame]:
+            for learnt, codes in enumerate(parts):  # held-out documents count 0
+                if codes:
+                    keys, n = np.unique(np.concatenate(codes), return_counts=True)
+                    codes.clear()
+                    group = group_of(keys, groups)
+                    order = np.argsort(group, kind="stable")
+                    keys, n, group = keys[order], (n[order] * learnt).astype(np.uint32), group[order]
+                    edges = np.flatnonzero(np.r_[True, group[1:] != group[:-1], True])
+                    for k in range(0, len(edges) - 1, 64):
+                        spans = list(zip(edges[k:k + 64], edges[k + 1:k + 65]))
+                        yield pd.DataFrame({"group": group[[a for a, _ in spans]], "keys": [packed(keys[a:b]) for a, b in spans],
+                                            "n": [packed(n[a:b]) for a, b in spans]})
+
+        for batch in batches:
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                codes = contexts(plain_words(text), depth)
+                parts[not held_out(None if pd.isna(doc_id) else doc_id)].append(codes)
+                size += len(codes)
+                if size > BLOCK:
+                    yield from counted()
+                    size = 0
+        yield from counted()
+
+    return id_and_text(docs).mapInPandas(run, "group long, keys binary, n binary")
+
+
+def suffix_tree(docs: DataFrame, short: DataFrame, groups: int, settings: TreeSettings) -> DataFrame:
+    """key, log (log10 probability of the next symbol) and common for every context in docs.
+
+    short: key and n of the contexts of depth TOP; common: the most frequent of its place.
+    """
+    rows = short.toArrow()  # at most 256 ** (TOP + 1) rows
+    keys, n = by_context(rows["key"].to_numpy(), TOP), rows["n"].to_numpy().astype(float)
+    order = np.argsort(keys)
+    keys, n = keys[order], n[order]
+    symbols = np.arange(256, dtype=np.uint64)
+    root = (np.bincount((keys & np.uint64(255)).astype(np.int64), n, 256) + 1) / (n.sum() + 257)
+    top = docs.sparkSession.sparkContext.broadcast(
+        (TOP, keys, *(judge_contexts(keys, n, TOP, (0, symbols, root, root), settings) if len(keys) else (n, n))))
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        codes, at = np.unique(np.concatenate([unpacked(x, np.int64) for x in rows["keys"]]), return_inverse=True)
+        n = np.bincount(at, np.concatenate([unpacked(x, np.uint32) for x in rows["n"]]), len(codes))
+        read = judge_contexts(by_context(codes, settings.depth), n, settings.depth, top.value, settings)[1]
+        place = place_of(codes, groups, settings.places)
+        order = np.lexsort((-n, place))
+        common = np.zeros(len(codes), bool)
+        common[order[np.flatnonzero(np.diff(place[order], prepend=-1))]] = True
+        return pd.DataFrame({"key": codes, "log": np.log10(read), "common": common})
+
+    return context_counts(docs, settings.depth, groups).groupBy("group").applyInPandas(
+        run, "key long, log double, common boolean")
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -179,16 +228,27 @@ def score_texts(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> Dat
     end.  n_tokens counts them, n_known those that the model saw, train_tokens all that it
     learnt from.  Null and empty texts are the end alone; repeated rows are scored each.
     """
-    counts = stored(corpus_counts(docs, settings.depth), "counts")
+    counts = stored(corpus_counts(docs), "counts")
     words = counts.where("is_word").select(F.col("key").alias("word"), "n")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     limit = max(1.0, total / settings.frequent)
     frequent = words.where(F.col("n") >= limit).toArrow().to_pandas()  # at most settings.frequent rows
+    short = counts.where("not is_word").select("key", "n")
+    groups = (short.agg(F.sum("n")).first()[0] or 0) // settings.group + 1
+    tree = stored(suffix_tree(docs, short, groups, settings), "tree")
+    common = tree.where("common").select("key", "log").toArrow()  # at most one for each place
+    order = np.argsort(common["key"].to_numpy())
+    kept = packed(common["key"].to_numpy()[order]), common["log"].to_numpy()[order].astype(np.float32)
     model = docs.sparkSession.sparkContext.broadcast((
-        build_tree(counts, settings), frequent["word"].to_numpy(np.int64), np.log10(frequent["n"].to_numpy() + 1.0)))
+        *kept, frequent["word"].to_numpy(np.int64), np.log10(frequent["n"].to_numpy() + 1.0)))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tree, keys, logs = model.value
+        packed_codes, code_logs, keys, logs = model.value
+        common_codes = unpacked(packed_codes, np.int64)
+        place = place_of(common_codes, groups, settings.places)
+        held = np.zeros(max(settings.places, groups), np.int64)
+        held_logs = np.zeros(len(held), np.float32)
+        held[place], held_logs[place] = common_codes, code_logs
         known = pd.Index(keys)
         for batch in batches:
             rows = []
@@ -197,23 +257,32 @@ def score_texts(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> Dat
                 tokens = np.r_[hash_words(plain).view(np.int64), END_WORD]
                 found = known.get_indexer(tokens)
                 rare = tokens[found < 0]
+                codes = contexts(plain, settings.depth)
+                place = place_of(codes, groups, settings.places)
+                here = held[place] == codes
                 rows.append((doc_id, held_out(None if pd.isna(doc_id) else doc_id), len(tokens),
-                             len(tokens) - len(rare), float(logs[found[found >= 0]].sum()), rare, tree.score(plain)))
-            frame = pd.DataFrame(rows, columns=["doc_id", "held_out", "n_tokens", "n_known", "logs", "rare", "score"])
+                             len(tokens) - len(rare), float(logs[found[found >= 0]].sum()), rare,
+                             float(held_logs[place[here]].sum(dtype=np.float64)), codes[~here]))
+            frame = pd.DataFrame(rows, columns=["doc_id", "held_out", "n_tokens", "n_known", "logs", "rare", "score", "codes"])
             yield frame.astype({"doc_id": "Int64"})
 
     scored = id_and_text(docs).mapInPandas(run, (
-        "doc_id long, held_out boolean, n_tokens long, n_known long, logs double, rare array<long>, score double"))
-    scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
+        "doc_id long, held_out boolean, n_tokens long, n_known long, logs double, rare array<long>, score double, "
+        "codes array<long>"))
+    scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
     rest = scored.select("row", F.explode("rare").alias("word")).join(
         words.where(F.col("n") < limit), "word").groupBy("row").agg(
         F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs"))
+    deeper = scored.select("row", F.explode("codes").alias("key")).join(
+        tree.where("not common").select("key", "log"), "key").groupBy("row").agg(
+        F.sum("log").alias("more_score"))
     zero = F.lit(0)
-    return scored.join(rest, "row", "left").select(
+    return scored.join(rest, "row", "left").join(deeper, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more", zero)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("logs") + F.coalesce("more_logs", zero)
-         - F.col("n_tokens") * float(np.log10(total + distinct + 1))).alias("base_score"), "score")
+         - F.col("n_tokens") * float(np.log10(total + distinct + 1))).alias("base_score"),
+        (F.col("score") + F.coalesce("more_score", zero)).alias("score"))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

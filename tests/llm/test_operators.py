@@ -1,6 +1,7 @@
 """Corpus operators against brute-force versions, on small rows invented for the tests."""
 
 import collections
+import functools
 import hashlib
 import math
 import os
@@ -177,6 +178,40 @@ def test_language_model_base_score_and_held_out_gain(spark):
     assert sum(r.score for r in held) > sum(r.score for r in shuffled.where("held_out").collect())
 
 
+def test_suffix_tree_equals_definition(spark):
+    rows = [(k, prose(k % 9, 60)) for k in range(30)] + [(900, "quiz"), (901, None)]
+    settings = language_model.TreeSettings(places=64, group=500)  # most contexts are joined
+    seen = collections.defaultdict(collections.Counter)
+    texts = {k: b"\xff" * 7 + (t or "").lower().encode() + b"\xfe" for k, t in rows}
+    for k, t in texts.items():
+        if not language_model.held_out(k):
+            for at in range(7, len(t)):
+                for depth in range(8):
+                    seen[t[at - depth:at]][t[at]] += 1
+
+    @functools.cache
+    def chance(context, symbol):
+        n, total = seen[context][symbol], seen[context].total()
+        return (n + 5 * chance(context[1:], symbol)) / (total + 5) if context else (n + 1) / (total + 257)
+
+    @functools.cache
+    def kept(context):
+        return not context or sum(n * math.log(chance(context, s) / chance(context[1:], s)) for s, n in seen[context].items()) >= 10
+
+    got = {r.doc_id: r.score for r in language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), settings).collect()}
+    for k, t in texts.items():
+        longest = [next(t[at - d:at] for d in range(7, -1, -1) if kept(t[at - d:at])) for at in range(7, len(t))]
+        assert math.isclose(got[k], sum(math.log10(chance(c, t[at])) for at, c in enumerate(longest, 7)), rel_tol=1e-6)
+
+
+def test_suffix_tree_keeps_contexts_that_other_text_makes_rare(spark):
+    rows = [(k, "quartz vexed jumbo " * 3) for k in range(20)]
+    more = [(100 + k, "la mi " * 40_000) for k in range(40)]
+    few, many = ({r.doc_id: r.score for r in language_model.score_texts(
+        spark.createDataFrame(x, "doc_id long, text string")).collect()} for x in (rows, rows + more))
+    assert many[0] > few[0] - 10
+
+
 def test_decontamination_finds_paraphrases_only(spark):
     item = prose(2, 40, 2)
     words = prose(2, 300, 2).split()
