@@ -223,6 +223,15 @@ def test_decontamination_finds_paraphrases_only(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 7), (2, 7)]
 
 
+@pytest.mark.parametrize("every", [60, 3, 1])
+def test_decontamination_finds_exact_items_however_common(spark, every):
+    item = prose(2, 20, 2)
+    docs = spark.createDataFrame([(k, prose(100 + k, 100, 2) + (" " + item if k % every == 0 else "")) for k in range(60)],
+                                 "doc_id long, text string")
+    found = decontamination.find_contamination(docs, spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert sorted(r.doc_id for r in found.collect()) == list(range(0, 60, every))
+
+
 def test_common_subsequence_equals_dynamic_programming():
     pick = random.Random(4)
     for _ in range(50):
