@@ -232,6 +232,18 @@ def test_decontamination_finds_exact_items_however_common(spark, every):
     assert sorted(r.doc_id for r in found.collect()) == list(range(0, 60, every))
 
 
+def test_decontamination_search_misses_few_of_all_matches(spark):
+    pick = random.Random(3)
+    items = [prose(1000 + k, pick.randint(15, 59), 2) for k in range(200)]
+    changed = [" ".join(w if pick.random() > 0.2 else "other" for w in item.split()) for item in items]
+    docs = spark.createDataFrame([(k, f"{prose(k, 60, 2)} {text} {prose(500 + k, 60, 2)}") for k, text in enumerate(changed)],
+                                 "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found, matches = ({(r.doc_id, r.item_id) for r in decontamination.find_contamination(docs, benchmark, x).collect()}
+                      for x in (decontamination.Retrieval(), decontamination.Retrieval(cosine=-1.1)))  # the latter checks all
+    assert len(matches) > 150 and len(found & matches) >= 0.9 * len(matches)
+
+
 def test_common_subsequence_equals_dynamic_programming():
     pick = random.Random(4)
     for _ in range(50):
