@@ -33,8 +33,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    found = find_contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti")
+    key = F.xxhash64(docs["doc_id"], docs["text"])  # defined for documents without a doc_id too
+    found = find_contamination(docs.select(key.alias("doc_id"), "text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    found = found.select("doc_id").distinct()
+    return docs.join(found, key == found["doc_id"], "left_anti")
 
 
 def mask(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -244,6 +244,14 @@ def test_decontamination_search_misses_few_of_all_matches(spark):
     assert len(matches) > 150 and len(found & matches) >= 0.9 * len(matches)
 
 
+def test_pipeline_drops_contaminated_documents_without_an_id(spark, tmp_path):
+    item = prose(2, 40, 2)
+    spark.createDataFrame([(7, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, f"{prose(8, 90, 2)} {item}"), (None, prose(9, 90, 2)), (1, item), *[(k, prose(k, 90, 2)) for k in range(10, 40)]]
+    kept = corpus_pipeline.drop_contaminated(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path))
+    assert kept.columns == ["doc_id", "text"] and {tuple(r) for r in kept.collect()} == {rows[1], *rows[3:]}
+
+
 def test_common_subsequence_equals_dynamic_programming():
     pick = random.Random(4)
     for _ in range(50):
