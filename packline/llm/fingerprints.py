@@ -7,10 +7,12 @@ a mark, and passages shorter than gram never count.  Marks keep their positions.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from packline.llm.columns import id_and_text
 from packline.llm.word_hashes import mix
 
 BLOCK = 1 << 20
+ROWS = 64
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -69,14 +72,29 @@ def winnow(text: str, settings: Winnowing = Winnowing()) -> tuple[np.ndarray, np
     return positions, np.concatenate([m[1] for m in marks])[first].astype(np.uint32)
 
 
-def fingerprint(text: Column, settings: Winnowing = Winnowing()) -> Column:
-    """A text's marks: code (eight hex digits for each hash, in text order) and positions."""
-    @F.pandas_udf("code string, positions array<long>")
-    def run(texts: pd.Series) -> pd.DataFrame:
-        marks = [winnow(t, settings) for t in texts]
-        return pd.DataFrame({"code": [m[1].astype(">u4").tobytes().hex() for m in marks], "positions": [m[0] for m in marks]})
+def mark_texts(rows: DataFrame, texts: list[str], settings: Winnowing = Winnowing()) -> DataFrame:
+    """rows with each of the text columns replaced by its marks.
 
-    return run(F.coalesce(text, F.lit("")))
+    Marks are a code (eight hex digits for each hash, in text order) and positions; a null text
+    has none.  A few rows are worked on at a time, so that long texts do not add up in memory.
+    """
+    marks = "struct<code: string, positions: array<bigint>>"
+    schema = ", ".join(f"`{f.name}` {marks if f.name in texts else f.dataType.simpleString()}" for f in rows.schema)
+
+    def marked(column: pa.Array) -> pa.Array:
+        found = [winnow(text or "", settings) for text in column.to_pylist()]
+        return pa.StructArray.from_arrays(
+            [pa.array([h.astype(">u4").tobytes().hex() for _, h in found], pa.string()),
+             pa.array([p for p, _ in found], pa.list_(pa.int64()))], ["code", "positions"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS):
+                part = batch.slice(start, ROWS)
+                yield pa.RecordBatch.from_arrays(
+                    [marked(part[name]) if name in texts else part[name] for name in part.schema.names], part.schema.names)
+
+    return rows.mapInArrow(run, schema)
 
 
 def likeness(code: Column, other: Column) -> Column:
@@ -103,5 +121,6 @@ def document_fingerprints(docs: DataFrame, settings: Winnowing = Winnowing()) ->
     Equal texts have equal fingerprints.  A null text counts as empty; rows that repeat a
     doc_id, or have none, are judged each; other columns are ignored.
     """
-    marks = id_and_text(docs).select("doc_id", F.length("text").cast("long").alias("n_chars"), fingerprint(F.col("text"), settings).alias("m"))
-    return marks.select("doc_id", "n_chars", F.col("m.code").alias("fingerprint"), F.col("m.positions").alias("positions"))
+    rows = id_and_text(docs).select("doc_id", F.length("text").cast("long").alias("n_chars"), "text")
+    return mark_texts(rows, ["text"], settings).select(
+        "doc_id", "n_chars", F.col("text.code").alias("fingerprint"), F.col("text.positions").alias("positions"))
