@@ -151,6 +151,21 @@ def with_versions(rows_with_meta: DataFrame, kg_per_tray: float) -> DataFrame:
     )
 
 
+def pending_exports(spark: SparkSession, responses: DataFrame, exports: DataFrame, manifest_path: str,
+                    exported_until: datetime | None = None) -> DataFrame:
+    """Registered exports with rows that the manifest does not count yet: id, time, header, rows, last load."""
+    loaded = responses.groupBy("export_id").agg(
+        F.count(F.lit(1)).alias("loaded_rows"), F.max("ingested_at").alias("loaded_until"))
+    pending = exports.select("export_id", "exported_at", "header").join(loaded, "export_id")
+    if exported_until is not None:
+        pending = pending.where(F.col("exported_at") <= F.lit(exported_until))
+    if _exists(spark, manifest_path):
+        applied = spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_path)
+        same = [pending[c].eqNullSafe(applied[c]) for c in ("export_id", "loaded_rows", "loaded_until")]
+        pending = pending.join(applied, same, "left_anti")
+    return materialize(pending)
+
+
 def merge_exports(spark: SparkSession, responses: DataFrame, exports: DataFrame, table_path: str,
                   manifest_path: str, exported_until: datetime | None = None,
                   kg_per_tray: float = DEFAULT_KG_PER_TRAY,
@@ -164,17 +179,7 @@ def merge_exports(spark: SparkSession, responses: DataFrame, exports: DataFrame,
     rows by now is applied again.  It is written after the table; a run stopped
     in between re-applies exports harmlessly.  Returns the number of exports applied.
     """
-    loaded = responses.groupBy("export_id").agg(
-        F.count(F.lit(1)).alias("loaded_rows"), F.max("ingested_at").alias("loaded_until"))
-    pending = exports.select("export_id", "exported_at", "header").join(loaded, "export_id")
-    if exported_until is not None:
-        pending = pending.where(F.col("exported_at") <= F.lit(exported_until))
-    if _exists(spark, manifest_path):
-        applied = spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_path)
-        same = [pending[c].eqNullSafe(applied[c]) for c in ("export_id", "loaded_rows", "loaded_until")]
-        pending = pending.join(applied, same, "left_anti")
-    shared_dir(spark)
-    pending = pending.checkpoint(eager=True)
+    pending = pending_exports(spark, responses, exports, manifest_path, exported_until)
     count = pending.count()
     if count == 0:
         return 0
@@ -200,35 +205,31 @@ def _write_by_month(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def daily_report_tables(records: DataFrame, kg_per_tray: float = DEFAULT_KG_PER_TRAY) -> dict[str, DataFrame]:
+    """The daily report's six tables by name, each keyed by work_date, for every day of dated records."""
+    tables = {"kpis": daily.kpis_by_day(records, kg_per_tray)}
+    for key in ("lot", "crew"):
+        tables[f"{key}_summary"] = tray_totals(records, ["work_date", key], kg_per_tray).select(
+            "work_date", key, "carts", "trays", "kg", "tonnes")
+        tables[f"{key}_product_series"] = product_series(records, key, kg_per_tray, by=["work_date"])
+    tables["lot_detail"] = records.groupBy("work_date", *daily.DETAIL_KEYS).agg(F.sum("trays").alias("trays")).select(
+        "work_date", *daily.DETAIL_KEYS,
+        (F.col("trays") * F.lit(float(kg_per_tray)) / F.lit(1000.0)).alias("tonnes"))
+    return tables
+
+
 def daily_report_batch(spark: SparkSession, records: DataFrame, out_dir: str,
                        kg_per_tray: float = DEFAULT_KG_PER_TRAY) -> DataFrame:
     """Write the daily report of every dated day; return the KPI table.
 
-    Tables under out_dir: kpis, lot_summary, crew_summary, lot_detail,
-    crew_product_series and lot_product_series, each keyed by work_date and
-    partitioned by month.  The dated records are checkpointed once and
-    shared by all six aggregates.
+    Tables under out_dir: those of daily_report_tables, partitioned by month.  The
+    dated records are checkpointed once and shared by all six aggregates.
     """
-    shared_dir(spark)
-    base = dated(records).select(
-        "work_date", "lot", "crew", "product", "quality", "size_grade", "trays"
-    ).checkpoint(eager=True)
-    kpis = _write_by_month(daily.kpis_by_day(base, kg_per_tray), f"{out_dir}/kpis")
-    for key in ("lot", "crew"):
-        summary = tray_totals(base, ["work_date", key], kg_per_tray).select(
-            "work_date", key, "carts", "trays", "kg", "tonnes"
-        )
-        _write_by_month(summary, f"{out_dir}/{key}_summary")
-        _write_by_month(product_series(base, key, kg_per_tray, by=["work_date"]),
-                        f"{out_dir}/{key}_product_series")
-    detail = base.groupBy("work_date", *daily.DETAIL_KEYS).agg(F.sum("trays").alias("trays")).select(
-        "work_date", *daily.DETAIL_KEYS,
-        (F.col("trays") * F.lit(float(kg_per_tray)) / F.lit(1000.0)).alias("tonnes"),
-    )
-    _write_by_month(detail, f"{out_dir}/lot_detail")
-    return kpis.select(
-        "work_date", "trays", "tonnes", "lots", "crews", "carts"
-    )
+    base = materialize(dated(records).select(
+        "work_date", "lot", "crew", "product", "quality", "size_grade", "trays"))
+    stored = {name: _write_by_month(table, f"{out_dir}/{name}")
+              for name, table in daily_report_tables(base, kg_per_tray).items()}
+    return stored["kpis"].select("work_date", "trays", "tonnes", "lots", "crews", "carts")
 
 
 # ---------------------------------------------------------------- yield
