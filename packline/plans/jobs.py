@@ -17,11 +17,11 @@ from packline.operators.aggregates import column_widths, product_series, tray_to
 from packline.operators.cleaning import clean_rows, cleaned_columns, export_meta, with_export_meta
 from packline.operators.versions import latest_versions
 from packline.plans import daily, yields
-from packline.plans.records import SQL_WITH_CURRENT, dated
+from packline.plans.records import SQL_CLEAN_COLUMNS, SQL_RAW_WITH_META, SQL_WITH_CURRENT, dated
 from packline.schema import DEFAULT_KG_PER_TRAY, LISTING_COLUMNS, LISTING_HEADERS, RECORD_COLUMNS
 from packline.session import join_side_table, materialize, shared_dir
 from packline.sources.discharge import discharge_rejects, load_discharge
-from packline.sources.exports import validate_headers
+from packline.sources.exports import file_headers, read_files_by_header, refused_files, validate_headers
 from packline.sources.sinks import export_listing_files, read_listing_files, write_partitioned
 
 RECORD_SCHEMA = T.StructType([
@@ -68,6 +68,26 @@ def ingest_responses(spark: SparkSession, responses: DataFrame, exports: DataFra
     return read_records_table(spark, out_path)
 
 
+FILE_RECORD_COLUMNS = ["file_name", *RECORD_COLUMNS[2:]]
+
+
+def load_export_files(spark: SparkSession, folder: str, out_dir: str,
+                      kg_per_tray: float = DEFAULT_KG_PER_TRAY) -> DataFrame:
+    """Clean the rows of all export files in folder and write them; return what was written.
+
+    Tables under out_dir: records (partitioned by work_date, with each row's file_name) and
+    refused_files (files without a required column and what they lack).  The other files
+    load all the same.  A folder without files gives empty tables.
+    """
+    headers = materialize(file_headers(spark, folder))
+    refused_files(headers).write.parquet(f"{out_dir}/refused_files")
+    raw = read_files_by_header(spark, folder, headers).withColumns(
+        {"row_no": F.lit(None).cast("long"), "export_id": F.lit(None).cast("long")})
+    records = raw.select("file_name", *cleaned_columns(kg_per_tray)).select(*FILE_RECORD_COLUMNS)
+    write_partitioned(records, f"{out_dir}/records", "work_date")
+    return spark.read.schema(records.schema).parquet(f"{out_dir}/records").select(*FILE_RECORD_COLUMNS)
+
+
 # ---------------------------------------------------------------- sheet merge
 
 VERSION_COLUMNS = ["exported_at", "ingested_at", "source"]
@@ -293,3 +313,10 @@ SELECT work_date, sum(trays) AS trays, sum(trays) * 10.0 / 1000.0 AS tonnes,
        count(DISTINCT lot) AS lots, count(DISTINCT crew) AS crews, sum(trays) / 50.0 AS carts
 FROM current_records WHERE work_date IS NOT NULL GROUP BY work_date
 """
+
+# DuckDB SQL stating the rows of load_export_files when every export lies in a file of its own.
+LOAD_EXPORT_FILES_SQL = f"""
+SELECT 'Respuestas de formulario ' || export_id || '.csv' AS file_name, * EXCLUDE (row_no, export_id)
+FROM (SELECT {SQL_CLEAN_COLUMNS} FROM ({SQL_RAW_WITH_META})
+      WHERE list_has_all(header, ['Marca temporal', 'Lote', 'Bandejas']))
+"""

@@ -8,13 +8,24 @@ position.  The export registry (response_exports) records every file's header.
 
 from __future__ import annotations
 
+import csv
+import re
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from packline.operators.projection import ensure_columns
 from packline.session import fits_broadcast
-from packline.schema import KNOWN_HEADERS, OPTIONAL_HEADERS, REQUIRED_HEADERS, SOURCE_TO_CANONICAL
+from packline.schema import (
+    KNOWN_HEADERS,
+    OPTIONAL_COLUMNS,
+    OPTIONAL_HEADERS,
+    REQUIRED_HEADERS,
+    SOURCE_TO_CANONICAL,
+    TEXT_COLUMNS,
+)
 
 
 def _absent(header: Column, names: list[str]) -> Column:
@@ -66,6 +77,11 @@ def validate_headers(exports: DataFrame, max_reported: int = 20) -> None:
         raise MissingColumnError(f"required column missing: {detail}")
 
 
+def _plain_name(name: Column) -> Column:
+    """A file's own name; Spark names files as URIs, in which spaces and the like are escaped."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+
 def read_export_files(spark: SparkSession, folder: str, registry: DataFrame) -> DataFrame:
     """Read CSV export files by header name into the raw responses layout.
 
@@ -97,9 +113,7 @@ def read_export_files(spark: SparkSession, folder: str, registry: DataFrame) ->
         ]
         part = raw.select(
             *keep,
-            # Spark names files as URIs, in which spaces and the like are escaped.
-            F.url_decode(F.replace(F.element_at(F.split(F.input_file_name(), "/"), -1), F.lit("+"), F.lit("%2B")))
-            .alias("file_name"),
+            _plain_name(F.element_at(F.split(F.input_file_name(), "/"), -1)).alias("file_name"),
             F.monotonically_increasing_id().alias("_line"),
         )
         parts.append(part)
@@ -124,3 +138,64 @@ def read_export_files(spark: SparkSession, folder: str, registry: DataFrame) ->
             F.current_timestamp().alias("ingested_at"),
         )
     )
+
+
+FILE_HEADERS_SCHEMA = "file_name string, header array<string>"
+
+
+def file_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """file_name and header of every file in a folder, hidden ones left out.
+
+    Only the first line of each file is read here (more where a header cell holds a line break).
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    base = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = base.getFileSystem(conf)
+
+    def header(path) -> list[str]:
+        stream = fs.open(path)
+        try:
+            reader, line, text = jvm.org.apache.hadoop.util.LineReader(stream), jvm.org.apache.hadoop.io.Text(), ""
+            while reader.readLine(line) > 0:
+                text += line.toString() + "\n"
+                if text.count('"') % 2 == 0:
+                    break
+            return next(csv.reader(text.removeprefix("\ufeff").splitlines(keepends=True)), [])
+        finally:
+            stream.close()
+
+    paths = [s.getPath() for s in fs.listStatus(base) if s.isFile() and not s.getPath().getName().startswith((".", "_"))]
+    with ThreadPoolExecutor(16) as pool:
+        headers = list(pool.map(header, paths))
+    return spark.createDataFrame([(p.getName(), h) for p, h in zip(paths, headers)], FILE_HEADERS_SCHEMA)
+
+
+def refused_files(headers: DataFrame) -> DataFrame:
+    """Files that lack a required column, with the columns that they lack."""
+    missing = _absent(F.col("header"), REQUIRED_HEADERS)
+    return headers.select("file_name", missing.alias("missing_required")).where(F.size("missing_required") > 0)
+
+
+def read_files_by_header(spark: SparkSession, folder: str, headers: DataFrame) -> DataFrame:
+    """The raw rows of all files that have the required columns: file_name, form cells, header flags.
+
+    Each file's columns are matched by its own header, of repeated names the first.  Files with
+    the same header are read together; a file with line breaks in its cells is read by one task.
+    """
+    accepted = headers.join(refused_files(headers), "file_name", "left_anti").collect()
+    shapes: dict[tuple[str, ...], list[str]] = {}
+    for row in accepted:
+        shapes.setdefault(tuple(row["header"]), []).append(row["file_name"])
+    flags = [f"has_{c}" for c in OPTIONAL_COLUMNS]
+    rows = spark.createDataFrame([], ", ".join(
+        ["file_name string", *[f"{c} string" for c in TEXT_COLUMNS], *[f"{f} boolean" for f in flags]]))
+    for header, names in shapes.items():
+        schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(header))])
+        # Names are taken as they are, not as patterns.
+        paths = [f"{folder.rstrip('/')}/" + re.sub(r"([\\*?\[\]{}])", r"\\\1", name) for name in names]
+        raw = spark.read.schema(schema).options(header=True, multiLine=True, escape='"').csv(paths)
+        cells = {SOURCE_TO_CANONICAL[h]: F.col(f"c{header.index(h)}") for h in header if h in SOURCE_TO_CANONICAL}
+        rows = rows.union(raw.select(
+            _plain_name(F.col("_metadata.file_name")).alias("file_name"), *[cells.get(c, F.lit(None).cast("string")).alias(c) for c in TEXT_COLUMNS],
+            *[F.lit(c in cells).alias(f) for c, f in zip(OPTIONAL_COLUMNS, flags)]))
+    return rows
