@@ -8,14 +8,29 @@ below the session's checkpoint folder and return what they wrote.
 
 from __future__ import annotations
 
+import inspect
+from collections.abc import Sequence
 from datetime import date, datetime, timezone
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from packline.plans import corrections, daily, display, history, jobs, quality, records, requests, trend, yields
-from packline.schema import PLANT_TIME_ZONE
+from packline.plans import (
+    answers,
+    corrections,
+    daily,
+    display,
+    history,
+    jobs,
+    quality,
+    records,
+    requests,
+    restatement,
+    trend,
+    yields,
+)
+from packline.schema import DEFAULT_KG_PER_TRAY, PLANT_TIME_ZONE
 from packline.session import materialize, new_output_dir
 from packline.sources import discharge
 from packline.sources.sinks import write_partitioned
@@ -32,21 +47,33 @@ def _current(spark: SparkSession, folder: str) -> DataFrame:
     return records.current_records(_tables(spark, folder))
 
 
-def _current_between(spark: SparkSession, folder: str, start, end=None) -> DataFrame:
-    """Current records for reports scoped to a day or a date range.
+def _report(report):
+    """A report on one day or a range of dates, over a folder of input tables.
 
-    Only sheet rows with a version dated in the range are versioned (see
-    records.current_raw); the reports then filter by date as usual.
+    It takes the report's own parameters and kept, a folder kept by restate_daily_reports,
+    whose records by date are then read instead of the whole history.
     """
-    return records.current_records(_tables(spark, folder), days=(start, end or start))
-
-
-def _current_on_day(spark: SparkSession, folder: str) -> DataFrame:
-    return _current_between(spark, folder, daily.DAY)
-
-
-def _current_in_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return _current_between(spark, folder, trend.START, trend.END)
+    named = inspect.signature(report).parameters.values()
+    options = [p.replace(kind=p.KEYWORD_ONLY) for p in named if p.name not in ("records", "entries")]
+
+    def run(spark: SparkSession, folder: str, *, kept: str | None = None, **chosen) -> DataFrame:
+        values = {p.name: p.default for p in options} | chosen
+        if kept:
+            current = restatement.read_records_by_date(spark, kept)
+        elif values.get("all_history"):
+            current = _current(spark, folder)
+        else:
+            # Only sheet rows with a version dated in the range are versioned (see records.current_raw).
+            days = (values["day"],) * 2 if "day" in values else (values["start"], values["end"])
+            current = records.current_records(_tables(spark, folder), days=days)
+        entries = [_tables(spark, folder).discharge] if any(p.name == "entries" for p in named) else []
+        return report(current, *entries, **values)
+
+    first = [inspect.Parameter(name, inspect.Parameter.POSITIONAL_OR_KEYWORD) for name in ("spark", "folder")]
+    run.__signature__ = inspect.Signature([*first, *options, inspect.Parameter("kept", inspect.Parameter.KEYWORD_ONLY, default=None)])
+    run.__name__ = report.__name__
+    run.__doc__ = report.__doc__
+    return run
 
 
 # records
@@ -63,82 +90,34 @@ def sheet_as_of(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # daily report
-def daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    return daily.daily_kpis(_current_on_day(spark, folder))
-
-
-def activity_timeline(spark: SparkSession, folder: str) -> DataFrame:
-    return daily.activity_timeline(_current_on_day(spark, folder))
-
-
-def crew_product_crosstab(spark: SparkSession, folder: str) -> DataFrame:
-    return daily.crew_product_crosstab(_current_on_day(spark, folder))
-
-
-def lot_product_crosstab(spark: SparkSession, folder: str) -> DataFrame:
-    return daily.lot_product_crosstab(_current_on_day(spark, folder))
-
-
-def crew_product_series(spark: SparkSession, folder: str) -> DataFrame:
-    return daily.crew_product_series(_current_on_day(spark, folder))
-
-
-def lot_product_series(spark: SparkSession, folder: str) -> DataFrame:
-    return daily.lot_product_series(_current_on_day(spark, folder))
-
-
-def lot_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return daily.lot_summary(_current_on_day(spark, folder))
-
-
-def crew_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return daily.crew_summary(_current_on_day(spark, folder))
-
-
-def lot_detail(spark: SparkSession, folder: str) -> DataFrame:
-    return daily.lot_detail(_current_on_day(spark, folder))
-
-
-def record_listing(spark: SparkSession, folder: str) -> DataFrame:
-    return daily.record_listing(_current_on_day(spark, folder))
+daily_kpis = _report(daily.daily_kpis)
+activity_timeline = _report(daily.activity_timeline)
+crew_product_crosstab = _report(daily.crew_product_crosstab)
+lot_product_crosstab = _report(daily.lot_product_crosstab)
+crew_product_series = _report(daily.crew_product_series)
+lot_product_series = _report(daily.lot_product_series)
+lot_summary = _report(daily.lot_summary)
+crew_summary = _report(daily.crew_summary)
+lot_detail = _report(daily.lot_detail)
+record_listing = _report(daily.record_listing)
+day_lot_values = _report(daily.day_lot_values)
+listing_column_widths = _report(daily.listing_column_widths)
 
 
 def crew_values(spark: SparkSession, folder: str) -> DataFrame:
     return daily.crew_values(_current(spark, folder))
 
 
-def day_lot_values(spark: SparkSession, folder: str) -> DataFrame:
-    return daily.day_lot_values(_current_on_day(spark, folder))
-
-
 def record_count(spark: SparkSession, folder: str) -> DataFrame:
     return daily.record_count(_current(spark, folder))
 
 
-def listing_column_widths(spark: SparkSession, folder: str) -> DataFrame:
-    return daily.listing_column_widths(_current_on_day(spark, folder))
-
-
 # display
-def kpi_display(spark: SparkSession, folder: str) -> DataFrame:
-    return display.kpi_display(_current_on_day(spark, folder))
-
-
-def summary_display(spark: SparkSession, folder: str) -> DataFrame:
-    return display.summary_display(_current_on_day(spark, folder))
-
-
-def yield_display(spark: SparkSession, folder: str) -> DataFrame:
-    t = _tables(spark, folder)
-    return display.yield_display(_current_on_day(spark, folder), t.discharge)
-
-
-def trend_display(spark: SparkSession, folder: str) -> DataFrame:
-    return display.trend_display(_current_in_trend(spark, folder))
-
-
-def listing_display(spark: SparkSession, folder: str) -> DataFrame:
-    return display.listing_display(_current_on_day(spark, folder))
+kpi_display = _report(display.kpi_display)
+summary_display = _report(display.summary_display)
+yield_display = _report(display.yield_display)
+trend_display = _report(display.trend_display)
+listing_display = _report(display.listing_display)
 
 
 # discharge and yield
@@ -175,32 +154,22 @@ def _with_discharge(fn):
     return run
 
 
-def lot_yield(spark: SparkSession, folder: str) -> DataFrame:
-    return yields.lot_yield(_current_on_day(spark, folder), _tables(spark, folder).discharge)
-
-
+lot_yield = _report(yields.lot_yield)
 yield_outliers = _with_discharge(yields.yield_outliers)
 lot_lifetime_yield = _with_discharge(yields.lot_lifetime_yield)
 yield_coverage = _with_discharge(yields.yield_coverage)
 
 
 # trend
-def daily_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return trend.daily_trend(_current_in_trend(spark, folder))
-
-
-def crew_trend_by_day(spark: SparkSession, folder: str) -> DataFrame:
-    return trend.crew_trend_by_day(_current_in_trend(spark, folder))
+daily_trend = _report(trend.daily_trend)
+crew_trend_by_day = _report(trend.crew_trend_by_day)
+trend_line_fit = _report(trend.trend_line_fit)
 
 
 def rolling_week_tonnes(spark: SparkSession, folder: str) -> DataFrame:
     return trend.rolling_week_tonnes(_current(spark, folder))
 
 
-def trend_line_fit(spark: SparkSession, folder: str) -> DataFrame:
-    return trend.trend_line_fit(_current_between(spark, folder, date(2024, 1, 1), date(2024, 12, 31)))
-
-
 def tonnes_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """The week after the last production date up to the latest export."""
     t = _tables(spark, folder)
@@ -295,6 +264,25 @@ def requested_listing_counts(spark: SparkSession, folder: str) -> DataFrame:
     return requests.requested_listing_counts(t.requests, records.current_records(t))
 
 
+def _answer(spark: SparkSession, folder: str, asked: DataFrame | None, kept: str | None) -> DataFrame:
+    t = _tables(spark, folder)
+    current = restatement.read_records_by_date(spark, kept) if kept else records.current_records(t)
+    return answers.answer_requests(spark, t.requests if asked is None else asked, current, t.discharge, new_output_dir(spark, "answers"))
+
+
+def answer_requests(spark: SparkSession, folder: str, *, kept: str | None = None) -> DataFrame:
+    """Write the full report of every stored request; return what each one covered."""
+    return _answer(spark, folder, None, kept)
+
+
+def answer_request(spark: SparkSession, folder: str, *, report: str = "daily", day: date | None = None,
+                   start: date | None = None, end: date | None = None, crews: Sequence[str] | None = None,
+                   kg_per_tray: float = DEFAULT_KG_PER_TRAY, all_history: bool = False,
+                   kept: str | None = None) -> DataFrame:
+    """The same for one request made now; without a day it is today's in the plant's zone."""
+    return _answer(spark, folder, answers.single_request(spark, report, day, start, end, crews, kg_per_tray, all_history), kept)
+
+
 # jobs that write tables
 def ingest_responses(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
@@ -316,6 +304,21 @@ def daily_report_batch(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.daily_report_batch(spark, _current(spark, folder), new_output_dir(spark, "daily"))
 
 
+def restate_daily_reports(spark: SparkSession, folder: str, *, kept: str | None = None) -> DataFrame:
+    """Apply new exports to the kept tables and redo the reports of changed days; return the whole log.
+
+    kept is the folder of the kept tables, a new one by default.
+    """
+    t, root = _tables(spark, folder), kept or new_output_dir(spark, "restated")
+    restatement.restate_reports(spark, t.responses, t.exports, root)
+    return restatement.read_log(spark, root)
+
+
+def load_export_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Load a folder of export files (CSV with the form's headers) instead of stored tables."""
+    return jobs.load_export_files(spark, folder, new_output_dir(spark, "loaded-files"))
+
+
 def lot_yield_batch(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     return jobs.lot_yield_job(spark, records.current_records(t), t.discharge,
@@ -323,7 +326,8 @@ def lot_yield_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_listing(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.export_listing(spark, _current_on_day(spark, folder), new_output_dir(spark, "listing"))
+    current = records.current_records(_tables(spark, folder), days=(daily.DAY, daily.DAY))
+    return jobs.export_listing(spark, current, new_output_dir(spark, "listing"))
 
 
 # jobs that write corrected records and return what they propose
@@ -355,6 +359,16 @@ def assign_missing_lots(spark: SparkSession, folder: str) -> DataFrame:
     return corrections.missing_lots_of(proposed)
 
 
-def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """What became of every loaded row, per export."""
-    return corrections.load_reconciliation(_tables(spark, folder))
+def load_reconciliation(spark: SparkSession, folder: str, *, kept: str | None = None) -> DataFrame:
+    """What became of every loaded row, per export.
+
+    Also writes the current records that the kept table lacks (missing_rows).  Without a folder
+    of kept tables, one is made from the exports first.
+    """
+    t, out = _tables(spark, folder), new_output_dir(spark, "reconciliation")
+    if kept is None:
+        kept = f"{out}/kept"
+        jobs.merge_exports(spark, t.responses, t.exports, f"{kept}/records", f"{kept}/applied")
+    table = jobs.read_current_table(spark, f"{kept}/records")
+    corrections.rows_missing_from(table, records.current_records(t)).write.parquet(f"{out}/missing_rows")
+    return corrections.load_reconciliation(t)

@@ -5,7 +5,20 @@ from __future__ import annotations
 import pytest
 
 from packline import entrypoints as ep
-from packline.plans import corrections, daily, display, history, jobs, quality, records, requests, trend, yields
+from packline.plans import (
+    answers,
+    corrections,
+    daily,
+    display,
+    history,
+    jobs,
+    quality,
+    records,
+    requests,
+    restatement,
+    trend,
+    yields,
+)
 from tests.oracle import assert_same, duck
 
 REPORTS = {
@@ -76,6 +89,8 @@ JOBS = {
     "recovered_times": (ep.recovered_times, corrections.RECOVERED_TIMES_SQL),
     "standardise_names": (ep.standardise_names, corrections.STANDARD_NAMES_SQL),
     "assign_missing_lots": (ep.assign_missing_lots, corrections.MISSING_LOTS_SQL),
+    "answer_requests": (ep.answer_requests, answers.ANSWERS_SQL),
+    "restate_daily_reports": (ep.restate_daily_reports, restatement.RESTATED_DAYS_SQL),
     "load_reconciliation": (ep.load_reconciliation, corrections.LOAD_RECONCILIATION_SQL),
 }
 
