@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packline.llm.decontamination import find_contamination
@@ -25,15 +25,21 @@ def clean(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return clean_documents(docs)
 
 
+def row_hash(docs: DataFrame) -> Column:
+    """Names a row by its id and text, so that repeated and missing ids tell rows apart too."""
+    return F.xxhash64(docs["doc_id"], docs["text"])
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group linked by a similarity of 0.8 or more; documents without a doc_id stay."""
-    kept = near_duplicates(docs, Matching(percent=80)).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.where("doc_id is null"))
+    """One document of each group linked by a similarity of 0.8 or more; texts without words stay."""
+    groups = near_duplicates(docs.select(row_hash(docs).alias("doc_id"), "text"), Matching(percent=80))
+    kept = groups.where("kept").select(F.col("doc_id").alias("_row")).distinct()
+    return docs.withColumn("_row", row_hash(docs)).join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    key = F.xxhash64(docs["doc_id"], docs["text"])  # defined for documents without a doc_id too
+    key = row_hash(docs)
     found = find_contamination(docs.select(key.alias("doc_id"), "text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
     found = found.select("doc_id").distinct()
     return docs.join(found, key == found["doc_id"], "left_anti")

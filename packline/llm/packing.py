@@ -28,7 +28,8 @@ END_OF_TEXT = 2
 # token of a byte-level vocabulary spans such a place, so each part encodes alike alone.
 PART = re.compile(r"(?<=\S) (?=\S)")
 OTHER_SPACE = re.compile(r"[^\S \n]")
-KNOWN_PARTS = 1_000_000
+KNOWN_PARTS = 300_000
+ROWS = 256  # documents whose pieces are handed on together
 # How a text is split before pairs of bytes are merged.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -54,9 +55,12 @@ class TextEncoder:
     """Token ids of a text as little-endian unsigned 32-bit bytes.
 
     Reads a byte-level vocabulary from a file of base64 tokens and their ids.  Parts that
-    were encoded before are looked up.  Strings of special tokens are ordinary text.
+    were encoded before are looked up.  The vocabulary's own mark for the end of a text gets
+    the id after the last one, also where it is typed in a text.
     """
 
+    MARK = "<|endoftext|>"
+
     def __init__(self, path: str) -> None:
         import tiktoken
 
@@ -64,6 +68,7 @@ class TextEncoder:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.known: dict[str, bytes] = {}  # by the part without its space
+        self.mark = array("I", [max(ranks.values()) + 1]).tobytes()
 
     def _ids(self, text: str) -> bytes:
         return array("I", self.encoding.encode_ordinary(text)).tobytes()
@@ -74,6 +79,9 @@ class TextEncoder:
         return text.split(" ") if plain else PART.split(text)
 
     def encode(self, text: str) -> bytes:
+        return self.mark.join(map(self._encode, text.split(self.MARK)))
+
+    def _encode(self, text: str) -> bytes:
         known, (first, *parts) = self.known, self._parts(text)
         if len(known) > KNOWN_PARTS:
             known.clear()
@@ -98,19 +106,20 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, max_tokens: int = 1024,
         encoder = TextEncoder(tokenizer_path)
         end = np.array([END_OF_TEXT], dtype="<u4").tobytes()
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encoder.encode(text) + end
-                n = len(ids) // 4
-                first = n % max_tokens or min(n, max_tokens)
-                edges = [0, *range(first, n + 1, max_tokens)]
-                for k, (a, b) in enumerate(zip(edges, edges[1:])):
-                    part = ids[4 * a:4 * b]
-                    rows.append((doc_id, k, a, b - a, zlib.crc32(part),
-                                 *([np.frombuffer(part, "<u4").astype("int32")] if keep_ids else [])))
-            frame = pd.DataFrame(rows, columns=names)
-            frame["doc_id"] = frame["doc_id"].astype("Int64")
-            yield frame
+            for start in range(0, len(batch), ROWS):
+                rows = []
+                for doc_id, text in batch[["doc_id", "text"]].iloc[start:start + ROWS].itertuples(index=False):
+                    ids = encoder.encode(text) + end
+                    n = len(ids) // 4
+                    first = n % max_tokens or min(n, max_tokens)
+                    edges = [0, *range(first, n + 1, max_tokens)]
+                    for k, (a, b) in enumerate(zip(edges, edges[1:])):
+                        part = ids[4 * a:4 * b]
+                        rows.append((doc_id, k, a, b - a, zlib.crc32(part),
+                                     *([np.frombuffer(part, "<u4").astype("int32")] if keep_ids else [])))
+                frame = pd.DataFrame(rows, columns=names)
+                frame["doc_id"] = frame["doc_id"].astype("Int64")
+                yield frame
 
     names = ["doc_id", "piece", "start", "length", "ids_crc32", *(["ids"] if keep_ids else [])]
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids
@@ -154,20 +163,20 @@ def pack(pieces: DataFrame, capacity: Capacity = Capacity(), group_size: int = 1
     """Add sequence_id and offset to pieces (with doc_id, piece and length).
 
     Pieces are dealt at random to groups of about group_size, and each group is packed on
-    its own; a group leaves at most a few sequences less than full.
+    its own; a group leaves at most a few sequences less than full.  Only lengths are
+    dealt; all other columns, token ids among them, are joined afterwards.
     """
-    pieces = materialize(pieces)
+    pieces = materialize(pieces.withColumn("_piece", F.monotonically_increasing_id()))
     groups = max(1, round(pieces.count() / group_size))
-    dealt = pieces.withColumn("_group", F.pmod(
-        F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups)).cast("long"))
+    dealt = pieces.select("_piece", "length", F.pmod(F.xxhash64("_piece"), F.lit(groups)).cast("long").alias("_group"))
 
     def place(group: pd.DataFrame) -> pd.DataFrame:
         sequence, offset = best_fit(group["length"].to_numpy(), capacity)
         number = int(group["_group"].iloc[0])
-        return group.drop(columns="_group").assign(sequence_id=(number << 32) + sequence, offset=offset)
+        return pd.DataFrame({"_piece": group["_piece"], "sequence_id": (number << 32) + sequence, "offset": offset})
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return dealt.groupBy("_group").applyInPandas(place, f"{schema}, sequence_id long, offset long")
+    places = dealt.groupBy("_group").applyInPandas(place, "_piece long, sequence_id long, offset long")
+    return pieces.join(places, "_piece").drop("_piece")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,7 +28,7 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 NOT_DIGIT = re.compile("[^0-9]")
 
 # A word with one of these characters may belong to an entity.
-SIGNAL = re.compile(r"\S*[0-9@]\S*")
+SIGNAL = re.compile("[0-9@]")
 WORD = re.compile(r"\S+")
 EDGE = "\"'`<>[]{},;:!?*%$&#|="
 MAX_WORDS = 5  # of an entity
@@ -70,12 +70,22 @@ def pattern_spans(text: str) -> list[Span]:
     return spans
 
 
+def signal_words(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of every word with a signal, each character seen about once."""
+    last = 0
+    while found := SIGNAL.search(text, last):
+        start = found.start()
+        while start > last and not text[start - 1].isspace():
+            start -= 1
+        last = WORD.match(text, found.start()).end()
+        yield start, last
+
+
 def word_sequences(text: str, around: int = 2) -> Iterator[list[tuple[int, int]]]:
     """Runs of words (as offsets) that hold signals, with a few words around them."""
     run: list[tuple[int, int]] = []
     last = 0  # end of the latest signal
-    for found in SIGNAL.finditer(text):
-        a, b = found.span()
+    for a, b in signal_words(text):
         between = [(last + m.start(), last + m.end()) for m in WORD.finditer(text[last:a])] if a - last < 200 else None
         if run and between is not None and len(between) <= 2 * around:
             run += [*between, (a, b)]
@@ -102,7 +112,7 @@ def features(text: str, words: list[tuple[int, int]], i: int, j: int) -> list[st
     out += ["four parts"] if IP.fullmatch(segment) and all(int(p[-4:]) <= 255 for p in segment.split(".")) else []
     out += ["plus"] if segment.startswith("+") else []
     out += ["luhn"] if 13 <= n <= 19 and not letters and luhn(digits) else []
-    out += ["signals at both ends"] if all(SIGNAL.fullmatch(text, *words[k]) for k in (i, j - 1)) else []
+    out += ["signals at both ends"] if all(SIGNAL.search(text, *words[k]) for k in (i, j - 1)) else []
     return out
 
 
@@ -116,31 +126,32 @@ class SpanField:
         self.weights: dict[str, np.ndarray] = {}
         self.follows = np.zeros((5, 5))
 
+    def score(self, text: str, words: list[tuple[int, int]], i: int, j: int) -> tuple[list[str], np.ndarray]:
+        """The features of a segment and its score as each type."""
+        names = features(text, words, i, j)
+        score = sum((self.weights[name] for name in names if name in self.weights), np.zeros(5))
+        if j > i + 1:
+            score[0] = -np.inf
+        return names, score
+
     def scores(self, text: str, words: list[tuple[int, int]]) -> dict[tuple[int, int], tuple[list[str], np.ndarray]]:
-        zero, out = np.zeros(5), {}
-        for i in range(len(words)):
-            for j in range(i + 1, min(len(words), i + MAX_WORDS) + 1):
-                names = features(text, words, i, j)
-                score = sum((self.weights.get(name, zero) for name in names), np.zeros(5))
-                if j > i + 1:
-                    score[0] = -np.inf
-                out[i, j] = names, score
-        return out
+        return {(i, j): self.score(text, words, i, j)
+                for i in range(len(words)) for j in range(i + 1, min(len(words), i + MAX_WORDS) + 1)}
 
     def decode(self, text: str, words: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
         """The best segmentation: (first word, end, type) of every entity."""
-        scores, n = self.scores(text, words), len(words)
-        best, back = np.full((n + 1, 5), -np.inf), {}
+        n = len(words)
+        best, start, earlier = np.full((n + 1, 5), -np.inf), np.zeros((n + 1, 5), np.int64), np.zeros((n + 1, 5), np.int8)
         best[0, 0] = 0
-        for (i, j), (_, score) in sorted(scores.items(), key=lambda x: x[0][1]):
-            into = best[i][:, None] + self.follows + score
-            for kind in range(5):
-                before = int(np.argmax(into[:, kind]))
-                if into[before, kind] > best[j, kind]:
-                    best[j, kind], back[j, kind] = into[before, kind], (i, before)
+        for j in range(1, n + 1):
+            for i in range(max(0, j - MAX_WORDS), j):
+                into = best[i][:, None] + self.follows + self.score(text, words, i, j)[1]
+                before, top = into.argmax(axis=0), into.max(axis=0)
+                better = top > best[j]
+                best[j, better], start[j, better], earlier[j, better] = top[better], i, before[better]
         at, kind, out = n, int(np.argmax(best[n])), []
         while at:
-            i, before = back[at, kind]
+            i, before = int(start[at, kind]), int(earlier[at, kind])
             if kind:
                 out.append((i, at, kind))
             at, kind = i, before
@@ -192,14 +203,12 @@ def find_spans(text: str, field: SpanField) -> tuple[list[Span], list[Span]]:
     base = pattern_spans(text)
     extra = []
     for words in word_sequences(text):
-        for at in range(0, len(words), 200):
-            part = words[at:at + 200]
-            for i, j, kind in field.decode(text, part):
-                a, b = part[i][0], part[j - 1][1]
-                a += len(text[a:b]) - len(text[a:b].lstrip(EDGE))
-                b -= len(text[a:b]) - len(text[a:b].rstrip(EDGE + "."))
-                if a < b and all(b <= s[1] or s[2] <= a for s in base):
-                    extra.append((KINDS[kind - 1], a, b))
+        for i, j, kind in field.decode(text, words):
+            a, b = words[i][0], words[j - 1][1]
+            a += len(text[a:b]) - len(text[a:b].lstrip(EDGE))
+            b -= len(text[a:b]) - len(text[a:b].rstrip(EDGE + "."))
+            if a < b and all(b <= s[1] or s[2] <= a for s in base):
+                extra.append((KINDS[kind - 1], a, b))
     return base, sorted(base + extra, key=lambda s: (KINDS.index(s[0]), s[1]))
 
 
