@@ -31,9 +31,13 @@ def row_hash(docs: DataFrame) -> Column:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group linked by a similarity of 0.8 or more; texts without words stay."""
+    """The document of the smallest doc_id of each group linked by a similarity of 0.8 or more.
+
+    Texts without words stay; of rows alike in doc_id and text one stays.
+    """
     groups = near_duplicates(docs.select(row_hash(docs).alias("doc_id"), "text"), Matching(percent=80))
-    kept = groups.where("kept").select(F.col("doc_id").alias("_row")).distinct()
+    ids = docs.select(row_hash(docs).alias("doc_id"), F.struct(F.col("doc_id").isNull(), "doc_id", row_hash(docs).alias("row")).alias("place"))
+    kept = groups.join(ids, "doc_id").groupBy("component_id").agg(F.min("place")["row"].alias("_row"))
     return docs.withColumn("_row", row_hash(docs)).join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
 
 
