@@ -23,6 +23,7 @@ from packline.plans import (
     display,
     history,
     jobs,
+    misreadings,
     quality,
     records,
     requests,
@@ -314,6 +315,13 @@ def restate_daily_reports(spark: SparkSession, folder: str, *, kept: str | None
     return restatement.read_log(spark, root)
 
 
+def sheet_history(spark: SparkSession, folder: str, *, kept: str | None = None) -> DataFrame:
+    """Apply new exports to the kept tables; return every state of each sheet row and when it held."""
+    t, root = _tables(spark, folder), kept or new_output_dir(spark, "restated")
+    restatement.restate_reports(spark, t.responses, t.exports, root)
+    return restatement.read_history(spark, root)
+
+
 def load_export_files(spark: SparkSession, folder: str) -> DataFrame:
     """Load a folder of export files (CSV with the form's headers) instead of stored tables."""
     return jobs.load_export_files(spark, folder, new_output_dir(spark, "loaded-files"))
@@ -372,3 +380,14 @@ def load_reconciliation(spark: SparkSession, folder: str, *, kept: str | None =
     table = jobs.read_current_table(spark, f"{kept}/records")
     corrections.rows_missing_from(table, records.current_records(t)).write.parquet(f"{out}/missing_rows")
     return corrections.load_reconciliation(t)
+
+
+def misread_dates(spark: SparkSession, folder: str) -> DataFrame:
+    return misreadings.misread_dates(_current(spark, folder))
+
+
+def corrected_daily_tonnes(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the corrected records beside what was typed; return each day's tonnes as reported and corrected."""
+    out = new_output_dir(spark, "corrected")
+    misreadings.corrected_records(_tables(spark, folder)).write.parquet(f"{out}/records")
+    return misreadings.daily_corrections(spark.read.parquet(f"{out}/records"))

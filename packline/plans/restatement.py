@@ -7,7 +7,8 @@ on each, and redoes the reports of those days only.  Below its folder it keeps
 * records: the current records by sheet row, for finding what an export replaces;
 * by_date: the same records partitioned by work_date, for the day and range reports;
 * reports: the daily report's tables, partitioned by month;
-* log: one row per export and changed day, with the day's tonnes before and after.
+* log: one row per export and changed day, with the day's tonnes before and after;
+* changes: what every export changed, from which the sheet's history is read.
 
 Changes and log are written before anything is replaced, and an attempt that was stopped is
 finished by the next run, so a stop at any point loses no restated day.
@@ -148,6 +149,24 @@ def read_log(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/log").join(attempts, "attempt", "left_semi").select(*LOG_COLUMNS)
 
 
+HISTORY_COLUMNS = ["row_no", "export_id", "valid_from", "valid_to", "recorded_at", "work_date", *VALUE_COLUMNS[1:]]
+
+
+def read_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every state of each sheet row with the time over which it held; valid_to is null for the current one.
+
+    A state starts with the export that first showed it and ends where a later one changed any
+    value, so the rows valid at a moment are the sheet as it stood then.
+    """
+    changes = spark.read.parquet(f"{root}/changes").join(
+        spark.read.parquet(f"{root}/started").select("attempt").distinct(), "attempt", "left_semi")
+    before, after = [F.struct(*[F.col(s)[c] for c in VALUE_COLUMNS]) for s in ("before", "after")]
+    new = changes.where(F.col("before").isNull() | ~before.eqNullSafe(after))
+    until = F.lead("exported_at").over(Window.partitionBy("row_no").orderBy("exported_at", "export_id"))
+    return new.select("row_no", "export_id", F.col("exported_at").alias("valid_from"), until.alias("valid_to"), "after.recorded_at",
+                      "after.work_date", *[F.col("after")[c].alias(c) for c in VALUE_COLUMNS[1:]])
+
+
 # ---------------------------------------------------------------- the job
 
 def restate_reports(spark: SparkSession, responses: DataFrame, exports: DataFrame, root: str,
@@ -221,15 +240,23 @@ def _finish(spark: SparkSession, root: str, attempt: str, kg_per_tray: float) ->
     spark.createDataFrame([(attempt,)], "attempt string").write.mode("append").parquet(f"{root}/finished")
 
 
-# DuckDB SQL stating the log after all exports, for the tests; kg_per_tray = 10.
+# DuckDB SQL stating the log and the history after all exports, for the tests; kg_per_tray = 10.
 _STATE = ("{'d': work_date, 't': trays, 'v': {'a': recorded_at, 'b': crew, 'c': product, 'e': size_grade, "
           "'f': quality, 'g': cart_no, 'h': lot, 'i': trays}}")
-RESTATED_DAYS_SQL = f"""
+_SQL_VERSIONS = f"""
 WITH versions AS (
     SELECT {SQL_CLEAN_COLUMNS}, exported_at FROM (
         SELECT *, row_number() OVER (PARTITION BY row_no, export_id ORDER BY ingested_at DESC, {SQL_RAW_TIE_BREAK}) AS copy
-        FROM ({SQL_RAW_WITH_META}) WHERE exported_at IS NOT NULL) WHERE copy = 1),
-changes AS (
+        FROM ({SQL_RAW_WITH_META}) WHERE exported_at IS NOT NULL) WHERE copy = 1)
+"""
+SHEET_HISTORY_SQL = _SQL_VERSIONS + f"""
+, states AS (SELECT *, {_STATE}.v AS now, lag({_STATE}.v) OVER (PARTITION BY row_no ORDER BY exported_at, export_id) AS past FROM versions)
+SELECT row_no, export_id, exported_at AS valid_from, lead(exported_at) OVER (PARTITION BY row_no ORDER BY exported_at, export_id) AS valid_to,
+       recorded_at, work_date, crew, product, size_grade, quality, cart_no, lot, trays
+FROM states WHERE past IS NULL OR now IS DISTINCT FROM past
+"""
+RESTATED_DAYS_SQL = _SQL_VERSIONS + f"""
+, changes AS (
     SELECT export_id, exported_at, {_STATE} AS new,
            lag({_STATE}) OVER (PARTITION BY row_no ORDER BY exported_at, export_id) AS old
     FROM versions),

@@ -12,6 +12,7 @@ from packline.plans import (
     display,
     history,
     jobs,
+    misreadings,
     quality,
     records,
     requests,
@@ -91,6 +92,9 @@ JOBS = {
     "assign_missing_lots": (ep.assign_missing_lots, corrections.MISSING_LOTS_SQL),
     "answer_requests": (ep.answer_requests, answers.ANSWERS_SQL),
     "restate_daily_reports": (ep.restate_daily_reports, restatement.RESTATED_DAYS_SQL),
+    "sheet_history": (ep.sheet_history, restatement.SHEET_HISTORY_SQL),
+    "misread_dates": (ep.misread_dates, misreadings.MISREAD_DATES_SQL),
+    "corrected_daily_tonnes": (ep.corrected_daily_tonnes, misreadings.CORRECTED_DAILY_TONNES_SQL),
     "load_reconciliation": (ep.load_reconciliation, corrections.LOAD_RECONCILIATION_SQL),
 }
 
