@@ -180,7 +180,7 @@ def test_date_spellings_cover_every_parseable_form(spark):
 
 @pytest.mark.parametrize("value, text", [
     (50.0, "50.0"), (12.5, "12.5"), (-10.0, "-10.0"), (1e7, "10000000.0"), (12345678.5, "12345678.5"),
-    (0.0001, "0.0001"), (3636.0, "3636.0"), (0.0, "0.0"), (1e30, "1.0E30"),
+    (0.0001, "0.0001"), (3636.0, "3636.0"), (0.0, "0.0"), (1e30, "1" + "0" * 30 + ".0"),
 ])
 def test_plain_decimal_text(spark, value, text):
     from packline.operators.aggregates import plain_decimal_text
