@@ -15,20 +15,20 @@ from math import comb
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packline.llm.columns import id_and_text
 from packline.llm.graph import components
 from packline.llm.word_hashes import hash_words, plain_words, shingles
-from packline.session import materialize
+from packline.session import join_side_table, materialize
 
 
 @dataclass(frozen=True)
 class Matching:
     """percent: least similarity of a link; bands x rows hashes make a signature, compared
     in batches of batch; miss: posterior probability below which a pair is dropped;
-    star_passes: how often buckets are tied to one member before the rest is paired."""
+    partners: pairs of one set that are verified in one task, about."""
 
     percent: int = 85
     shingle: int = 5
@@ -36,7 +36,7 @@ class Matching:
     rows: int = 5
     batch: int = 25
     miss: float = 1e-6
-    star_passes: int = 2
+    partners: int = 500
 
 
 def least_matches(compared: int, settings: Matching) -> int:
@@ -62,27 +62,27 @@ def signature(items: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
 
 
 def describe(docs: DataFrame, settings: Matching = Matching()) -> DataFrame:
-    """Per document: doc_id, n_shingles, node (a key of its shingle set), signature and bands."""
+    """Per document: doc_id, n_shingles, hash of its text, node (a key of its shingle set), signature and bands."""
     n = settings.bands * settings.rows
     multipliers = np.random.default_rng(1).integers(1, 2**63, n, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            for doc_id, text, place in zip(batch["doc_id"], batch["text"], batch["hash"]):
                 items = shingles(hash_words(plain_words(text)), settings.shingle)
                 if not len(items):
-                    rows.append((doc_id, 0, None, None, None))
+                    rows.append((doc_id, 0, place, None, None, None))
                     continue
                 low = signature(items, multipliers)
                 bands = [int.from_bytes(hashlib.blake2b(part.tobytes() + bytes([k]), digest_size=8).digest(), "little", signed=True)
                          for k, part in enumerate(low.reshape(settings.bands, settings.rows))]
-                rows.append((doc_id, len(items), node_of(items), low.astype("<u2").tobytes(), bands))
-            frame = pd.DataFrame(rows, columns=["doc_id", "n_shingles", "node", "signature", "bands"])
+                rows.append((doc_id, len(items), place, node_of(items), low.astype("<u2").tobytes(), bands))
+            frame = pd.DataFrame(rows, columns=["doc_id", "n_shingles", "hash", "node", "signature", "bands"])
             yield frame.astype({"doc_id": "Int64", "node": "Int64"})
 
-    return id_and_text(docs).mapInPandas(
-        run, "doc_id long, n_shingles long, node long, signature binary, bands array<long>")
+    return id_and_text(docs).withColumn("hash", F.xxhash64("text")).mapInPandas(
+        run, "doc_id long, n_shingles long, hash long, node long, signature binary, bands array<long>")
 
 
 def node_of(items: np.ndarray) -> int:
@@ -90,19 +90,18 @@ def node_of(items: np.ndarray) -> int:
 
 
 def shingle_sets(docs: DataFrame, wanted: DataFrame, settings: Matching) -> DataFrame:
-    """node and items (its shingle set) of the wanted classes (doc_id of one member, node)."""
+    """node and items (its shingle set) of the wanted classes (node, and the place of one member)."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for node, text in zip(batch["node"], batch["text"]):
-                items = shingles(hash_words(plain_words(text)), settings.shingle)
-                if len(items) and node_of(items) == node:  # else another row with the same doc_id
-                    rows.append((node, items.view(np.int64)))
+            rows = [(node, shingles(hash_words(plain_words(text)), settings.shingle).view(np.int64))
+                    for node, text in zip(batch["node"], batch["text"])]
             yield pd.DataFrame(rows, columns=["node", "items"])
 
-    texts = id_and_text(docs).join(wanted.select("doc_id", "node"), "doc_id")
+    wanted = wanted.select("node", "place.*").toDF("node", "id", "hash")
+    same_row = F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("hash"))
+    texts = join_side_table(id_and_text(docs), wanted, same_row).select("node", "text")
     return texts.mapInPandas(run, "node long, items array<long>").groupBy("node").agg(
-        F.first("items").alias("items"))
+        F.first("items").alias("items"))  # repeated rows give equal sets
 
 
 def still_likely(settings: Matching):
@@ -130,65 +129,105 @@ def similar_pairs(pairs: DataFrame, classes: DataFrame, sets: DataFrame, setting
     for side in ("a", "b"):
         pairs = pairs.join(classes.select(
             F.col("node").alias(side), F.col("signature").alias(f"signature_{side}")), side)
-    pairs = pairs.where(likely("signature_a", "signature_b")).select("a", "b")
-    for side in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("items").alias(f"items_{side}")), side)
+    pairs = materialize(pairs.where(likely("signature_a", "signature_b")).select("a", "b"))
+    # A node with many partners is dealt over several tasks, each with a copy of its set.
+    copies = pairs.groupBy("b").agg(F.ceil(F.count("*") / settings.partners).alias("copies"))
+    pairs = pairs.join(copies, "b").withColumn("copy", F.pmod(F.xxhash64("a"), "copies")).drop("copies")
+    left = sets.select(F.col("node").alias("a"), F.col("items").alias("items_a"))
+    right = sets.select(F.col("node").alias("b"), F.col("items").alias("items_b")).join(copies, "b").select(
+        "b", "items_b", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1)).alias("copy"))
+    pairs = pairs.join(left, "a").join(right, ["b", "copy"])
     shared = F.size(F.array_intersect("items_a", "items_b"))
     union = F.size("items_a") + F.size("items_b") - shared
     return pairs.where(100 * shared >= settings.percent * union).select("a", "b")
 
 
-def linkable(members: DataFrame, sets: DataFrame, settings: Matching) -> DataFrame:
-    """Nodes of which other members share enough shingles for a link, with the share.
+def close_in_size(a: str, b: str, settings: Matching) -> Column:
+    """Whether sets of these sizes can be similar enough."""
+    return 100 * F.least(a, b) >= settings.percent * F.greatest(a, b)
+
+
+def hub_pairs(groups: DataFrame, settings: Matching) -> DataFrame:
+    """At most one pair (a, b) for every node: with the greatest of the first members of its groups.
+
+    First is the member with the smallest share of shingles to itself, where that is known:
+    the text that the others of a group were made from.
+    """
+    hubs = groups.groupBy("key").agg(F.max(F.struct("shared", "node", "n", "component")).alias("hub")).select(
+        "key", F.struct("hub.shared", "hub.node").alias("b"), F.col("hub.n").alias("hub_n"),
+        F.col("hub.component").alias("hub_component"))
+    return groups.join(hubs, "key").where(
+        (F.col("component") != F.col("hub_component")) & close_in_size("n", "hub_n", settings)).groupBy(
+        F.col("node").alias("a")).agg(F.max("b")["node"].alias("b"))
+
+
+def rare_shingles(nodes: DataFrame, sets: DataFrame, settings: Matching) -> DataFrame:
+    """Groups (key, node, n, component, shared, at) of the nodes that hold a shingle among their rarest.
 
-    A set of which less than percent occurs in any other set cannot be that similar to one.
+    With the shingles of all sets in one order, two sets of the wanted similarity must share
+    one of their first n - percent * n + 1.  The rarest come first, so sets that have a few
+    shingles to themselves meet nobody.  shared: share of the set that others hold too; at: the shingle's place in it.
     """
-    items = members.select("node").distinct().join(sets, "node").select(
-        "node", F.size("items").alias("n"), F.explode("items").alias("item"))
-    common = items.groupBy("item").count().where("count > 1").select("item")
-    shared = items.join(common, "item").groupBy("node").agg((F.count("*") / F.first("n")).alias("share"))
-    return shared.where(F.col("share") >= settings.percent / 100)
+    items = nodes.join(sets, "node").select("node", "component", F.size("items").alias("n"), F.explode("items").alias("key"))
+    counts = items.groupBy("key").count().where("count > 1")
+    shared = items.join(counts, "key").groupBy("node", "component", "n").agg(
+        F.sort_array(F.collect_list(F.struct("count", "key"))).alias("shared"))  # no longer than a text
+    alone = F.col("n") - F.size("shared")
+    first = F.floor(F.col("n") * (100 - settings.percent) / 100).cast("int") + 1
+    return shared.select("node", "component", "n", alone.alias("alone"), F.posexplode(
+        F.slice("shared", 1, F.greatest(F.lit(0), first - alone)))).select(
+        F.col("col.key").alias("key"), "node", "n", "component", (1 - F.col("alone") / F.col("n")).alias("shared"),
+        (F.col("alone") + F.col("pos")).alias("at"))
+
+
+def all_pairs(groups: DataFrame, settings: Matching) -> DataFrame:
+    """The pairs (a, b) of nodes that share a rare shingle and may still be similar enough.
+
+    What two sets can share is bounded by what follows their first common shingle.
+    """
+    left, right = (groups.select("key", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "n", "component", "at")])
+                   for side in ("a", "b"))
+    most = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
+    return left.join(right, "key").where(
+        (F.col("node_a") < F.col("node_b")) & (F.col("component_a") != F.col("component_b"))
+        & close_in_size("n_a", "n_b", settings)
+        & ((100 + settings.percent) * most >= settings.percent * (F.col("n_a") + F.col("n_b")))).select(
+        F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+
+
+def open_groups(groups: DataFrame, tied: DataFrame) -> DataFrame:
+    """The groups that span several components, with the component of each member."""
+    groups = groups.drop("component").join(tied, "node", "left").withColumn(
+        "component", F.coalesce("component", "node"))
+    split = groups.groupBy("key").agg(
+        F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key")
+    return materialize(groups.join(split, "key"))
 
 
 def link_classes(docs: DataFrame, classes: DataFrame, settings: Matching) -> DataFrame:
     """node and component of every class that is linked with another.
 
-    Buckets of the bands are first tied to one member each.  Buckets that then still span
-    several components lose the sets that cannot be linked, are tied again to their most
-    shared member, and in the end all their pairs across components are verified.
+    Members of a band's bucket are first compared with one of them, which ties large groups of
+    near copies together.  Sets in buckets that still span several components are compared
+    where they share one of their rarest shingles, again with one member first.
     """
-    members = classes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
-    crowded = members.groupBy("bucket").count().where("count > 1").select("bucket")
-    members = materialize(members.join(crowded, "bucket"))
-    wanted = members.select("node").distinct().join(classes.select("node", "doc_id"), "node")
-    sets = materialize(shingle_sets(docs, wanted, settings))
-    members = members.withColumn("component", F.col("node")).withColumn("share", F.lit(0.0))
+    members = classes.select("node", F.col("n_shingles").alias("n"), F.col("node").alias("component"), F.lit(0.0).alias("shared"),
+                             F.explode("bands").alias("key"))
+    crowded = members.groupBy("key").count().where("count > 1").select("key")
+    groups = materialize(members.join(crowded, "key"))
+    sets = materialize(shingle_sets(docs, groups.select("node").distinct().join(classes, "node"), settings))
     links = tied = None
-    for step in range(settings.star_passes + 1):
-        if step < settings.star_passes:
-            chosen = members.groupBy("bucket").agg(F.max(F.struct("share", "node", "n_shingles", "component")).alias("c"))
-            chosen = chosen.select("bucket", F.col("c.node").alias("other"), F.col("c.n_shingles").alias("n"),
-                                   F.col("c.component").alias("tied_to"))
-        else:
-            chosen = members.select("bucket", F.col("node").alias("other"), F.col("n_shingles").alias("n"),
-                                    F.col("component").alias("tied_to"))
-        small, large = F.least("n", "n_shingles"), F.greatest("n", "n_shingles")
-        pairs = members.join(chosen, "bucket").where(
-            (F.col("component") != F.col("tied_to")) & (100 * small >= settings.percent * large)).select(
-            F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+    for step in ("buckets", "shingles", "pairs"):
+        if step == "shingles":
+            groups = open_groups(rare_shingles(groups.select("node", "component").distinct(), sets, settings), tied)
+        pairs = all_pairs(groups, settings) if step == "pairs" else hub_pairs(groups, settings)
         found = similar_pairs(pairs, classes, sets, settings)
         links = materialize(found if links is None else links.union(found))
         tied = components(links)
-        if step == settings.star_passes:
+        if step == "pairs":
             break
-        members = members.drop("component").join(tied, "node", "left").withColumn(
-            "component", F.coalesce("component", "node"))
-        split = members.groupBy("bucket").agg(
-            F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("bucket")
-        members = materialize(members.join(split, "bucket"))
-        if step == 0:
-            members = materialize(members.drop("share").join(linkable(members, sets, settings), "node"))
-        if members.isEmpty():
+        groups = open_groups(groups, tied)
+        if groups.isEmpty():
             break
     return tied
 
@@ -202,7 +241,7 @@ def near_duplicates(docs: DataFrame, settings: Matching = Matching()) -> DataFra
     """
     described = materialize(describe(docs, settings))
     classes = materialize(described.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
+        F.min("doc_id").alias("doc_id"), F.max(F.struct("doc_id", "hash")).alias("place"), F.first("n_shingles").alias("n_shingles"),
         F.first("signature").alias("signature"), F.first("bands").alias("bands")))
     tied = link_classes(docs, classes, settings)
     named = classes.select("node", "doc_id").join(tied, "node", "left").select(

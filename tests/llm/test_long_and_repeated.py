@@ -1,6 +1,7 @@
 """Very long words, repeated rows and typed end marks, on texts invented for the tests."""
 
 import os
+import random
 import time
 from collections import Counter
 
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from packline.llm import packing, personal_data
+from packline.llm import near_duplicates, packing, personal_data
 from tests.llm.test_operators import prose
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -56,3 +57,21 @@ def test_near_duplicate_stage_with_missing_and_repeated_ids(spark):
     assert kept.columns == docs.columns
     texts = Counter(r["text"].removesuffix(" more") for r in kept.collect())
     assert texts == Counter([one, two, prose(23, 90, 2), ""])
+
+
+def test_near_duplicates_in_a_large_group_equal_all_pairs(spark):
+    """Copies of one text, each changed in a few words, most of them as far apart as a link allows."""
+    pick, base, other = random.Random(5), prose(31, 150, 2).split(), prose(32, 150, 2)
+    rows = [(k, " ".join(prose(1000 * k + j, 1, 2) if pick.random() < 0.02 else w for j, w in enumerate(base))) for k in range(10, 130)]
+    rows += [(5, other), (None, other + " more"), (None, other + " again"), (None, prose(33, 60, 2)), (None, prose(33, 60, 2) + " x")]
+    words = [text.split() for _, text in rows]
+    sets = [{tuple(w[k:k + 5]) for k in range(len(w) - 4)} for w in words]
+    group = list(range(len(rows)))
+    for a in range(len(rows)):
+        for b in range(a):
+            if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                group = [group[b] if g == group[a] else g for g in group]
+    least = {g: min((i for (i, _), h in zip(rows, group) if h == g and i is not None), default=None) for g in group}
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.component_id) for r in got) == Counter((i, least[g]) for (i, _), g in zip(rows, group))
+    assert 2 < len(set(group)) < 120
