@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from packline.llm import near_duplicates, packing, personal_data
+from packline.llm import decontamination, near_duplicates, packing, personal_data
 from tests.llm.test_operators import prose
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -75,3 +75,11 @@ def test_near_duplicates_in_a_large_group_equal_all_pairs(spark):
     got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert Counter((r.doc_id, r.component_id) for r in got) == Counter((i, least[g]) for (i, _), g in zip(rows, group))
     assert 2 < len(set(group)) < 120
+
+
+def test_shared_words_bound_the_common_subsequence():
+    pick = random.Random(6)
+    for _ in range(200):
+        a, b = ([pick.randrange(6) for _ in range(pick.randrange(1, 25))] for _ in range(2))
+        most = decontamination.shared_words(a, Counter(b))
+        assert most == (Counter(a) & Counter(b)).total() >= decontamination.common_subsequence(np.array(a), b)
