@@ -74,7 +74,6 @@ def _cleaned_batch(spark: SparkSession, batch: DataFrame, batch_id: int, exports
         if last is not None:
             waited = True
             rows = rows.unionByName(waiting.where(F.col("batch_id") == last).select(*columns))
-    rows = materialize(rows)
     unknown = rows.join(registry.select("export_id"), "export_id", "left_anti")
     if waited or not unknown.isEmpty():
         # A row without an export number marks that a batch left nothing waiting.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from packline import streaming
 from packline.plans import jobs
 from tests.golden import golden_tables
 
@@ -18,3 +19,17 @@ def test_merge_copies_only_the_list_of_exports(spark, tmp_path):
     tables, before = golden_tables(spark), copies(spark)
     jobs.merge_exports(spark, tables.responses, tables.exports, str(tmp_path / "table"), str(tmp_path / "applied"))
     assert copies(spark) - before == 1
+
+
+def _run_stream(spark, tmp_path, start) -> int:
+    """Copies left by a stream that reads the golden rows in one batch."""
+    tables = golden_tables(spark)
+    tables.responses.coalesce(1).write.parquet(str(tmp_path / "landing"))
+    before = copies(spark)
+    start(spark, streaming.response_stream(spark, str(tmp_path / "landing")), tables.exports,
+          str(tmp_path / "state"), str(tmp_path / "progress")).awaitTermination()
+    return copies(spark) - before
+
+
+def test_current_records_stream_copies_no_rows(spark, tmp_path):
+    assert _run_stream(spark, tmp_path, streaming.start_current_records_stream) == 0
