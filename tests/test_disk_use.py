@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from packline import streaming
-from packline.plans import jobs
+from packline.plans import jobs, restatement
 from tests.golden import golden_tables
 
 
@@ -33,3 +33,9 @@ def _run_stream(spark, tmp_path, start) -> int:
 
 def test_current_records_stream_copies_no_rows(spark, tmp_path):
     assert _run_stream(spark, tmp_path, streaming.start_current_records_stream) == 0
+
+
+def test_restatement_copies_only_exports_and_days(spark, tmp_path):
+    tables, before = golden_tables(spark), copies(spark)
+    restatement.restate_reports(spark, tables.responses, tables.exports, str(tmp_path / "kept"))
+    assert copies(spark) - before == 2
