@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
+from packline import entrypoints as ep
 from packline import streaming
 from packline.plans import jobs, restatement
 from tests.golden import golden_tables
@@ -39,3 +42,19 @@ def test_restatement_copies_only_exports_and_days(spark, tmp_path):
     tables, before = golden_tables(spark), copies(spark)
     restatement.restate_reports(spark, tables.responses, tables.exports, str(tmp_path / "kept"))
     assert copies(spark) - before == 2
+
+
+REPORTS = [
+    "daily_kpis",
+]
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_reports_on_few_days_do_not_shuffle_the_history(spark, data_dir, name):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a history of any size
+    try:
+        plan = getattr(ep, name)(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    joins = [line for line in plan.splitlines() if "LeftSemi" in line]
+    assert joins and all("BroadcastHashJoin" in line for line in joins)
