@@ -8,6 +8,7 @@ import pytest
 
 from packline import entrypoints as ep
 from packline import streaming
+from packline.operators.cleaning import with_export_meta
 from packline.plans import jobs, restatement
 from tests.golden import golden_tables
 
@@ -44,6 +45,13 @@ def test_restatement_copies_only_exports_and_days(spark, tmp_path):
     assert copies(spark) - before == 2
 
 
+def test_changes_of_sheet_rows_are_found_in_one_shuffle(spark):
+    tables = golden_tables(spark)
+    rows = jobs.with_versions(with_export_meta(tables.responses, tables.exports), 10.0)
+    changes = restatement.sheet_changes(rows.where("false"), rows)
+    assert changes._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 REPORTS = [
     "daily_kpis",
 ]
