@@ -28,7 +28,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from packline.functions import tonnes_of
 from packline.operators.cleaning import export_meta
-from packline.operators.versions import latest_versions
 from packline.plans import daily
 from packline.plans.jobs import (
     DEFAULT_BLOCK_ROWS,
@@ -40,7 +39,7 @@ from packline.plans.jobs import (
 )
 from packline.plans.quality import late_rows
 from packline.schema import DEFAULT_KG_PER_TRAY, RESPONSES_SCHEMA
-from packline.session import join_side_table, materialize, shared_dir
+from packline.session import join_side_table, materialize
 from packline.sources.sinks import write_partitioned
 
 # The export registry: a table, or a function that reads it anew for every batch.
@@ -156,12 +155,10 @@ def _recompute_days(spark: SparkSession, table_path: str, days: list, out_path:
     if not days:
         return
     current = read_current_table(spark, table_path).where(F.col("work_date").isin(days))
-    fresh = aggregate(current)
+    fresh = materialize(aggregate(current))
     day_rows = spark.createDataFrame([(d,) for d in days], _DATES_SCHEMA)
     missing = day_rows.join(fresh.select("work_date").distinct(), "work_date", "left_anti")
-    result = fresh.unionByName(tombstone(missing))
-    shared_dir(spark)
-    write_partitioned(result.checkpoint(eager=True), out_path, ["work_date"])
+    write_partitioned(fresh.unionByName(tombstone(missing)), out_path, ["work_date"])
 
 
 def _kpis_with_count(records: DataFrame, kg_per_tray: float) -> DataFrame:
@@ -203,11 +200,7 @@ def _start_day_table_stream(spark: SparkSession, responses: DataFrame, exports:
     log_path = f"{state_path}/touched_days"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        shared_dir(spark)
-        incoming = latest_versions(
-            _cleaned_batch(spark, batch, batch_id, exports, f"{state_path}/waiting", kg_per_tray),
-            tie_break=("source",),
-        ).checkpoint(eager=True)
+        incoming = _cleaned_batch(spark, batch, batch_id, exports, f"{state_path}/waiting", kg_per_tray)
         days = _touched_dates(spark, incoming, table_path, log_path, batch_id, block_rows)
         upsert_current(spark, incoming, table_path, block_rows)
         _recompute_days(spark, table_path, days, out_path, aggregate, tombstone)
