@@ -52,7 +52,7 @@ def test_changes_of_sheet_rows_are_found_in_one_shuffle(spark):
     assert changes._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
 
 
-@pytest.mark.parametrize("start", [streaming.start_daily_kpis_stream])
+@pytest.mark.parametrize("start", [streaming.start_daily_kpis_stream, streaming.start_lot_tonnes_stream])
 def test_day_table_streams_copy_only_the_days_totals(spark, tmp_path, start):
     assert _run_stream(spark, tmp_path, start) == 1
 
