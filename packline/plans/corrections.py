@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from packline.functions import parse_recorded_at, strip_whitespace
 from packline.functions.parsing import RECORDED_AT_FORMAT
-from packline.operators.cleaning import clean_rows
-from packline.plans.records import SQL_PARSED_TIME, SQL_WITH_CURRENT, current_raw, sql_strip
+from packline.operators.cleaning import cleaned_columns
+from packline.operators.versions import latest_versions
+from packline.plans.records import SQL_PARSED_TIME, SQL_WITH_CURRENT, current_raw, current_records, sql_strip
 from packline.schema import DEFAULT_KG_PER_TRAY, MISSING_COLUMN_VALUE
 from packline.session import join_side_table, materialize
 from packline.sources.tables import Tables
@@ -60,20 +61,28 @@ def _recovered(formats: Sequence[str]) -> Column:
     return F.coalesce(*[F.when(t.isNotNull(), F.struct(t.alias("time"), F.lit(f).alias("format"))) for t, f in reads])
 
 
-def recovered_times(tables: Tables, formats: Sequence[str] = TIME_FORMATS) -> DataFrame:
-    """Current records whose time misses the standard format but fits one of the given ones."""
-    failed = current_raw(tables).where(parse_recorded_at("recorded_at").isNull())
-    return failed.select("row_no", _recovered(formats).alias("found")).where("found is not null").select(
-        "row_no", F.col("found.time").alias("recorded_at"), F.to_date("found.time").alias("work_date"), "found.format")
+def recovered_time(formats: Sequence[str] = TIME_FORMATS) -> Column:
+    """Time and format that a raw row's time text fits where it misses the standard format, else null."""
+    return F.when(parse_recorded_at("recorded_at").isNull(), _recovered(formats))
 
 
 def records_with_recovered_times(tables: Tables, formats: Sequence[str] = TIME_FORMATS,
                                  kg_per_tray: float = DEFAULT_KG_PER_TRAY) -> DataFrame:
-    """All current records, with times read under the further formats where the standard fails."""
-    standard = F.date_format(_recovered(formats)["time"], RECORDED_AT_FORMAT)
-    text = F.when(parse_recorded_at("recorded_at").isNull(), F.coalesce(standard, "recorded_at")).otherwise(
-        F.col("recorded_at"))
-    return clean_rows(current_raw(tables).withColumn("recorded_at", text), kg_per_tray)
+    """All current records, with times read under the further formats where the standard fails.
+
+    recovered_at and time_format say what was read so; they are null for other records.
+    """
+    rows = current_raw(tables).withColumn("found", recovered_time(formats))
+    text = F.coalesce(F.date_format("found.time", RECORDED_AT_FORMAT), "recorded_at")
+    return rows.withColumn("recorded_at", text).select(
+        *cleaned_columns(kg_per_tray), F.col("found.time").alias("recovered_at"), F.col("found.format").alias("time_format"))
+
+
+def recovered_times(records: DataFrame) -> DataFrame:
+    """Of the records from records_with_recovered_times, those whose time was read under a further format."""
+    return records.where("time_format is not null").select(
+        "row_no", F.col("recovered_at").alias("recorded_at"), F.to_date("recovered_at").alias("work_date"),
+        F.col("time_format").alias("format"))
 
 
 # ---------------------------------------------------------------- names
@@ -145,9 +154,10 @@ def load_reconciliation(tables: Tables) -> DataFrame:
     known = tables.exports.select("export_id", F.lit(True).alias("registered"))
     rows = tables.responses.groupBy("export_id", "row_no").agg(F.count("*").alias("copies")).groupBy("export_id").agg(
         F.sum("copies").alias("loaded"), F.count("*").alias("sheet_rows"))
-    registered_rows = tables.responses.join(known.select("export_id"), "export_id", "left_semi")
-    current = current_raw(Tables(registered_rows, tables.exports, tables.discharge, tables.requests)).groupBy(
-        "export_id").agg(F.count("*").alias("current"))
+    # Copies that tie on export and load time are of one export, so their texts need no comparing.
+    versions = join_side_table(tables.responses.select("row_no", "export_id", "ingested_at"),
+                               tables.exports.select("export_id", "exported_at"), "export_id")
+    current = latest_versions(versions, tie_break=()).groupBy("export_id").agg(F.count("*").alias("current"))
     counts = known.join(rows, "export_id", "full").join(current, "export_id", "left").select(
         "export_id", F.coalesce("registered", F.lit(False)).alias("registered"),
         *[F.coalesce(c, F.lit(0)).alias(c) for c in ("loaded", "sheet_rows", "current")])
@@ -159,9 +169,14 @@ def load_reconciliation(tables: Tables) -> DataFrame:
         "current")
 
 
-def rows_missing_from(kept: DataFrame, records: DataFrame) -> DataFrame:
-    """Current records whose sheet row a kept table of current records lacks."""
-    return records.join(kept.select("row_no"), "row_no", "left_anti")
+def rows_missing_from(kept: DataFrame, tables: Tables) -> DataFrame:
+    """Current records whose sheet row a kept table of current records lacks.
+
+    Row numbers are compared first, so that only missing rows have their versions ranked.
+    """
+    missing = materialize(tables.responses.select("row_no").distinct().join(kept.select("row_no"), "row_no", "left_anti"))
+    versions = join_side_table(tables.responses, missing, "row_no", "left_semi")
+    return current_records(Tables(versions, tables.exports, tables.discharge, tables.requests))
 
 
 # DuckDB SQL stating each result, for the tests; kg_per_tray = 10.

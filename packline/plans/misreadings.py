@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from packline.functions import strip_whitespace, tonnes_of
 from packline.functions.parsing import trays_parse_failed
 from packline.operators.cleaning import cleaned_columns
-from packline.plans.corrections import RECOVERED_TIMES_SQL, recovered_times
+from packline.plans.corrections import RECOVERED_TIMES_SQL, recovered_time
 from packline.plans.records import SQL_TRAYS_OK, SQL_WITH_CURRENT, current_raw, sql_strip
 from packline.schema import DEFAULT_KG_PER_TRAY
 from packline.session import join_side_table, materialize
@@ -69,11 +69,11 @@ def corrected_records(tables: Tables, kg_per_tray: float = DEFAULT_KG_PER_TRAY)
     typed = [F.col("recorded_at").alias("time_text"), F.col("trays").alias("trays_text")]
     failed = trays_parse_failed("trays")
     records = materialize(current_raw(tables).select(
-        *cleaned_columns(kg_per_tray), *typed, F.when(failed, count_in_text(F.col("trays"))).alias("recounted")))
-    dates = misread_dates(records).select("row_no", F.to_date("corrected_at").alias("right_date")).union(
-        recovered_times(tables).select("row_no", "work_date"))
-    return records.join(dates, "row_no", "left").withColumns({
-        "right_date": F.coalesce("right_date", "work_date"), "right_trays": F.coalesce("recounted", "trays")})
+        *cleaned_columns(kg_per_tray), *typed, F.when(failed, count_in_text(F.col("trays"))).alias("recounted"),
+        F.to_date(recovered_time()["time"]).alias("recovered")))
+    dates = materialize(misread_dates(records).select("row_no", F.to_date("corrected_at").alias("right_date")))
+    return join_side_table(records, dates, "row_no", "left").withColumns({
+        "right_date": F.coalesce("right_date", "recovered", "work_date"), "right_trays": F.coalesce("recounted", "trays")}).drop("recovered")
 
 
 def daily_corrections(corrected: DataFrame, kg_per_tray: float = DEFAULT_KG_PER_TRAY) -> DataFrame:

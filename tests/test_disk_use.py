@@ -71,3 +71,8 @@ def test_reports_on_few_days_do_not_shuffle_the_history(spark, data_dir, name):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     joins = [line for line in plan.splitlines() if "LeftSemi" in line]
     assert joins and all("BroadcastHashJoin" in line for line in joins)
+
+
+def test_reconciliation_shuffles_no_texts(spark, data_dir):
+    plan = ep.load_reconciliation(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "recorded_at" not in plan
