@@ -76,3 +76,9 @@ def test_reports_on_few_days_do_not_shuffle_the_history(spark, data_dir, name):
 def test_reconciliation_shuffles_no_texts(spark, data_dir):
     plan = ep.load_reconciliation(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "recorded_at" not in plan
+
+
+@pytest.mark.parametrize("name", ["misread_dates"])
+def test_records_that_serve_several_steps_are_ranked_once(spark, data_dir, name):
+    plan = getattr(ep, name)(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" not in plan
