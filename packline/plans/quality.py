@@ -30,7 +30,7 @@ from packline.plans.records import (
     sql_strip,
 )
 from packline.schema import PLANT_TIME_ZONE, TEXT_COLUMNS
-from packline.session import join_side_table
+from packline.session import join_side_table, materialize
 from packline.sources.exports import header_check
 from packline.sources.tables import Tables
 
@@ -214,9 +214,10 @@ def tray_typo_candidates(records: DataFrame, kg_per_tray: float = 10.0) -> DataF
     """
     # Counts beyond 1e15 are not whole-number text any more; they stay out
     # rather than overflowing the cast to a whole number.
-    whole = records.where(
+    # Kept, since both the medians and the flags need them.
+    whole = materialize(records.where(
         (F.col("trays") > 0) & (F.col("trays") < F.lit(1e15)) & (F.col("trays") == F.floor("trays"))
-    )
+    ).select("row_no", "export_id", "work_date", "crew", "product", "lot", "trays"))
     medians = whole.groupBy("product").agg(
         F.percentile_approx("trays", 0.5, 1000).alias("typical_trays")
     )
