@@ -78,7 +78,7 @@ def test_reconciliation_shuffles_no_texts(spark, data_dir):
     assert "recorded_at" not in plan
 
 
-@pytest.mark.parametrize("name", ["misread_dates", "tray_typo_candidates"])
+@pytest.mark.parametrize("name", ["misread_dates", "tray_typo_candidates", "recovered_times"])
 def test_records_that_serve_several_steps_are_ranked_once(spark, data_dir, name):
     plan = getattr(ep, name)(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" not in plan
