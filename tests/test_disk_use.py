@@ -9,7 +9,7 @@ import pytest
 from packline import entrypoints as ep
 from packline import streaming
 from packline.operators.cleaning import with_export_meta
-from packline.plans import jobs, restatement
+from packline.plans import corrections, jobs, restatement
 from tests.golden import golden_tables
 
 
@@ -82,3 +82,8 @@ def test_reconciliation_shuffles_no_texts(spark, data_dir):
 def test_records_that_serve_several_steps_are_ranked_once(spark, data_dir, name):
     plan = getattr(ep, name)(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" not in plan
+
+
+def test_corrected_tonnes_rank_records_once(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(corrections, "current_raw", None)  # the second ranking came from there
+    assert ep.corrected_daily_tonnes(spark, f"{data_dir}/sf0.001").count() > 0
