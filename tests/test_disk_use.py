@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import DataFrame
 
 from packline import entrypoints as ep
 from packline import streaming
@@ -87,3 +88,16 @@ def test_records_that_serve_several_steps_are_ranked_once(spark, data_dir, name)
 def test_corrected_tonnes_rank_records_once(spark, data_dir, monkeypatch):
     monkeypatch.setattr(corrections, "current_raw", None)  # the second ranking came from there
     assert ep.corrected_daily_tonnes(spark, f"{data_dir}/sf0.001").count() > 0
+
+
+@pytest.mark.parametrize("name, module, step", [("standardise_names", corrections, "standard_names")])
+def test_jobs_pass_ranked_records_to_their_steps(spark, data_dir, monkeypatch, name, module, step):
+    plans, run = [], getattr(module, step)
+
+    def noted(*args):
+        plans.extend(a._jdf.queryExecution().executedPlan().toString() for a in args if isinstance(a, DataFrame))
+        return run(*args)
+
+    monkeypatch.setattr(module, step, noted)
+    getattr(ep, name)(spark, f"{data_dir}/sf0.001")
+    assert plans and not any("WindowGroupLimit" in plan for plan in plans)
