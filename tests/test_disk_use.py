@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from packline import entrypoints as ep
 from packline import streaming
 from packline.operators.cleaning import with_export_meta
-from packline.plans import corrections, jobs, restatement
+from packline.plans import answers, corrections, jobs, restatement
 from tests.golden import golden_tables
 
 
@@ -90,7 +90,7 @@ def test_corrected_tonnes_rank_records_once(spark, data_dir, monkeypatch):
     assert ep.corrected_daily_tonnes(spark, f"{data_dir}/sf0.001").count() > 0
 
 
-@pytest.mark.parametrize("name, module, step", [("standardise_names", corrections, "standard_names")])
+@pytest.mark.parametrize("name, module, step", [("standardise_names", corrections, "standard_names"), ("answer_requests", answers, "answer_requests")])
 def test_jobs_pass_ranked_records_to_their_steps(spark, data_dir, monkeypatch, name, module, step):
     plans, run = [], getattr(module, step)
 
