@@ -61,6 +61,7 @@ def test_day_table_streams_copy_only_the_days_totals(spark, tmp_path, start):
 REPORTS = [
     "daily_kpis",
     "crew_product_crosstab",
+    "lot_product_crosstab",
 ]
 
 
