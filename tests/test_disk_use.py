@@ -62,6 +62,7 @@ REPORTS = [
     "daily_kpis",
     "crew_product_crosstab",
     "lot_product_crosstab",
+    "activity_timeline",
 ]
 
 
