@@ -63,6 +63,7 @@ REPORTS = [
     "crew_product_crosstab",
     "lot_product_crosstab",
     "activity_timeline",
+    "lot_detail",
 ]
 
 
