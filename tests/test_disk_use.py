@@ -64,6 +64,7 @@ REPORTS = [
     "lot_product_crosstab",
     "activity_timeline",
     "lot_detail",
+    "crew_trend_by_day",
 ]
 
 
