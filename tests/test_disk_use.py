@@ -65,6 +65,7 @@ REPORTS = [
     "activity_timeline",
     "lot_detail",
     "crew_trend_by_day",
+    "daily_trend",
 ]
 
 
