@@ -66,6 +66,7 @@ REPORTS = [
     "lot_detail",
     "crew_trend_by_day",
     "daily_trend",
+    "trend_display",
 ]
 
 
