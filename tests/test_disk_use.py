@@ -67,6 +67,7 @@ REPORTS = [
     "crew_trend_by_day",
     "daily_trend",
     "trend_display",
+    "lot_product_series",
 ]
 
 
