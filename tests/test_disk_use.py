@@ -68,6 +68,7 @@ REPORTS = [
     "daily_trend",
     "trend_display",
     "lot_product_series",
+    "crew_product_series",
 ]
 
 
