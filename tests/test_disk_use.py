@@ -69,6 +69,7 @@ REPORTS = [
     "trend_display",
     "lot_product_series",
     "crew_product_series",
+    "kpi_display",
 ]
 
 
