@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from packline import entrypoints as ep
 from packline import streaming
 from packline.operators.cleaning import with_export_meta
-from packline.plans import answers, corrections, jobs, restatement
+from packline.plans import answers, corrections, jobs, records, restatement
 from tests.golden import golden_tables
 
 
@@ -111,3 +111,17 @@ def test_jobs_pass_ranked_records_to_their_steps(spark, data_dir, monkeypatch, n
     monkeypatch.setattr(module, step, noted)
     getattr(ep, name)(spark, f"{data_dir}/sf0.001")
     assert plans and not any("WindowGroupLimit" in plan for plan in plans)
+
+
+RANKING = [
+    "misread_dates",
+]
+
+
+@pytest.mark.parametrize("name", RANKING)
+def test_only_repeated_or_chosen_rows_are_ranked(spark, data_dir, monkeypatch, name):
+    ranked, rank = [], records.latest_versions
+    monkeypatch.setattr(records, "latest_versions", lambda rows: ranked.append(rows) or rank(rows))
+    getattr(ep, name)(spark, f"{data_dir}/sf0.001")
+    history = spark.read.parquet(f"{data_dir}/sf0.001/form_responses.parquet").count()
+    assert ranked and all(rows.count() < history / 4 for rows in ranked)
