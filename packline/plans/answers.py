@@ -107,11 +107,13 @@ def answer_requests(spark: SparkSession, requests: DataFrame, records: DataFrame
 
     scope = F.when(F.col("all_history"), WHOLE_HISTORY).otherwise(F.col("day").cast("string"))
     listings = materialize(of("listing").select(scope.alias("scope")).distinct())
-    whole = F.lit(not listings.where(F.col("scope") == WHOLE_HISTORY).isEmpty())
     one_day = listings.where(F.col("scope") != WHOLE_HISTORY).select(F.col("scope").cast("date").alias("work_date"), "scope")
-    scopes = F.filter(F.array("scope", F.when(whole, F.lit(WHOLE_HISTORY))), lambda s: s.isNotNull())
-    write_partitioned(records.select(*LISTING_COLUMNS).join(one_day, "work_date", "left").select(
-        *LISTING_COLUMNS, F.explode(scopes).alias("scope")), f"{out_dir}/listings", "scope")
+    write_partitioned(records.select(*LISTING_COLUMNS).join(F.broadcast(one_day), "work_date").select(
+        *LISTING_COLUMNS, "scope"), f"{out_dir}/listings", "scope")
+    if not listings.where(F.col("scope") == WHOLE_HISTORY).isEmpty():
+        # One partition, so the records are written by the tasks that read them.
+        records.select(*LISTING_COLUMNS, F.lit(WHOLE_HISTORY).alias("scope")).write.mode("append").partitionBy(
+            "scope").parquet(f"{out_dir}/listings")
 
     by_scope = _totals(cells, "work_date").withColumn("scope", F.explode(F.array(
         F.col("work_date").cast("string"), F.lit(WHOLE_HISTORY))))

@@ -113,6 +113,13 @@ def test_jobs_pass_ranked_records_to_their_steps(spark, data_dir, monkeypatch, n
     assert plans and not any("WindowGroupLimit" in plan for plan in plans)
 
 
+def test_listing_of_the_whole_history_is_not_shuffled(spark, data_dir, monkeypatch):
+    shuffled, write = [], answers.write_partitioned
+    monkeypatch.setattr(answers, "write_partitioned", lambda rows, *where: shuffled.append(rows) or write(rows, *where))
+    ep.answer_request(spark, f"{data_dir}/sf0.001", report="listing", all_history=True)
+    assert len(shuffled) == 1 and shuffled[0].isEmpty()
+
+
 RANKING = [
     "misread_dates",
 ]
