@@ -113,6 +113,13 @@ def test_jobs_pass_ranked_records_to_their_steps(spark, data_dir, monkeypatch, n
     assert plans and not any("WindowGroupLimit" in plan for plan in plans)
 
 
+def test_merge_shuffles_texts_once(spark, tmp_path, monkeypatch):
+    tables, seen, rank = golden_tables(spark), [], jobs.latest_versions
+    monkeypatch.setattr(jobs, "latest_versions", lambda rows, **how: seen.append(rows) or rank(rows, **how))
+    jobs.merge_exports(spark, tables.responses, tables.exports, str(tmp_path / "table"), str(tmp_path / "applied"))
+    assert seen[0].where("crew = source.crew or lot = source.lot").isEmpty()
+
+
 def test_listing_of_the_whole_history_is_not_shuffled(spark, data_dir, monkeypatch):
     shuffled, write = [], answers.write_partitioned
     monkeypatch.setattr(answers, "write_partitioned", lambda rows, *where: shuffled.append(rows) or write(rows, *where))
