@@ -130,6 +130,7 @@ def test_listing_of_the_whole_history_is_not_shuffled(spark, data_dir, monkeypat
 RANKING = [
     "misread_dates",
     "corrected_daily_tonnes",
+    "recovered_times",
 ]
 
 
