@@ -131,6 +131,7 @@ RANKING = [
     "misread_dates",
     "corrected_daily_tonnes",
     "recovered_times",
+    "standardise_names",
 ]
 
 
