@@ -132,6 +132,7 @@ RANKING = [
     "corrected_daily_tonnes",
     "recovered_times",
     "standardise_names",
+    "export_listing",
 ]
 
 
