@@ -194,5 +194,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
 
 def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
-    """What every document loses to passages of 400 bytes or more that occur elsewhere too."""
-    return remove_repeats(spark.read.parquet(f"{folder}/documents.parquet")).drop("kept")
+    """What every document loses to passages of 400 bytes or more that occur elsewhere too.
+
+    text is what is left of it; a character of which only a part is left shows as U+FFFD.
+    """
+    found = remove_repeats(spark.read.parquet(f"{folder}/documents.parquet"))
+    return found.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string"))).drop("kept")

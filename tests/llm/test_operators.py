@@ -123,6 +123,15 @@ def test_repeated_passages_equal_brute_force(docs, rows):
     assert collections.Counter((r.doc_id, r.n_bytes, r.n_removed, r.kept_sha256) for r in got) == expected
 
 
+def test_text_without_repeated_passages_is_returned(spark, tmp_path):
+    shared, own = "é" * 200 + prose(11, 80), [prose(k, 30) for k in (12, 13, 14)]
+    rows = [(1, f"{own[0]}<{shared}"), (2, f"{own[1]}>{shared}"), (3, own[2]), (4, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r for r in repeated_text.repeats_removed(spark, str(tmp_path)).collect()}
+    assert {k: r.text for k, r in found.items()} == {1: f"{own[0]}<", 2: f"{own[1]}>", 3: own[2], 4: ""}
+    assert all(hashlib.sha256(r.text.encode()).hexdigest() == r.kept_sha256 for r in found.values())
+
+
 def test_packing_round_trip(docs, rows):
     from tokenizers import Tokenizer
 
