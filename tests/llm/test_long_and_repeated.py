@@ -83,3 +83,4 @@ def test_shared_words_bound_the_common_subsequence():
         a, b = ([pick.randrange(6) for _ in range(pick.randrange(1, 25))] for _ in range(2))
         most = decontamination.shared_words(a, Counter(b))
         assert most == (Counter(a) & Counter(b)).total() >= decontamination.common_subsequence(np.array(a), b)
+        assert decontamination.known_words(a, Counter(b)) == sum(word in a for word in b) >= most
