@@ -3,9 +3,10 @@
 The tree holds variable-length contexts: one is kept when its next-symbol distribution
 differs enough from that of the context one symbol shorter.  A text's probability is the
 product of its symbols' probabilities, each read at the longest kept suffix of what
-precedes it.  The tree grows with the corpus, so it is a table: it holds the probability of
-every symbol that follows some context.  Frequent ones are sent to every task, the others
-are joined.  A plain word-frequency score is given beside it.
+precedes it.  The tree grows with the corpus, so no task
+holds it: blocks of texts ask for the contexts that they hold, groups of contexts are judged
+together, and each block gets its answers back.  A plain word-frequency score is given
+beside it.
 """
 
 from __future__ import annotations
@@ -16,33 +17,35 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packline.llm.columns import id_and_text
 from packline.llm.word_hashes import hash_words, plain_words
-from packline.session import new_output_dir
+from packline.session import stored
 
 BEFORE, END = b"\xff", b"\xfe"  # bytes that no text in UTF-8 holds
 END_WORD = -1
 TOP = 2  # depth of the contexts that all groups share, of which there are at most 256**TOP
-BLOCK = 10_000_000
+STEPS = 2.0**21
+DEEPEST = 7  # a context and its next symbol share one 64-bit number
 
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """depth: longest context; least_gain: log-likelihood that a context must add; weight: of
-    the shorter context's distribution in smoothing; frequent: words that hold 1/frequent of
-    all words or more are sent to every task, the others are joined; places: of the table of
-    frequent contexts that is sent to every task; group: positions whose contexts are judged
-    together, about."""
+    """depth: longest context, above TOP and up to DEEPEST; least_gain: log-likelihood that a context must
+    add; weight: of the shorter context's distribution in smoothing; frequent: words that hold
+    1/frequent of all words or more are sent to every task, the others are joined; places: symbols
+    of text in a block, about; group: positions whose contexts are judged together, about."""
 
     depth: int = 7
     least_gain: float = 10.0
     weight: float = 5.0
     frequent: int = 500_000
     places: int = 6_000_000
-    group: int = 1_000_000
+    group: int = 6_000_000
 
 
 def held_out(doc_id: int | None) -> bool:
@@ -50,61 +53,103 @@ def held_out(doc_id: int | None) -> bool:
     return zlib.crc32(b"" if doc_id is None else str(int(doc_id)).encode()) % 7 == 2
 
 
-def contexts(plain: bytes, depth: int) -> np.ndarray:
-    """For each symbol of a text and its end, that symbol and the depth before it in one number."""
-    symbols = np.frombuffer(BEFORE * depth + plain + END, np.uint8).astype(np.int64)
-    n, codes = len(symbols) - depth, 0
-    for k in range(depth + 1):  # the symbol itself is the lowest byte
-        codes = codes | (symbols[depth - k:depth - k + n] << (8 * k))
+def text_blocks(docs: DataFrame, places: int) -> DataFrame:
+    """The words of all documents in blocks: learnt (else held out), doc_ids and texts.
+
+    Each text follows DEEPEST times BEFORE and is followed by END.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ids, texts, sizes = ([], []), ([], []), [0, 0]
+
+        def block(learnt: int) -> pd.DataFrame:
+            data = squeezed(b"".join(texts[learnt]))
+            row = pd.DataFrame({"learnt": [bool(learnt)], "doc_ids": [list(ids[learnt])], "texts": [data]})
+            ids[learnt].clear()
+            texts[learnt].clear()
+            sizes[learnt] = 0
+            return row
+
+        for batch in batches:
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                doc_id = None if pd.isna(doc_id) else int(doc_id)
+                learnt = int(not held_out(doc_id))
+                ids[learnt].append(doc_id)
+                texts[learnt].append(BEFORE * DEEPEST + plain_words(text) + END)
+                sizes[learnt] += len(texts[learnt][-1])
+                if sizes[learnt] >= places:
+                    yield block(learnt)
+        for learnt in (0, 1):
+            if ids[learnt]:
+                yield block(learnt)
+
+    return id_and_text(docs).mapInPandas(run, "learnt boolean, doc_ids array<long>, texts binary")
+
+
+def contexts(texts: bytes, depth: int) -> np.ndarray:
+    """For each symbol of a block's texts and their ends, the depth symbols before it, the nearest
+    highest, and itself as the lowest byte."""
+    codes = np.ndarray(len(texts) - DEEPEST, "<u8", texts, strides=(1,))  # itself highest, then the nearest
+    own = np.frombuffer(texts, np.uint8)[DEEPEST:]
+    inside = own != BEFORE[0]
+    codes, own = codes[inside], own[inside]
+    codes <<= np.uint64(8)
+    codes >>= np.uint64(8 * (8 - depth))
+    codes <<= np.uint64(8)
+    codes |= own
     return codes
 
 
-def corpus_counts(docs: DataFrame) -> DataFrame:
+def symbol_inside(codes: np.ndarray, depth: int) -> np.ndarray:
+    """Contexts with the next symbol moved behind the TOP + 1 nearest ones: sorted so, equal chances lie side by side."""
+    further = np.uint64(8 * (depth - TOP - 1))
+    rest = codes >> np.uint64(8) & (np.uint64(1) << further) - np.uint64(1)
+    return (codes >> further + np.uint64(8) << np.uint64(8) | codes & np.uint64(255)) << further | rest
+
+
+def symbol_last(codes: np.ndarray, depth: int) -> np.ndarray:
+    """The contexts that symbol_inside was given."""
+    further = np.uint64(8 * (depth - TOP - 1))
+    near = codes >> further + np.uint64(8) << further | codes & (np.uint64(1) << further) - np.uint64(1)
+    return near << np.uint64(8) | codes >> further & np.uint64(255)
+
+
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct values and how often each occurs."""
+    values = np.sort(values)
+    starts = np.flatnonzero(np.r_[True, values[1:] != values[:-1]]) if len(values) else np.empty(0, np.int64)
+    return values[starts], np.diff(np.r_[starts, len(values)])
+
+
+def words_of(texts: bytes) -> list[np.ndarray]:
+    """Hashes of the words of each text of a block, then END_WORD."""
+    return [np.r_[hash_words(text[DEEPEST:]).view(np.int64), END_WORD] for text in texts.split(END)[:-1]]
+
+
+def corpus_counts(blocks: DataFrame) -> DataFrame:
     """is_word (else a context of depth TOP and its next symbol), key and n over the documents to learn from.
 
     What only held-out documents hold is there too, with an n of 0, if it is no word.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, codes, others, size = [], [], [], 0
-
-        def counted() -> Iterator[pd.DataFrame]:
-            for is_word, learnt, parts in ((True, 1, words), (False, 1, codes), (False, 0, others)):
-                if parts:
-                    keys, n = np.unique(np.concatenate(parts), return_counts=True)
+        for batch in batches:
+            for learnt, texts in zip(batch["learnt"], batch["texts"]):
+                texts = restored(texts)
+                parts = [(False, contexts(texts, TOP).astype(np.uint32))]
+                if learnt:
+                    parts.append((True, np.concatenate(words_of(texts))))
+                for is_word, keys in parts:
+                    keys, n = distinct(keys)
                     for start in range(0, len(keys), 1 << 20):
                         part = slice(start, start + (1 << 20))
-                        yield pd.DataFrame({"is_word": is_word, "key": keys[part], "n": n[part] * learnt})
+                        yield pd.DataFrame({"is_word": is_word, "key": keys[part].astype(np.int64), "n": n[part] * int(learnt)})
 
-        for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                plain = plain_words(text)
-                if held_out(None if pd.isna(doc_id) else doc_id):
-                    others.append(contexts(plain, TOP))
-                else:
-                    words += [hash_words(plain).view(np.int64), np.array([END_WORD])]
-                    codes.append(contexts(plain, TOP))
-                size += len(plain)
-                if size > 3_000_000:
-                    yield from counted()
-                    words, codes, others, size = [], [], [], 0
-        yield from counted()
-
-    return id_and_text(docs).mapInPandas(run, "is_word boolean, key long, n long").groupBy("is_word", "key").agg(
-        F.sum("n").alias("n"))
-
-
-def by_context(codes: np.ndarray, depth: int) -> np.ndarray:
-    """Codes of contexts of this depth with the nearest symbol highest and the next one lowest."""
-    codes = codes.view(np.uint64)
-    out = codes & np.uint64(255)
-    for k in range(1, depth + 1):
-        out |= (codes >> np.uint64(8 * k) & np.uint64(255)) << np.uint64(8 * (depth + 1 - k))
-    return out
+    return blocks.select("learnt", "texts").mapInPandas(run, "is_word boolean, key long, n long").groupBy(
+        "is_word", "key").agg(F.sum("n").alias("n"))
 
 
 def judge_contexts(keys: np.ndarray, n: np.ndarray, depth: int, above: tuple[int, np.ndarray, np.ndarray, np.ndarray],
                    settings: TreeSettings) -> tuple[np.ndarray, np.ndarray]:
-    """Probability of the next symbol for distinct keys (by_context) of this depth: smoothed at
+    """Probability of the next symbol for distinct keys (contexts) of this depth: smoothed at
     the whole context, and read at its longest kept suffix.
 
     above: a depth, its sorted keys and both probabilities of each.  All symbols that follow a
@@ -131,94 +176,123 @@ def judge_contexts(keys: np.ndarray, n: np.ndarray, depth: int, above: tuple[int
     return whole, read
 
 
-def group_of(codes: np.ndarray, groups: int) -> np.ndarray:
-    """A group for each code, the same for all that share the TOP + 1 nearest symbols."""
-    near = codes.view(np.uint64) >> np.uint64(8) & np.uint64(256**(TOP + 1) - 1)
-    return ((near * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).astype(np.int64)
+def group_bounds(keys: np.ndarray, n: np.ndarray, settings: TreeSettings) -> np.ndarray:
+    """Least keys of all groups but the first, from the contexts of depth TOP.
+
+    Contexts that share their TOP + 1 nearest symbols stay in one group.
+    """
+    near = (keys & np.uint64(255)) << np.uint64(8 * TOP) | keys >> np.uint64(8)  # the symbol is the next one's nearest
+    order = np.argsort(near)
+    group = np.cumsum(n[order]) // settings.group
+    return near[order][np.flatnonzero(np.diff(group, prepend=0))] << np.uint64(8 * (settings.depth - TOP))
+
 
+def squeezed(data: bytes) -> bytes:
+    """Compressed data after its length."""
+    return len(data).to_bytes(8, "little") + pa.Codec("zstd", compression_level=6).compress(data, asbytes=True)
 
-def place_of(codes: np.ndarray, groups: int, places: int) -> np.ndarray:
-    """Where a code stands in the table of frequent contexts; every group has a part of it."""
-    part = np.uint64(max(1, places // groups))
-    mixed = codes.view(np.uint64) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(32)
-    return group_of(codes, groups) * np.int64(part) + (mixed * part >> np.uint64(32)).astype(np.int64)
+
+def restored(data: bytes) -> bytes:
+    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
 
 
 def packed(values: np.ndarray) -> bytes:
-    """Sorted or small numbers byte by byte, which takes a third of their room."""
-    return zlib.compress(values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes(), 1)
+    """Numbers byte by byte, which takes a third of their room where they are small or alike."""
+    return squeezed(values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes())
 
 
 def unpacked(data: bytes, kind: type) -> np.ndarray:
-    planes = np.frombuffer(zlib.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    planes = np.frombuffer(restored(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
     return np.ascontiguousarray(planes.T).view(kind).reshape(-1)
 
 
-def context_counts(docs: DataFrame, depth: int, groups: int) -> DataFrame:
-    """Contexts with their next symbol and how often documents to learn from hold them, packed by group."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts, size = ([], []), 0
-
-        def counted() -> Iterator[pd.DataFrame]:
-            for learnt, codes in enumerate(parts):  # held-out documents count 0
-                if codes:
-                    keys, n = np.unique(np.concatenate(codes), return_counts=True)
-                    codes.clear()
-                    group = group_of(keys, groups)
-                    order = np.argsort(group, kind="stable")
-                    keys, n, group = keys[order], (n[order] * learnt).astype(np.uint32), group[order]
-                    edges = np.flatnonzero(np.r_[True, group[1:] != group[:-1], True])
-                    for k in range(0, len(edges) - 1, 64):
-                        spans = list(zip(edges[k:k + 64], edges[k + 1:k + 65]))
-                        yield pd.DataFrame({"group": group[[a for a, _ in spans]], "keys": [packed(keys[a:b]) for a, b in spans],
-                                            "n": [packed(n[a:b]) for a, b in spans]})
-
-        for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                codes = contexts(plain_words(text), depth)
-                parts[not held_out(None if pd.isna(doc_id) else doc_id)].append(codes)
-                size += len(codes)
-                if size > BLOCK:
-                    yield from counted()
-                    size = 0
-        yield from counted()
+def packed_logs(logs: np.ndarray) -> tuple[bytes, bytes]:
+    """Logarithms of probabilities in steps of 1/STEPS, about what 32-bit numbers tell apart: runs of equal ones and their lengths."""
+    steps = np.rint(-logs * STEPS).astype(np.uint32)
+    starts = np.flatnonzero(np.r_[True, steps[1:] != steps[:-1]])
+    return packed(steps[starts]), packed(np.diff(np.r_[starts, len(steps)]).astype(np.uint32))
 
-    return id_and_text(docs).mapInPandas(run, "group long, keys binary, n binary")
 
+def unpacked_logs(steps: bytes, lengths: bytes) -> np.ndarray:
+    return np.repeat((unpacked(steps, np.uint32) / -STEPS).astype(np.float32), unpacked(lengths, np.uint32))
 
-def suffix_tree(docs: DataFrame, short: DataFrame, groups: int, settings: TreeSettings) -> DataFrame:
-    """key, log (log10 probability of the next symbol) and common for every context in docs.
 
-    short: key and n of the contexts of depth TOP; common: the most frequent of its place.
+def asked_contexts(blocks: DataFrame, bounds: Broadcast, depth: int) -> DataFrame:
+    """Contexts with their next symbol that a block holds, and how often if it is learnt from, packed by group."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for block, learnt, texts in zip(batch["block"], batch["learnt"], batch["texts"]):
+                keys, n = distinct(symbol_inside(contexts(restored(texts), depth), depth))
+                steps, n = np.diff(keys, prepend=np.uint64(0)), (n * int(learnt)).astype(np.uint32)
+                edges = np.r_[0, np.searchsorted(keys, bounds.value), len(keys)]
+                groups = np.flatnonzero(np.diff(edges))
+                for start in range(0, len(groups), 64):
+                    part = groups[start:start + 64]
+                    spans = [(edges[g], edges[g + 1]) for g in part]
+                    yield pd.DataFrame({
+                        "group": part, "block": block, "first": keys[[a for a, _ in spans]].view(np.int64),
+                        "steps": [packed(steps[a + 1:b]) for a, b in spans], "n": [packed(n[a:b]) for a, b in spans]})
+
+    return blocks.select("block", "learnt", "texts").mapInPandas(
+        run, "group long, block long, first long, steps binary, n binary")
+
+
+def context_logs(blocks: DataFrame, short: DataFrame, settings: TreeSettings) -> DataFrame:
+    """For each block, answers: by group, the log10 probabilities of the symbols after its distinct contexts.
+
+    short: key and n of the contexts of depth TOP.
     """
     rows = short.toArrow()  # at most 256 ** (TOP + 1) rows
-    keys, n = by_context(rows["key"].to_numpy(), TOP), rows["n"].to_numpy().astype(float)
+    keys, n = rows["key"].to_numpy().astype(np.uint64), rows["n"].to_numpy().astype(float)
     order = np.argsort(keys)
     keys, n = keys[order], n[order]
     symbols = np.arange(256, dtype=np.uint64)
     root = (np.bincount((keys & np.uint64(255)).astype(np.int64), n, 256) + 1) / (n.sum() + 257)
-    top = docs.sparkSession.sparkContext.broadcast(
+    context = blocks.sparkSession.sparkContext
+    top = context.broadcast(
         (TOP, keys, *(judge_contexts(keys, n, TOP, (0, symbols, root, root), settings) if len(keys) else (n, n))))
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        codes, at = np.unique(np.concatenate([unpacked(x, np.int64) for x in rows["keys"]]), return_inverse=True)
-        n = np.bincount(at, np.concatenate([unpacked(x, np.uint32) for x in rows["n"]]), len(codes))
-        read = judge_contexts(by_context(codes, settings.depth), n, settings.depth, top.value, settings)[1]
-        place = place_of(codes, groups, settings.places)
-        order = np.lexsort((-n, place))
-        common = np.zeros(len(codes), bool)
-        common[order[np.flatnonzero(np.diff(place[order], prepend=-1))]] = True
-        return pd.DataFrame({"key": codes, "log": np.log10(read), "common": common})
+        parts = [np.cumsum(np.r_[np.uint64(first), unpacked(steps, np.uint64)], dtype=np.uint64)
+                 for first, steps in zip(rows["first"].to_numpy().view(np.uint64), rows["steps"])]
+        keys, at = np.unique(np.concatenate(parts), return_inverse=True)
+        n = np.bincount(at, np.concatenate([unpacked(x, np.uint32) for x in rows["n"]]), len(keys))
+        logs = np.log10(judge_contexts(symbol_last(keys, settings.depth), n, settings.depth, top.value, settings)[1])[at]
+        ends = np.cumsum([len(part) for part in parts])
+        steps, lengths = zip(*[packed_logs(part) for part in np.split(logs, ends[:-1])])
+        return pd.DataFrame({"block": rows["block"], "group": rows["group"], "steps": steps, "lengths": lengths})
+
+    bounds = context.broadcast(group_bounds(keys, n, settings))
+    return asked_contexts(blocks, bounds, settings.depth).groupBy("group").applyInPandas(
+        run, "block long, group long, steps binary, lengths binary").groupBy("block").agg(
+        F.sort_array(F.collect_list(F.struct("group", "steps", "lengths"))).alias("answers"))
 
-    return context_counts(docs, settings.depth, groups).groupBy("group").applyInPandas(
-        run, "key long, log double, common boolean")
 
+def looked_up(wanted: np.ndarray, keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The value of every wanted key; all of them are among the distinct keys.
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """df written to the shared folder as a table, which takes a fifth of a checkpoint's room."""
-    path = new_output_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    Keys that share a place in the table go to a further one, with other places.
+    """
+    found, left, factor = np.empty(len(wanted), values.dtype), slice(None), 0x9E3779B97F4A7C15
+    while len(keys):
+        bits = max(10, (2 * len(keys)).bit_length())
+        place, at = keys * np.uint64(factor), wanted[left] * np.uint64(factor)
+        place >>= np.uint64(64 - bits)
+        at >>= np.uint64(64 - bits)
+        place, at = place.view(np.int64), at.view(np.int64)
+        owner = np.empty(1 << bits, np.int32)
+        owner[place] = np.arange(len(keys), dtype=np.int32)
+        alone = owner[place] == np.arange(len(keys), dtype=np.int32)
+        taken = np.zeros(1 << bits, bool)
+        taken[place[~alone]] = True
+        shared = taken[place]
+        table = np.full(1 << bits, np.nan, values.dtype)
+        table[place[~shared]] = values[~shared]
+        found[left] = table[at]
+        left = np.flatnonzero(np.isnan(found))
+        keys, values = keys[shared], values[shared]
+        factor = factor * 0x5851F42D4C957F2D % 2**64
+    return found
 
 
 def score_texts(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> DataFrame:
@@ -228,61 +302,50 @@ def score_texts(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> Dat
     end.  n_tokens counts them, n_known those that the model saw, train_tokens all that it
     learnt from.  Null and empty texts are the end alone; repeated rows are scored each.
     """
-    counts = stored(corpus_counts(docs), "counts")
+    blocks = stored(text_blocks(docs, settings.places).withColumn("block", F.monotonically_increasing_id()), "texts")
+    counts = stored(corpus_counts(blocks), "counts")
     words = counts.where("is_word").select(F.col("key").alias("word"), "n")
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    total, different = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     limit = max(1.0, total / settings.frequent)
     frequent = words.where(F.col("n") >= limit).toArrow().to_pandas()  # at most settings.frequent rows
-    short = counts.where("not is_word").select("key", "n")
-    groups = (short.agg(F.sum("n")).first()[0] or 0) // settings.group + 1
-    tree = stored(suffix_tree(docs, short, groups, settings), "tree")
-    common = tree.where("common").select("key", "log").toArrow()  # at most one for each place
-    order = np.argsort(common["key"].to_numpy())
-    kept = packed(common["key"].to_numpy()[order]), common["log"].to_numpy()[order].astype(np.float32)
     model = docs.sparkSession.sparkContext.broadcast((
-        *kept, frequent["word"].to_numpy(np.int64), np.log10(frequent["n"].to_numpy() + 1.0)))
+        frequent["word"].to_numpy(np.int64), np.log10(frequent["n"].to_numpy() + 1.0)))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        packed_codes, code_logs, keys, logs = model.value
-        common_codes = unpacked(packed_codes, np.int64)
-        place = place_of(common_codes, groups, settings.places)
-        held = np.zeros(max(settings.places, groups), np.int64)
-        held_logs = np.zeros(len(held), np.float32)
-        held[place], held_logs[place] = common_codes, code_logs
-        known = pd.Index(keys)
+        known, logs = pd.Index(model.value[0]), np.r_[model.value[1], 0.0]  # the last one is for rare words
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                plain = plain_words(text)
-                tokens = np.r_[hash_words(plain).view(np.int64), END_WORD]
+            for learnt, doc_ids, texts, answers in zip(batch["learnt"], batch["doc_ids"], batch["texts"], batch["answers"]):
+                texts = restored(texts)
+                codes = contexts(texts, settings.depth)
+                ends = np.flatnonzero(codes & np.uint64(255) == END[0])
+                codes = symbol_inside(codes, settings.depth)
+                symbols = looked_up(codes, distinct(codes)[0], np.concatenate(
+                    [unpacked_logs(x["steps"], x["lengths"]) for x in answers]))
+                tokens = words_of(texts)
+                n_tokens = np.array([len(x) for x in tokens])
+                starts, tokens = np.cumsum(n_tokens) - n_tokens, np.concatenate(tokens)
                 found = known.get_indexer(tokens)
-                rare = tokens[found < 0]
-                codes = contexts(plain, settings.depth)
-                place = place_of(codes, groups, settings.places)
-                here = held[place] == codes
-                rows.append((doc_id, held_out(None if pd.isna(doc_id) else doc_id), len(tokens),
-                             len(tokens) - len(rare), float(logs[found[found >= 0]].sum()), rare,
-                             float(held_logs[place[here]].sum(dtype=np.float64)), codes[~here]))
-            frame = pd.DataFrame(rows, columns=["doc_id", "held_out", "n_tokens", "n_known", "logs", "rare", "score", "codes"])
-            yield frame.astype({"doc_id": "Int64"})
-
-    scored = id_and_text(docs).mapInPandas(run, (
-        "doc_id long, held_out boolean, n_tokens long, n_known long, logs double, rare array<long>, score double, "
-        "codes array<long>"))
+                n_known = np.add.reduceat((found >= 0).astype(np.int64), starts)
+                yield pd.DataFrame({
+                    "doc_id": pd.array([None if pd.isna(x) else int(x) for x in doc_ids], "Int64"), "held_out": not learnt,
+                    "n_tokens": n_tokens, "n_known": n_known, "logs": np.add.reduceat(logs[found], starts),
+                    "rare": np.split(tokens[found < 0], np.cumsum(n_tokens - n_known)[:-1]),
+                    "score": np.add.reduceat(symbols, np.r_[0, ends[:-1] + 1], dtype=np.float64)})
+
+    answers = context_logs(blocks, counts.where("not is_word").select("key", "n"), settings)
+    scored = blocks.join(answers, "block").select("learnt", "doc_ids", "texts", "answers").mapInPandas(run, (
+        "doc_id long, held_out boolean, n_tokens long, n_known long, logs double, rare array<long>, score double"))
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
     rest = scored.select("row", F.explode("rare").alias("word")).join(
         words.where(F.col("n") < limit), "word").groupBy("row").agg(
         F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs"))
-    deeper = scored.select("row", F.explode("codes").alias("key")).join(
-        tree.where("not common").select("key", "log"), "key").groupBy("row").agg(
-        F.sum("log").alias("more_score"))
     zero = F.lit(0)
-    return scored.join(rest, "row", "left").join(deeper, "row", "left").select(
+    return scored.join(rest, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more", zero)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("logs") + F.coalesce("more_logs", zero)
-         - F.col("n_tokens") * float(np.log10(total + distinct + 1))).alias("base_score"),
-        (F.col("score") + F.coalesce("more_score", zero)).alias("score"))
+         - F.col("n_tokens") * float(np.log10(total + different + 1))).alias("base_score"),
+        "score")
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

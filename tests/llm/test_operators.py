@@ -213,6 +213,18 @@ def test_suffix_tree_equals_definition(spark):
         assert math.isclose(got[k], sum(math.log10(chance(c, t[at])) for at, c in enumerate(longest, 7)), rel_tol=1e-6)
 
 
+def test_block_asks_for_each_context_once():
+    texts = b"".join(b"\xff" * 7 + prose(k % 3, 80).encode() + b"\xfe" for k in range(60))
+    codes = language_model.symbol_inside(language_model.contexts(texts, 7), 7)
+    keys, n = language_model.distinct(codes)
+    assert n.sum() == len(texts) - 60 * 7 and len(keys) < len(codes) / 15
+    assert (language_model.symbol_last(codes, 7) == language_model.contexts(texts, 7)).all()
+    logs = np.log10((np.arange(len(keys)) // 4 + 1) / len(keys))
+    back = language_model.unpacked_logs(*language_model.packed_logs(logs))
+    assert np.allclose(back, logs, rtol=0, atol=3e-7)
+    assert (language_model.looked_up(codes, keys, back) == back[np.searchsorted(keys, codes)]).all()
+
+
 def test_suffix_tree_keeps_contexts_that_other_text_makes_rare(spark):
     rows = [(k, "quartz vexed jumbo " * 3) for k in range(20)]
     more = [(100 + k, "la mi " * 40_000) for k in range(40)]
