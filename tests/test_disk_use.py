@@ -113,6 +113,14 @@ def test_jobs_pass_ranked_records_to_their_steps(spark, data_dir, monkeypatch, n
     assert plans and not any("WindowGroupLimit" in plan for plan in plans)
 
 
+@pytest.mark.parametrize("name, module", [("standardise_names", ep)])
+def test_jobs_keep_records_in_tables_instead_of_checkpoints(spark, data_dir, monkeypatch, name, module):
+    copied, copy = [], module.materialize
+    monkeypatch.setattr(module, "materialize", lambda rows: copied.append(rows.columns) or copy(rows))
+    getattr(ep, name)(spark, f"{data_dir}/sf0.001")
+    assert copied and not any("trays" in columns for columns in copied)
+
+
 def test_merge_shuffles_texts_once(spark, tmp_path, monkeypatch):
     tables, seen, rank = golden_tables(spark), [], jobs.latest_versions
     monkeypatch.setattr(jobs, "latest_versions", lambda rows, **how: seen.append(rows) or rank(rows, **how))
