@@ -15,7 +15,7 @@ from packline.operators.cleaning import cleaned_columns
 from packline.plans.corrections import RECOVERED_TIMES_SQL, recovered_time
 from packline.plans.records import SQL_TRAYS_OK, SQL_WITH_CURRENT, current_raw, sql_strip
 from packline.schema import DEFAULT_KG_PER_TRAY
-from packline.session import join_side_table, materialize
+from packline.session import join_side_table, materialize, stored
 from packline.sources.tables import Tables
 
 BLOCK_ROWS = 100_000
@@ -68,9 +68,9 @@ def corrected_records(tables: Tables, kg_per_tray: float = DEFAULT_KG_PER_TRAY)
     """All current records with right_date and right_trays beside what was typed and how it was read."""
     typed = [F.col("recorded_at").alias("time_text"), F.col("trays").alias("trays_text")]
     failed = trays_parse_failed("trays")
-    records = materialize(current_raw(tables).select(
+    records = stored(current_raw(tables).select(
         *cleaned_columns(kg_per_tray), *typed, F.when(failed, count_in_text(F.col("trays"))).alias("recounted"),
-        F.to_date(recovered_time()["time"]).alias("recovered")))
+        F.to_date(recovered_time()["time"]).alias("recovered")), "typed")
     dates = materialize(misread_dates(records).select("row_no", F.to_date("corrected_at").alias("right_date")))
     return join_side_table(records, dates, "row_no", "left").withColumns({
         "right_date": F.coalesce("right_date", "recovered", "work_date"), "right_trays": F.coalesce("recounted", "trays")}).drop("recovered")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from packline import entrypoints as ep
 from packline import streaming
 from packline.operators.cleaning import with_export_meta
-from packline.plans import answers, corrections, jobs, records, restatement
+from packline.plans import answers, corrections, jobs, misreadings, records, restatement
 from tests.golden import golden_tables
 
 
@@ -113,7 +113,7 @@ def test_jobs_pass_ranked_records_to_their_steps(spark, data_dir, monkeypatch, n
     assert plans and not any("WindowGroupLimit" in plan for plan in plans)
 
 
-@pytest.mark.parametrize("name, module", [("standardise_names", ep)])
+@pytest.mark.parametrize("name, module", [("standardise_names", ep), ("corrected_daily_tonnes", misreadings)])
 def test_jobs_keep_records_in_tables_instead_of_checkpoints(spark, data_dir, monkeypatch, name, module):
     copied, copy = [], module.materialize
     monkeypatch.setattr(module, "materialize", lambda rows: copied.append(rows.columns) or copy(rows))
