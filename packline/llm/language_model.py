@@ -3,10 +3,9 @@
 The tree holds variable-length contexts: one is kept when its next-symbol distribution
 differs enough from that of the context one symbol shorter.  A text's probability is the
 product of its symbols' probabilities, each read at the longest kept suffix of what
-precedes it.  The tree grows with the corpus, so no task
-holds it: blocks of texts ask for the contexts that they hold, groups of contexts are judged
-together, and each block gets its answers back.  A plain word-frequency score is given
-beside it.
+precedes it.  The tree grows with the corpus, so no task holds it: blocks of texts ask for
+the contexts that they hold, groups of contexts are judged together, and each block gets its
+answers back.  A plain word-frequency score is given beside it.
 """
 
 from __future__ import annotations
@@ -29,14 +28,14 @@ from packline.session import stored
 BEFORE, END = b"\xff", b"\xfe"  # bytes that no text in UTF-8 holds
 END_WORD = -1
 TOP = 2  # depth of the contexts that all groups share, of which there are at most 256**TOP
-STEPS = 2.0**21
+STEPS = 2.0**21  # of a logarithm, in answers
 DEEPEST = 7  # a context and its next symbol share one 64-bit number
 
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """depth: longest context, above TOP and up to DEEPEST; least_gain: log-likelihood that a context must
-    add; weight: of the shorter context's distribution in smoothing; frequent: words that hold
+    """depth: longest context, above TOP and up to DEEPEST; least_gain: log-likelihood that a
+    context must add; weight: of the shorter context's distribution in smoothing; frequent: words that hold
     1/frequent of all words or more are sent to every task, the others are joined; places: symbols
     of text in a block, about; group: positions whose contexts are judged together, about."""
 
