@@ -34,6 +34,7 @@ from packline.plans.jobs import (
     _current_table_schema,
     _exists,
     read_current_table,
+    row_block,
     upsert_current,
     with_versions,
 )
@@ -56,9 +57,12 @@ def response_stream(spark: SparkSession, landing_path: str, max_files_per_trigge
 
 
 def _cleaned_batch(spark: SparkSession, batch: DataFrame, batch_id: int, exports: Exports,
-                   pending_path: str, kg_per_tray: float) -> DataFrame:
+                   pending_path: str, kg_per_tray: float, block_rows: int) -> tuple[DataFrame, list[int]]:
     """The batch's rows, and earlier ones that waited for their export, as cleaned versions.
 
+    Also returns the blocks of the current table that hold them, found in the same pass over
+    the batch as the rows that have to wait.
+
     Rows whose export is not registered yet are kept below pending_path, in one folder per
     batch that holds all rows still waiting after it; a replayed batch reads and writes the
     same folders as its first attempt.
@@ -73,13 +77,19 @@ def _cleaned_batch(spark: SparkSession, batch: DataFrame, batch_id: int, exports
         if last is not None:
             waited = True
             rows = rows.unionByName(waiting.where(F.col("batch_id") == last).select(*columns))
-    unknown = rows.join(registry.select("export_id"), "export_id", "left_anti")
-    if waited or not unknown.isEmpty():
+    rows = join_side_table(rows, registry.withColumn("registered", F.lit(True)), "export_id", "left")
+    block, registered = row_block(block_rows), F.col("registered").isNotNull()
+    found = rows.select(block.alias("row_block"), registered.alias("registered")).distinct().collect()
+    blocks = [r["row_block"] for r in found if r["registered"] and r["row_block"] is not None]
+    # Only these blocks are merged, so a row of another one waits even if its export is registered meanwhile.
+    ready = registered & (F.col("row_no").isNull() | block.isin(blocks))
+    if waited or not all(r["registered"] for r in found):
         # A row without an export number marks that a batch left nothing waiting.
         nothing = spark.createDataFrame([tuple(None for _ in columns)], RESPONSES_SCHEMA)
-        write_partitioned(unknown.where("export_id is not null").select(*columns).unionByName(nothing).withColumn(
+        unready = rows.where(~ready & F.col("export_id").isNotNull()).select(*columns)
+        write_partitioned(unready.unionByName(nothing).withColumn(
             "batch_id", F.lit(batch_id).cast("long")), pending_path, "batch_id")
-    return with_versions(join_side_table(rows, registry, "export_id", "inner"), kg_per_tray)
+    return with_versions(rows.where(ready), kg_per_tray), blocks
 
 
 def _retry_waiting(spark: SparkSession, pending_path: str, apply: Callable[[DataFrame, int], None]) -> None:
@@ -108,8 +118,8 @@ def start_current_records_stream(spark: SparkSession, responses: DataFrame, expo
     pending = f"{table_path}_waiting"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = _cleaned_batch(spark, batch, batch_id, exports, pending, kg_per_tray)
-        upsert_current(spark, rows, table_path, block_rows)
+        rows, blocks = _cleaned_batch(spark, batch, batch_id, exports, pending, kg_per_tray, block_rows)
+        upsert_current(spark, rows, table_path, block_rows, blocks)
 
     _retry_waiting(spark, pending, apply)
     return _start(responses, apply, checkpoint_path, "current_records", available_now)
@@ -200,9 +210,10 @@ def _start_day_table_stream(spark: SparkSession, responses: DataFrame, exports:
     log_path = f"{state_path}/touched_days"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        incoming = _cleaned_batch(spark, batch, batch_id, exports, f"{state_path}/waiting", kg_per_tray)
+        incoming, blocks = _cleaned_batch(
+            spark, batch, batch_id, exports, f"{state_path}/waiting", kg_per_tray, block_rows)
         days = _touched_dates(spark, incoming, table_path, log_path, batch_id, block_rows)
-        upsert_current(spark, incoming, table_path, block_rows)
+        upsert_current(spark, incoming, table_path, block_rows, blocks)
         _recompute_days(spark, table_path, days, out_path, aggregate, tombstone)
 
     _retry_waiting(spark, f"{state_path}/waiting", apply)

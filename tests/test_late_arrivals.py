@@ -3,6 +3,7 @@
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from packline.plans import jobs, records
 from packline.functions.parsing import parse_recorded_at
@@ -77,6 +78,27 @@ def test_stream_keeps_rows_until_their_export_is_registered(spark, tmp_path, mor
     assert _sorted(jobs.read_current_table(spark, table)) == _current(spark, _rows(spark, *rows), _exports(spark, 1, 2))
 
 
+def test_export_registered_while_a_batch_is_applied_costs_no_stored_rows(spark, tmp_path, monkeypatch):
+    landing, table, progress = (str(tmp_path / x) for x in ("landing", "current", "progress"))
+    registered, versions = tmp_path / "registered", ingest.with_versions
+    known = F.udf(lambda export_id: export_id == 1 or registered.exists(), "boolean").asNondeterministic()
+    rows = [_row(2, 1, "10"), _row(12, 1, "20"), _row(3, 1, "30"), _row(13, 2, "40")]
+
+    def run(*landed):
+        _rows(spark, *landed).coalesce(1).write.mode("append").parquet(landing)
+        ingest.start_current_records_stream(
+            spark, ingest.response_stream(spark, landing), _exports(spark, 1, 2).where(known("export_id")),
+            table, progress, block_rows=10).awaitTermination()
+
+    run(*rows[:2])
+    monkeypatch.setattr(ingest, "with_versions", lambda *args: registered.touch() or versions(*args))
+    run(*rows[2:])
+    assert [r[0] for r in _sorted(jobs.read_current_table(spark, table))] == [12, 2, 3]
+    run(_row(4, 1, "50"))
+    assert _sorted(jobs.read_current_table(spark, table)) == _current(
+        spark, _rows(spark, *rows, _row(4, 1, "50")), _exports(spark, 1, 2))
+
+
 def test_export_files_with_spaces_and_accents_in_their_names(spark, tmp_path):
     name = "Respuestas de formulario 2 ñandú +1.csv"
     (tmp_path / name).write_text(",".join(KNOWN_HEADERS) + "\n" + ",".join("1" for _ in KNOWN_HEADERS) + "\n")

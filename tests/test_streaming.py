@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from packline.plans import daily, history, quality, records
 from packline.plans.jobs import read_current_table
@@ -111,6 +112,37 @@ def test_replayed_batch_still_recomputes_days_it_moved_rows_out_of(spark, setup)
     assert _rows(read_kpi_table(spark, state)) == _rows(daily.kpis_by_day(current))
 
 
+def _passes(spark, waves, landing, run):
+    """How often each row of the second wave is read while it is applied."""
+    _land(waves[0], landing)
+    run(response_stream(spark, landing))
+    _land(waves[1], landing)
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(row_no):
+        seen.add(1)
+        return row_no
+
+    run(response_stream(spark, landing).withColumn("row_no", F.udf(count, "long").asNondeterministic()("row_no")))
+    return seen.value / waves[1].count()
+
+
+def test_current_records_stream_reads_a_batch_twice(spark, setup):
+    exports, waves, landing, tmp = setup
+    assert _passes(spark, waves, landing, lambda stream: start_current_records_stream(
+        spark, stream, exports, str(tmp / "current"), str(tmp / "ck")).awaitTermination()) == 2
+
+
+def test_rows_without_numbers_or_exports_change_no_other_rows(spark, setup):
+    exports, waves, landing, tmp = setup
+    odd = [(None, 1, "15/1/2024 8:00:00", *[None] * 8, T1), (7, None, None, *[None] * 8, T1)]
+    for wave in (waves[0], spark.createDataFrame(odd, RESPONSES_SCHEMA), waves[0].limit(0)):
+        _land(wave, landing)
+        start_current_records_stream(spark, response_stream(spark, landing), exports, str(tmp / "current"),
+                                     str(tmp / "ck")).awaitTermination()
+    assert [r[0] for r in _rows(read_current_table(spark, str(tmp / "current")))] == [2, 3, None]
+
+
 def test_late_rows_stream_emits_each_row_once(spark, setup):
     exports, waves, landing, tmp = setup
     out, ckpt = str(tmp / "late"), str(tmp / "ck")
