@@ -31,8 +31,8 @@ from packline.operators.cleaning import export_meta
 from packline.plans import daily
 from packline.plans.jobs import (
     DEFAULT_BLOCK_ROWS,
-    _current_table_schema,
     _exists,
+    read_blocks,
     read_current_table,
     row_block,
     upsert_current,
@@ -129,7 +129,7 @@ _DATES_SCHEMA = T.StructType([T.StructField("work_date", T.DateType())])
 
 
 def _touched_dates(spark: SparkSession, incoming: DataFrame, table_path: str, log_path: str,
-                   batch_id: int, block_rows: int) -> list:
+                   batch_id: int, blocks: list[int]) -> list:
     """Days of the incoming versions and of the stored versions they may replace.
 
     Logged under the batch id before the upsert and merged with any earlier
@@ -138,12 +138,9 @@ def _touched_dates(spark: SparkSession, incoming: DataFrame, table_path: str, lo
     """
     dates = incoming.select("work_date")
     if _exists(spark, table_path):
-        keys = incoming.select(
-            "row_no", F.floor(F.col("row_no") / F.lit(block_rows)).cast("long").alias("row_block")
-        ).distinct()
-        stored = spark.read.schema(_current_table_schema()).parquet(table_path)
-        replaced = stored.join(keys, ["row_block", "row_no"], "left_semi").select("work_date")
-        dates = dates.unionByName(replaced)
+        stored = read_blocks(spark, table_path, blocks).select("row_no", F.col("work_date").alias("stored_date"))
+        both = incoming.select("row_no", "work_date").join(stored, "row_no", "left")
+        dates = both.select(F.explode(F.array("work_date", "stored_date")).alias("work_date"))
     entry = f"{log_path}/batch_id={batch_id}"
     if _exists(spark, entry):
         dates = dates.unionByName(spark.read.parquet(entry).select("work_date"))
@@ -212,7 +209,7 @@ def _start_day_table_stream(spark: SparkSession, responses: DataFrame, exports:
     def apply(batch: DataFrame, batch_id: int) -> None:
         incoming, blocks = _cleaned_batch(
             spark, batch, batch_id, exports, f"{state_path}/waiting", kg_per_tray, block_rows)
-        days = _touched_dates(spark, incoming, table_path, log_path, batch_id, block_rows)
+        days = _touched_dates(spark, incoming, table_path, log_path, batch_id, blocks)
         upsert_current(spark, incoming, table_path, block_rows, blocks)
         _recompute_days(spark, table_path, days, out_path, aggregate, tombstone)
 

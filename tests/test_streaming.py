@@ -133,6 +133,12 @@ def test_current_records_stream_reads_a_batch_twice(spark, setup):
         spark, stream, exports, str(tmp / "current"), str(tmp / "ck")).awaitTermination()) == 2
 
 
+def test_day_table_streams_read_a_batch_three_times(spark, setup):
+    exports, waves, landing, tmp = setup
+    assert _passes(spark, waves, landing, lambda stream: start_lot_tonnes_stream(
+        spark, stream, exports, str(tmp / "lots"), str(tmp / "ck")).awaitTermination()) == 3
+
+
 def test_rows_without_numbers_or_exports_change_no_other_rows(spark, setup):
     exports, waves, landing, tmp = setup
     odd = [(None, 1, "15/1/2024 8:00:00", *[None] * 8, T1), (7, None, None, *[None] * 8, T1)]
