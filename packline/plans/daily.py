stream_daily_kpis: count a day's records together with its figures

Symptom: the days a batch changes were read twice from the current records, once for their figures and once more only to count their records.
Evidence: over 654,090 responses the second read took 1,574,564 rows in Spark's event log; the whole run read 11,256,164 and its plans held 29 broadcast joins.
Fix: the daily figures can also return the number of records, so both come from one read and the join between them is gone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2296 -> 2397 s, shuffle 7.49 -> 7.00 GB, spill 0.00 -> 0.00 GB, read 18.26 -> 10.97 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 11698 -> 10924 s, shuffle 44.69 -> 41.67 GB, spill 0.83 -> 0.00 GB, read 110.65 -> 66.15 GB, longest task 45 -> 41 s, peak JVM execution memory of a task 1141 -> 705 MB; with hot keys, at 1 GB of input CPU 2816 -> 2931 s, shuffle 7.68 -> 7.19 GB, spill 0.00 -> 0.00 GB, read 18.39 -> 11.04 GB, longest task 21 -> 32 s, peak JVM execution memory of a task 554 -> 554 MB.

@@ -21,12 +21,14 @@ from packline.schema import DEFAULT_KG_PER_TRAY, LISTING_COLUMNS, LISTING_HEADER
 DAY = date(2024, 6, 14)
 
 
-def kpis_by_day(records: DataFrame, kg_per_tray: float = DEFAULT_KG_PER_TRAY) -> DataFrame:
+def kpis_by_day(records: DataFrame, kg_per_tray: float = DEFAULT_KG_PER_TRAY,
+                count_records: bool = False) -> DataFrame:
     """Headline figures of every dated day: trays, tonnes, distinct lots and crews, carts.
 
     Blank lots and crews count as values; crews are told apart by case and
-    spaces.  Counts are exact.
+    spaces.  Counts are exact.  With count_records, also the number of records.
     """
+    counted = [F.count(F.lit(1)).alias("records")] if count_records else []
     return (
         dated(records)
         .groupBy("work_date")
@@ -34,6 +36,7 @@ def kpis_by_day(records: DataFrame, kg_per_tray: float = DEFAULT_KG_PER_TRAY) ->
             F.sum("trays").alias("trays"),
             F.count_distinct("lot").alias("lots"),
             F.count_distinct("crew").alias("crews"),
+            *counted,
         )
         .select(
             "work_date",
@@ -42,6 +45,7 @@ def kpis_by_day(records: DataFrame, kg_per_tray: float = DEFAULT_KG_PER_TRAY) ->
             "lots",
             "crews",
             carts("trays", TRAYS_PER_CART).alias("carts"),
+            *(["records"] if count_records else []),
         )
     )
 

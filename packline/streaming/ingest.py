@@ -168,11 +168,6 @@ def _recompute_days(spark: SparkSession, table_path: str, days: list, out_path:
     write_partitioned(fresh.unionByName(tombstone(missing)), out_path, ["work_date"])
 
 
-def _kpis_with_count(records: DataFrame, kg_per_tray: float) -> DataFrame:
-    counts = records.groupBy("work_date").agg(F.count(F.lit(1)).alias("records"))
-    return daily.kpis_by_day(records, kg_per_tray).join(counts, "work_date")
-
-
 def _kpi_tombstones(days: DataFrame) -> DataFrame:
     return days.select(
         "work_date",
@@ -225,7 +220,7 @@ def start_daily_kpis_stream(spark: SparkSession, responses: DataFrame, exports:
     """Keep daily headline figures current; read them with read_kpi_table(state_path)."""
     return _start_day_table_stream(
         spark, responses, exports, state_path, checkpoint_path, "daily_kpis",
-        lambda records: _kpis_with_count(records, kg_per_tray), _kpi_tombstones,
+        lambda records: daily.kpis_by_day(records, kg_per_tray, count_records=True), _kpi_tombstones,
         kg_per_tray, block_rows, available_now,
     )
 

@@ -58,6 +58,14 @@ def test_day_table_streams_copy_only_the_days_totals(spark, tmp_path, start):
     assert _run_stream(spark, tmp_path, start) == 1
 
 
+def test_daily_figures_stream_reads_changed_days_once(spark, tmp_path, monkeypatch):
+    plans, copy = [], streaming.ingest.materialize
+    monkeypatch.setattr(streaming.ingest, "materialize", lambda rows: plans.append(
+        rows._jdf.queryExecution().optimizedPlan().toString()) or copy(rows))
+    _run_stream(spark, tmp_path, streaming.start_daily_kpis_stream)
+    assert [plan.count("Relation [") for plan in plans] == [1]
+
+
 REPORTS = [
     "daily_kpis",
     "crew_product_crosstab",
